@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from bizlens.plans import reference_sql
+from bizlens.plans import baskets as bsk
+from bizlens.plans import identity as idn
 from bizlens.plans import propensity as prop
 from tests.oracle import assert_same_rows
 
@@ -19,6 +21,20 @@ JOBS = {
     "dedupe_entities": prop.dedupe_entities,
     "stale_flag_audit": prop.stale_flag_audit,
     "territory_mismatch_audit": prop.territory_mismatch_audit,
+    "holdings_snapshot": bsk.holdings_snapshot,
+    "basket_association": bsk.basket_association,
+    "exact_baskets": bsk.exact_baskets,
+    "basket_size_profile": bsk.basket_size_profile,
+    "layer_attachment": bsk.layer_attachment,
+    "dead_items": bsk.dead_items,
+    "next_best_product": bsk.next_best_product,
+    "recommend_by_rule": bsk.recommend_by_rule,
+    "backtest_rules": bsk.backtest_rules,
+    "ladder_test": bsk.ladder_test,
+    "name_history": idn.name_history,
+    "detect_rebrands": idn.detect_rebrands,
+    "case_duplicates": idn.case_duplicates,
+    "recovered_history": idn.recovered_history,
 }
 
 
