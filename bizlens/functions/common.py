@@ -27,19 +27,22 @@ def round_half_away(c: str | Column, digits: int) -> Column:
 
 def exact_pct(num: str | Column, den: str | Column, digits: int = 2,
               scale: int = 100) -> Column:
-    """``scale * num / den`` for non-negative integers, rounded half away from zero exactly.
+    """``scale * num / den`` for integers, rounded half away from zero exactly.
 
-    Done in integer arithmetic, so a share that is exactly on a half rounds up even when
-    its double representation is a hair below. NULL when ``den`` is 0 or NULL.
+    Done in integer arithmetic on the absolute values, so a share that is exactly on a
+    half rounds away from zero even when its double representation is a hair short; the
+    sign is restored afterwards. NULL when ``den`` is 0 or NULL.
     """
     n = col(num).cast("long")
     d = col(den).cast("long")
     factor = scale * 10 ** digits
-    # floor((2 * n * factor + d) / (2 * d)) is round-half-up of n * factor / d.
-    q = F.floor((F.lit(2) * n * F.lit(factor) + d) / (F.lit(2) * d))
-    q = F.when(n >= 0, q).otherwise(-F.floor((F.lit(-2) * n * F.lit(factor) + d) / (F.lit(2) * d)))
-    return F.when((d.isNull()) | (d == 0) | n.isNull(), F.lit(None).cast("double")).otherwise(
-        q.cast("double") / F.lit(float(10 ** digits)))
+    an, ad = F.abs(n), F.abs(d)
+    # floor((2 * |n| * factor + |d|) / (2 * |d|)) is |n| * factor / |d| rounded half up.
+    q = F.floor((F.lit(2) * an * F.lit(factor) + ad) / (F.lit(2) * ad))
+    signed = F.when((n < 0) != (d < 0), -q).otherwise(q).cast("double") / F.lit(float(10 ** digits))
+    return (F.when(d.isNull() | (d == 0) | n.isNull(), F.lit(None).cast("double"))
+             .when(q == 0, F.lit(0.0))
+             .otherwise(signed))
 
 
 #: Characters counted as surrounding white space when names are folded.

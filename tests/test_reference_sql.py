@@ -8,6 +8,7 @@ from bizlens.plans import reference_sql
 from bizlens.plans import baskets as bsk
 from bizlens.plans import identity as idn
 from bizlens.plans import propensity as prop
+from bizlens.plans import usage as use
 from tests.oracle import assert_same_rows
 
 JOBS = {
@@ -35,6 +36,20 @@ JOBS = {
     "detect_rebrands": idn.detect_rebrands,
     "case_duplicates": idn.case_duplicates,
     "recovered_history": idn.recovered_history,
+    "usage_price_drift_check": use.usage_price_drift_check,
+    "hourly_price_profile": use.hourly_price_profile,
+    "unpriced_services": use.unpriced_services,
+    "locate_price_change": use.locate_price_change,
+    "decompose_cost_change": use.decompose_cost_change,
+    "field_trust_audit": use.field_trust_audit,
+    "cost_attribution": use.cost_attribution,
+    "weekly_usage_report": use.weekly_usage_report,
+    "heavy_users": use.heavy_users,
+    "observed_window": use.observed_window,
+    "usage_breakdown": use.usage_breakdown,
+    "session_outlier_profile": use.session_outlier_profile,
+    "weekly_metric_drift": use.weekly_metric_drift,
+    "default_changes": use.default_changes,
 }
 
 
