@@ -6,7 +6,10 @@ import pytest
 
 from bizlens.plans import reference_sql
 from bizlens.plans import baskets as bsk
+from bizlens.plans import codebook as cbk
 from bizlens.plans import identity as idn
+from bizlens.plans import ledger as led
+from bizlens.plans import lifecycle as lcy
 from bizlens.plans import propensity as prop
 from bizlens.plans import usage as use
 from tests.oracle import assert_same_rows
@@ -50,6 +53,24 @@ JOBS = {
     "session_outlier_profile": use.session_outlier_profile,
     "weekly_metric_drift": use.weekly_metric_drift,
     "default_changes": use.default_changes,
+    "revenue_reconciliation": led.revenue_reconciliation,
+    "missing_between_layers": led.missing_between_layers,
+    "trace_document": led.trace_document,
+    "basis_shift": led.basis_shift,
+    "control_totals": led.control_totals,
+    "allocate_amounts": led.allocate_amounts,
+    "diff_layers": led.diff_layers,
+    "status_durations": cbk.status_durations,
+    "codebook_profile": cbk.codebook_profile,
+    "status_usage_gini": cbk.status_usage_gini,
+    "duration_tiers": cbk.duration_tiers,
+    "classification_stability": cbk.classification_stability,
+    "lifecycle_phase": lcy.lifecycle_phase,
+    "phase_summary": lcy.phase_summary,
+    "phase_coverage": lcy.phase_coverage,
+    "contract_timeline": lcy.contract_timeline,
+    "relative_clock_profile": lcy.relative_clock_profile,
+    "transition_rates": lcy.transition_rates,
 }
 
 
