@@ -1,10 +1,12 @@
-"""Exact global ranks without a single-partition window.
+"""Exact global ranks and running sums without a single-partition window.
 
-``row_number().over(Window.orderBy(...))`` moves every row into one task. Here the rows
-are range-partitioned on the full sort key (ties split by the trailing key columns), each
-range counts its rows, a prefix sum over those few counts gives each range its offset,
-and rows are numbered inside their range. The result equals the single-window
-``row_number`` for any total order.
+``row_number().over(Window.orderBy(...))`` moves every row into one task. Here each row
+gets a bucket that is a pure function of its sort key: split points are taken once from
+a sample of the keys, so buckets hold similar numbers of rows even when a third of the
+rows tie on the leading column (ties are split by the trailing key columns). Each bucket
+counts its rows, a prefix over those few counts gives its offset, and rows are numbered
+inside their bucket. The result equals the single-window ``row_number`` for any total
+order, and recomputing a lost partition gives the same buckets.
 """
 
 from __future__ import annotations
@@ -13,29 +15,110 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+SAMPLE_PER_BUCKET = 32
+EPOCH = "1970-01-01"
 
-def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number",
-                      partitions: int | None = None) -> DataFrame:
-    """Add ``name``: 1-based position of each row in the total order ``order``.
 
-    ``order`` must be a total order (end it with a unique key); otherwise equal rows get
-    an arbitrary but gap-free numbering.
+def _key_parts(df: DataFrame, spec: Sequence[tuple[str, bool]]) -> list[Column]:
+    """Columns whose ascending order is the requested order; NULLs sort last.
+
+    ``spec`` lists (column, descending). Descending works for numbers, dates and
+    timestamps; strings sort ascending only.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    parts = []
+    for name, descending in spec:
+        c, t = F.col(name), types[name]
+        if isinstance(t, T.DateType):
+            v = F.datediff(c, F.lit(EPOCH).cast("date")).cast("long")
+        elif isinstance(t, (T.TimestampType, T.TimestampNTZType)):
+            v = F.unix_micros(c.cast("timestamp"))
+        elif isinstance(t, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+            v = c.cast("long")
+        elif isinstance(t, (T.FloatType, T.DoubleType, T.DecimalType)):
+            v = c.cast("double")
+        elif isinstance(t, T.StringType):
+            if descending:
+                raise ValueError(f"descending order on string column {name} is not supported")
+            v = c
+        else:
+            raise TypeError(f"cannot rank on {t.simpleString()} column {name}")
+        if descending:
+            v = -v
+        parts += [c.isNull().cast("int"), v]
+    return parts
+
+
+def _with_bucket(df: DataFrame, key_parts: list[Column], buckets: int, seed: int = 17
+                 ) -> DataFrame:
+    keyed = df.withColumn("__key", F.struct(*[p.alias(f"k{i}") for i, p in enumerate(key_parts)]))
+    n = keyed.count()
+    if n == 0 or buckets <= 1:
+        return keyed.withColumn("__bucket", F.lit(0))
+    frac = min(1.0, SAMPLE_PER_BUCKET * buckets / n)
+    sample = sorted((tuple(r[0]) for r in keyed.select("__key").sample(False, frac, seed)
+                     .collect()), key=_null_last)
+    if not sample:
+        return keyed.withColumn("__bucket", F.lit(0))
+    step = len(sample) / buckets
+    cuts = sorted({sample[int(i * step)] for i in range(1, buckets) if int(i * step) < len(sample)},
+                  key=_null_last)
+    key_type = keyed.schema["__key"].dataType
+    bucket = F.lit(0)
+    for cut in cuts:
+        lit = F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
+                         for v, f in zip(cut, key_type.fields)])
+        bucket = bucket + F.when(F.col("__key") >= lit, 1).otherwise(0)
+    return keyed.withColumn("__bucket", bucket)
+
+
+def _null_last(t: tuple):
+    return tuple((v is None, v if v is not None else 0) for v in t)
+
+
+def global_row_number(df: DataFrame, order: Sequence[tuple[str, bool]], name: str = "row_number",
+                      partitions: int | None = None,
+                      partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add ``name``: 1-based position of each row in the order ``order``.
+
+    ``order`` is a list of (column, descending) and must be a total order (end it with a
+    unique key); NULLs sort last. With ``partition_by`` (a few non-null group keys),
+    numbering restarts for each group.
     """
     spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n_parts, *order)
-                .withColumn("__range", F.spark_partition_id()))
-    # One row per range: how many rows it holds, and how many rows precede it.
-    counts = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.withColumn(
-        "__offset",
-        F.coalesce(F.sum("__n").over(Window.orderBy("__range").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0))).drop("__n")
-    within = Window.partitionBy("__range").orderBy(*order)
-    return (ranged.join(F.broadcast(offsets), "__range")
-                  .withColumn(name, (F.col("__offset") + F.row_number().over(within)).cast("long"))
-                  .drop("__range", "__offset"))
+    n_buckets = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = _key_parts(df, [(g, False) for g in partition_by] + list(order))
+    data = _with_bucket(df, parts, n_buckets)
+    counts = data.groupBy(*partition_by, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(*partition_by).orderBy("__bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    # At most groups x buckets rows: small enough to broadcast.
+    offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0))) \
+                    .drop("__n")
+    within = Window.partitionBy(*partition_by, "__bucket").orderBy("__key")
+    return (data.join(F.broadcast(offsets), [*partition_by, "__bucket"])
+                .withColumn(name, (F.col("__offset") + F.row_number().over(within)).cast("long"))
+                .drop("__bucket", "__offset", "__key"))
+
+
+def prefix_sums(df: DataFrame, order: Sequence[tuple[str, bool]], value: str, name: str,
+                partitions: int | None = None, inclusive: bool = False) -> DataFrame:
+    """Add ``name``: sum of ``value`` over the rows before this one in ``order``."""
+    spark = df.sparkSession
+    n_buckets = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    data = _with_bucket(df, _key_parts(df, order), n_buckets)
+    totals = data.groupBy("__bucket").agg(F.sum(value).alias("__t"))
+    offsets = totals.withColumn("__offset", F.coalesce(F.sum("__t").over(
+        Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))) \
+        .drop("__t")
+    end = Window.currentRow if inclusive else -1
+    within = Window.partitionBy("__bucket").orderBy("__key").rowsBetween(
+        Window.unboundedPreceding, end)
+    return (data.join(F.broadcast(offsets), "__bucket")
+                .withColumn(name, F.col("__offset") + F.coalesce(F.sum(value).over(within), F.lit(0)))
+                .drop("__bucket", "__offset", "__key"))
 
 
 def tile_of(row_number: str | Column, n_rows: str | Column, tiles: int) -> Column:

@@ -14,25 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.common import (bounded_broadcast, exact_pct, in_validity, lit_date,
-                                      round_half_away, strip_blanks, with_totals)
+                                      round_half_away, small_key_list, strip_blanks,
+                                      with_totals)
 from bizlens.sources.tables import LOOKUP_ROW_BOUNDS
 
-#: Most distinct values a key may have to become indicator columns.
-MAX_INDICATOR_COLUMNS = 512
-
-
-def small_key_list(df: DataFrame, column: str, bound: int = MAX_INDICATOR_COLUMNS) -> list:
-    """Sorted distinct values of a low-cardinality key, checked against ``bound``.
-
-    Only the distinct keys reach the driver. A key with more values than ``bound`` is
-    refused rather than turned into thousands of columns.
-    """
-    values = [r[0] for r in df.select(column).distinct().limit(bound + 1).collect()]
-    if len(values) > bound:
-        raise ValueError(f"{column} has more than {bound} distinct values")
-    return sorted(v for v in values if v is not None)
-
-
 def catalogue_lookup(catalogue: DataFrame) -> DataFrame:
     return bounded_broadcast(catalogue, LOOKUP_ROW_BOUNDS["catalogue_item"])
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.functions.common import strip_blanks
+from bizlens.functions.common import small_key_list, strip_blanks
 from bizlens.operators import baskets as bk
 from bizlens.sources.tables import Tables
 
@@ -25,7 +25,7 @@ def holdings_snapshot(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
 def _core_names(t: Tables, layer: str = "core") -> list[str]:
     names = t.catalogue_item.filter(F.col("product_layer") == layer).select(
         F.upper(strip_blanks("product_name")).alias("product"))
-    return bk.small_key_list(names, "product")
+    return small_key_list(names, "product")
 
 
 def basket_association(spark: SparkSession, data_dir: str, as_of: str = AS_OF,

@@ -10,6 +10,7 @@ from bizlens.plans import codebook as cbk
 from bizlens.plans import identity as idn
 from bizlens.plans import ledger as led
 from bizlens.plans import lifecycle as lcy
+from bizlens.plans import modelling as mdl
 from bizlens.plans import propensity as prop
 from bizlens.plans import usage as use
 from tests.oracle import assert_same_rows
@@ -71,6 +72,16 @@ JOBS = {
     "contract_timeline": lcy.contract_timeline,
     "relative_clock_profile": lcy.relative_clock_profile,
     "transition_rates": lcy.transition_rates,
+    "propensity_auc": mdl.propensity_auc,
+    "holdout_calibration": mdl.holdout_calibration,
+    "segment_win_profile": mdl.segment_win_profile,
+    "call_list": mdl.call_list,
+    "whitespace_prospects": mdl.whitespace_prospects,
+    "score_sanity": mdl.score_sanity,
+    "contact_selection_bias": mdl.contact_selection_bias,
+    "first_contract_values": mdl.first_contract_values,
+    "value_cell_profile": mdl.value_cell_profile,
+    "explained_variance_ceiling": mdl.explained_variance_ceiling,
 }
 
 
