@@ -384,3 +384,32 @@ def approx_weekly_active_users(usage: DataFrame, rsd: float = 0.01) -> DataFrame
     return (ev.groupBy("product_key", monday_of("event_ts").alias("week_start"))
               .agg(F.count(F.lit(1)).alias("events"),
                    F.approx_count_distinct("user_id", rsd).cast("long").alias("active_users")))
+
+
+def weekly_consumption_all(usage: DataFrame) -> DataFrame:
+    """Every week's consumption per customer and product, each beside its previous week.
+
+    Same rows as ``weekly_consumption`` for each Monday, computed for all weeks at once:
+    one aggregation per (customer, product, week) and a join to the week before.
+    """
+    ev = distinct_events(usage.select("event_id", "event_ts", "customer_id", "product_key",
+                                      "billable_units"))
+    weekly = (ev.groupBy("customer_id", "product_key", monday_of("event_ts").alias("week_start"))
+                .agg(F.count(F.lit(1)).alias("request_count"),
+                     F.sum("billable_units").cast("long").alias("billable_units")))
+    prev = weekly.select("customer_id", "product_key",
+                         F.date_add("week_start", 7).alias("week_start"),
+                         F.col("billable_units").alias("billable_units_prev"))
+    j = weekly.join(prev, ["customer_id", "product_key", "week_start"], "left")
+    change = F.col("billable_units") - F.col("billable_units_prev")
+    return j.select("week_start", "customer_id", "product_key", "request_count",
+                    "billable_units", "billable_units_prev",
+                    exact_pct(change, "billable_units_prev", 1).alias("pct_change"))
+
+
+def weekly_metric_values(usage: DataFrame, lookback_start: str) -> DataFrame:
+    """Weekly billable units per product (the metric series the weekly checks watch)."""
+    ev = distinct_events(usage.filter(F.col("event_ts") >= lit_ts(lookback_start))
+                              .select("event_id", "event_ts", "product_key", "billable_units"))
+    return (ev.groupBy(monday_of("event_ts").alias("week_start"), "product_key")
+              .agg(F.sum("billable_units").cast("long").alias("billable_units")))

@@ -36,15 +36,15 @@ def build_session(app_name: str = "bizlens", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that write intermediate or target tables put them below this folder, so every
-    executor can read them back after a loss. The setting must come from the session.
+    Jobs that cut lineage or write intermediate tables put them below this folder, so
+    every executor can read them back after a loss. When the session names no checkpoint
+    folder, one below the session's warehouse folder is used and set on the context.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for this session")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

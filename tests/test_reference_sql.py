@@ -8,6 +8,7 @@ from bizlens.plans import reference_sql
 from bizlens.plans import baskets as bsk
 from bizlens.plans import codebook as cbk
 from bizlens.plans import identity as idn
+from bizlens.plans import jobs
 from bizlens.plans import ledger as led
 from bizlens.plans import lifecycle as lcy
 from bizlens.plans import modelling as mdl
@@ -82,6 +83,9 @@ JOBS = {
     "first_contract_values": mdl.first_contract_values,
     "value_cell_profile": mdl.value_cell_profile,
     "explained_variance_ceiling": mdl.explained_variance_ceiling,
+    "guarded_activity_load": jobs.guarded_activity_load,
+    "orphan_report": jobs.orphan_report,
+    "nightly_load_and_reconcile": jobs.nightly_load_and_reconcile,
 }
 
 
