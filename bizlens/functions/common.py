@@ -90,14 +90,21 @@ def one_per_key(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
+_SIZE_CHECKS: dict[tuple, int] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
 
     Meant for lookup tables that are small by design (municipalities, the catalogue, the
-    price list). A table over the bound is returned unhinted and joins by shuffle.
+    price list). A table over the bound is returned unhinted and joins by shuffle. The
+    count is remembered per plan and input files, so a lookup is measured once per
+    session rather than once per job.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _SIZE_CHECKS:
+        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if _SIZE_CHECKS[key] <= max_rows else df
 
 
 def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:

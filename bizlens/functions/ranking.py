@@ -104,19 +104,25 @@ def global_row_number(df: DataFrame, order: Sequence[tuple[str, bool]], name: st
 
 
 def prefix_sums(df: DataFrame, order: Sequence[tuple[str, bool]], value: str, name: str,
-                partitions: int | None = None, inclusive: bool = False) -> DataFrame:
-    """Add ``name``: sum of ``value`` over the rows before this one in ``order``."""
+                partitions: int | None = None, inclusive: bool = False,
+                partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add ``name``: sum of ``value`` over the rows before this one in ``order``.
+
+    With ``partition_by`` (a few non-null group keys) the sum restarts for each group.
+    """
     spark = df.sparkSession
     n_buckets = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    data = _with_bucket(df, _key_parts(df, order), n_buckets)
-    totals = data.groupBy("__bucket").agg(F.sum(value).alias("__t"))
-    offsets = totals.withColumn("__offset", F.coalesce(F.sum("__t").over(
-        Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))) \
-        .drop("__t")
+    parts = _key_parts(df, [(g, False) for g in partition_by] + list(order))
+    data = _with_bucket(df, parts, n_buckets)
+    totals = data.groupBy(*partition_by, "__bucket").agg(F.sum(value).alias("__t"))
+    before = Window.partitionBy(*partition_by).orderBy("__bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("__offset", F.coalesce(F.sum("__t").over(before), F.lit(0))) \
+                    .drop("__t")
     end = Window.currentRow if inclusive else -1
-    within = Window.partitionBy("__bucket").orderBy("__key").rowsBetween(
+    within = Window.partitionBy(*partition_by, "__bucket").orderBy("__key").rowsBetween(
         Window.unboundedPreceding, end)
-    return (data.join(F.broadcast(offsets), "__bucket")
+    return (data.join(F.broadcast(offsets), [*partition_by, "__bucket"])
                 .withColumn(name, F.col("__offset") + F.coalesce(F.sum(value).over(within), F.lit(0)))
                 .drop("__bucket", "__offset", "__key"))
 

@@ -14,26 +14,25 @@ from dataclasses import dataclass, field
 from typing import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bizlens.functions.common import exact_pct, lit_date, round_half_away, with_totals
 from bizlens.functions.quantiles import exact_percentiles
 from bizlens.functions.ranking import global_row_number, prefix_sums, tile_of
+from bizlens.session import cut_lineage
 
 Z_95 = 1.959964
 MAX_LEVELS = 1000
 
 
-@F.pandas_udf(T.DoubleType())
-def normal_two_sided_p(z: pd.Series) -> pd.Series:
+def two_sided_p(z: float | None) -> float | None:
     """Two-sided normal tail probability ``erfc(|z| / sqrt(2))``."""
-    return z.map(lambda v: math.erfc(abs(v) / math.sqrt(2.0)) if pd.notna(v) else None)
+    return None if z is None else math.erfc(abs(z) / math.sqrt(2.0))
 
 
 # --- design ------------------------------------------------------------------------------
@@ -128,42 +127,35 @@ def encode(df: DataFrame, design: Design, features: str = "features") -> DataFra
 def find_aliased(df: DataFrame, design: Design, rel_tol: float = 1e-9) -> set:
     """Terms that are linear combinations of the intercept and earlier terms.
 
-    The centred cross-product matrix comes from one distributed aggregate; the check
-    walks the terms in design order (as a pivoted QR would) on that small matrix. An
+    The Pearson correlation matrix of the design columns comes from one distributed pass
+    (MLlib ``Correlation``); the check walks the terms in design order, as a pivoted QR
+    would, on that small matrix. A constant column is aliased with the intercept. An
     aliased term has no unique coefficient and is reported with NULL statistics.
     """
     cols = design.columns()
     if not cols:
         return set()
-    exprs = [F.count(F.lit(1)).alias("n")]
-    exprs += [F.sum(e).alias(f"s{i}") for i, (_, e) in enumerate(cols)]
-    exprs += [F.sum(ei * ej).alias(f"p{i}_{j}") for i, (_, ei) in enumerate(cols)
-              for j, (_, ej) in enumerate(cols) if i <= j]
-    row = df.agg(*exprs).first()
-    n = row["n"]
-    if not n:
-        return {t for t, _ in cols}
-    k = len(cols)
-    mean = np.array([row[f"s{i}"] or 0.0 for i in range(k)]) / n
-    cp = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            cp[i, j] = cp[j, i] = (row[f"p{i}_{j}"] or 0.0) - n * mean[i] * mean[j]
+    names = [f"__a{i}" for i in range(len(cols))]
+    data = df.select(*[e.alias(n) for n, (_, e) in zip(names, cols)])
+    spread = data.agg(*[(F.max(n) - F.min(n)).alias(n) for n in names]).first()
+    varying = [i for i, n in enumerate(names) if spread[n] is not None and spread[n] > 0]
+    aliased = {cols[i][0] for i in range(len(cols)) if i not in varying}
+    if len(varying) > 1:
+        vec = VectorAssembler(inputCols=[names[i] for i in varying], outputCol="__v").transform(data)
+        corr = Correlation.corr(vec, "__v").first()[0].toArray()
+    else:
+        corr = np.ones((len(varying), len(varying)))
     kept: list[int] = []
-    aliased = set()
-    for j in range(k):
-        own = cp[j, j]
+    for x, i in enumerate(varying):
+        resid = 1.0
         if kept:
-            a = cp[np.ix_(kept, kept)]
-            b = cp[kept, j]
-            coef = np.linalg.lstsq(a, b, rcond=None)[0]
-            resid = own - b @ coef
-        else:
-            resid = own
-        if own <= 0 or resid <= rel_tol * max(own, 1.0):
-            aliased.add(cols[j][0])
+            a = corr[np.ix_(kept, kept)]
+            b = corr[kept, x]
+            resid = 1.0 - b @ np.linalg.lstsq(a, b, rcond=None)[0]
+        if resid <= rel_tol:
+            aliased.add(cols[i][0])
         else:
-            kept.append(j)
+            kept.append(x)
     return aliased
 
 
@@ -204,6 +196,7 @@ def fit_logistic(df: DataFrame, label: str, categorical: Sequence[str] = (),
     estimate) and terms aliased with earlier ones are left out of the fit; both are
     reported with NULL statistics.
     """
+    df = cut_lineage(df)
     design = build_design(df, label, categorical, numeric)
     rows = df.filter(~_separated_rows(design))
     design.aliased = find_aliased(rows, design)
@@ -237,13 +230,17 @@ def coefficient_table(fit: LogisticFit) -> DataFrame:
     for c, levels in fit.design.separated.items():
         for lv in levels:
             rows.append((term_name(c, lv), None, None))
-    df = spark.createDataFrame(rows, "term string, coefficient double, std_error double")
-    z = F.col("coefficient") / F.col("std_error")
-    return df.select(
-        "term", "coefficient", "std_error", z.alias("z"),
-        normal_two_sided_p(z).alias("p_value"), F.exp("coefficient").alias("odds_ratio"),
-        F.exp(F.col("coefficient") - Z_95 * F.col("std_error")).alias("ci_low"),
-        F.exp(F.col("coefficient") + Z_95 * F.col("std_error")).alias("ci_high"))
+    out = []
+    for name, b, se_ in rows:
+        if b is None or se_ is None:
+            out.append((name, b, se_, None, None, None if b is None else math.exp(b), None, None))
+            continue
+        z = b / se_
+        out.append((name, b, se_, z, two_sided_p(z), math.exp(b), math.exp(b - Z_95 * se_),
+                    math.exp(b + Z_95 * se_)))
+    return spark.createDataFrame(out, "term string, coefficient double, std_error double, "
+                                      "z double, p_value double, odds_ratio double, "
+                                      "ci_low double, ci_high double")
 
 
 # --- exact AUC ---------------------------------------------------------------------------
@@ -260,11 +257,7 @@ def exact_auc(scored: DataFrame, score: str, label: str, by: Sequence[str] = ())
                     .groupBy(*by, F.col(score).alias("__s"))
                     .agg(F.count(F.when(y == 1, 1)).alias("__p"),
                          F.count(F.when(y == 0, 1)).alias("__n")))
-    if by:
-        w = Window.partitionBy(*by).orderBy("__s").rowsBetween(Window.unboundedPreceding, -1)
-        counts = counts.withColumn("__below", F.coalesce(F.sum("__n").over(w), F.lit(0)))
-    else:
-        counts = prefix_sums(counts, [("__s", False)], "__n", "__below")
+    counts = prefix_sums(counts, [("__s", False)], "__n", "__below", partition_by=by)
     agg = (counts.groupBy(*by)
                  .agg(F.sum("__p").alias("n_positive"), F.sum("__n").alias("n_negative"),
                       F.sum(F.col("__p") * (F.col("__below") + F.col("__n") * 0.5)).alias("__w")))
@@ -282,18 +275,22 @@ def fold_of(key: str, k: int) -> Column:
 
 def cross_validated_auc(df: DataFrame, key: str, label: str, categorical: Sequence[str],
                         numeric: Sequence[str], k: int = 5) -> DataFrame:
-    """AUC of each held-out fold after fitting on the other folds, plus their mean (fold 0)."""
-    data = df.withColumn("__fold", fold_of(key, k))
-    parts = []
+    """AUC of each held-out fold after fitting on the other folds, plus their mean (fold 0).
+
+    The input is fixed once (checkpointed), each fold's model is fitted on the other
+    folds, every row is scored by the model that did not see it, and the k AUCs come from
+    one grouped computation.
+    """
+    data = cut_lineage(df.withColumn("__fold", fold_of(key, k)))
+    scored = None
     for fold in range(1, k + 1):
         fit = fit_logistic(data.filter(F.col("__fold") != fold), label, categorical, numeric)
-        held = fit.score(data.filter(F.col("__fold") == fold), "__score")
-        parts.append(exact_auc(held, "__score", label).select(
-            F.lit(fold).alias("fold"), "n_scored", "n_positive", "auc"))
-    folds = parts[0]
-    for p in parts[1:]:
-        folds = folds.unionByName(p)
-    folds = folds.withColumnRenamed("n_scored", "n_rows")
+        held = fit.score(data.filter(F.col("__fold") == fold), "__score").select(
+            "__fold", "__score", label)
+        scored = held if scored is None else scored.unionByName(held)
+    folds = exact_auc(scored, "__score", label, by=["__fold"]).select(
+        F.col("__fold").alias("fold"), F.col("n_scored").alias("n_rows"), "n_positive", "auc")
+    folds = cut_lineage(folds)
     mean = folds.agg(F.lit(0).alias("fold"), F.sum("n_rows").cast("long").alias("n_rows"),
                      F.sum("n_positive").cast("long").alias("n_positive"),
                      F.avg("auc").alias("auc"))
@@ -396,9 +393,14 @@ def compare_customer_bases(base_a: DataFrame, base_b: DataFrame, members: DataFr
     p = (F.col("seg_a") + F.col("seg_b")) / (na + nb)
     z = F.when((na > 0) & (nb > 0) & (p > 0) & (p < 1),
                (sa - sb) / F.sqrt(p * (1 - p) * (1 / na + 1 / nb)))
-    out = agg.select("n_a", "n_b", "n_shared", "seg_a", "seg_b", sa.alias("share_a"),
-                     sb.alias("share_b"), z.alias("z"))
-    return out.withColumn("p_value", normal_two_sided_p(F.col("z")))
+    # One aggregated row: its p-value is computed on the driver from z.
+    row = agg.select("n_a", "n_b", "n_shared", "seg_a", "seg_b", sa.alias("share_a"),
+                     sb.alias("share_b"), z.alias("z")).first()
+    spark = base_a.sparkSession
+    return spark.createDataFrame(
+        [(*row, two_sided_p(row["z"]))],
+        "n_a bigint, n_b bigint, n_shared bigint, seg_a bigint, seg_b bigint, share_a double, "
+        "share_b double, z double, p_value double")
 
 
 def variance_inflation(df: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from bizlens.operators import features as feat
 from bizlens.operators import modelling as md
 from bizlens.operators import value as val
 from bizlens.plans import propensity as prop
+from bizlens.session import cut_lineage
 from bizlens.sources.tables import Tables
 
 FREEZE = prop.FREEZE
@@ -80,7 +81,7 @@ def cross_validated_auc(spark: SparkSession, data_dir: str, freeze: str = FREEZE
 def out_of_time_validation(spark: SparkSession, data_dir: str, freeze: str = FREEZE,
                            eval_end: str = EVAL_END) -> DataFrame:
     """In-sample, cross-validated and out-of-time AUC side by side, with the power verdict."""
-    features = _features(spark, data_dir, freeze)
+    features = cut_lineage(_features(spark, data_dir, freeze))
     labels = prop.out_of_time_labels(spark, data_dir, freeze, eval_end)
     power = feat.holdout_power(labels).select("power_verdict")
     fit = md.fit_logistic(features, LABEL, CATEGORICAL, NUMERIC)
