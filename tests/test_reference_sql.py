@@ -86,6 +86,10 @@ JOBS = {
     "guarded_activity_load": jobs.guarded_activity_load,
     "orphan_report": jobs.orphan_report,
     "nightly_load_and_reconcile": jobs.nightly_load_and_reconcile,
+    "collinearity_screen": prop.collinearity_screen,
+    "select_within_budget": prop.select_within_budget,
+    "review_scheme": cbk.review_scheme,
+    "weekly_report_verification": jobs.weekly_report_verification,
 }
 
 
