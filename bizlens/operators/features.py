@@ -409,62 +409,59 @@ def select_within_budget(features: DataFrame, candidates: Sequence[str], label:
 
 
 def leakage_audit(features: DataFrame, labels: DataFrame, activity: DataFrame,
-                  order_line: DataFrame, freeze: str, eval_end: str,
+                  freeze: str, eval_end: str,
                   flag_cols: Iterable[str] = ("ever_refused", "never_contacted",
                                               "is_public_sector", "is_municipal",
                                               "is_education")) -> DataFrame:
-    """Findings that would leak the label into the features.
-
-    Checks (one row each): feature-table rows carrying a different freeze date; contacts
-    and confirmed orders that were loaded or dated on or after the freeze yet fall in the
-    feature window by date (late arrivals); contacts counted after the entity's own
-    conversion; flags set only on converters; and overlap of the training window with the
-    holdout window. ``count`` is the number of offending rows, ``verdict`` LEAK or OK.
+    """Findings that would leak the label, or information not yet known, into the features.
+
+    One row per check: feature rows carrying another freeze date; contacts dated before
+    the freeze that arrived in the warehouse after it (not knowable at the freeze);
+    contacts counted in the features although dated on or after the entity's own
+    conversion; feature-table converters whose resolved conversion date is on or after
+    the freeze; for each flag, whether it is set only on converters; and overlap of the
+    training window with the holdout window. ``count`` is the number of offending rows
+    (or entities); ``verdict`` is LEAK when it is above zero.
     """
     fz = lit_date(freeze)
-    findings = []
+    flag_cols = list(flag_cols)
+    checks = []
 
     def finding(check: str, n_col, detail: str):
         return F.struct(F.lit(check).alias("check"), n_col.cast("long").alias("count"),
                         F.lit(detail).alias("detail"))
 
-    wrong_freeze = features.agg(F.count(F.when(F.col("freeze_date") != fz, 1)).alias("n"))
-    findings.append(wrong_freeze.select(finding(
-        "feature_rows_with_other_freeze", F.col("n"), "rows whose freeze_date is not the run's")
-        .alias("f")))
-    late_loaded = activity.filter((F.col("activity_date") < fz)
-                                  & (F.col("loaded_at") >= fz.cast("timestamp_ntz")))
-    findings.append(late_loaded.agg(F.countDistinct("activity_id").alias("n")).select(finding(
+    joined = features.join(labels.select("entity_id", "converted_on"), "entity_id", "left")
+    conv = F.col("is_converted") == 1
+    wide = joined.agg(
+        F.count(F.when(F.col("freeze_date") != fz, 1)).alias("other_freeze"),
+        F.count(F.when(conv & (F.col("converted_on") >= fz), 1)).alias("late_label"),
+        *[F.count(F.when((F.col(c) == 1) & conv, 1)).alias(f"pos_{i}") for i, c in enumerate(flag_cols)],
+        *[F.count(F.when((F.col(c) == 1) & ~conv, 1)).alias(f"neg_{i}") for i, c in enumerate(flag_cols)])
+    checks.append(finding("feature_rows_with_other_freeze", F.col("other_freeze"),
+                          "rows whose freeze_date is not the run's"))
+    checks.append(finding("converted_label_dated_after_freeze", F.col("late_label"),
+                          "order-based converters whose resolved conversion is on or after the freeze"))
+    for i, c in enumerate(flag_cols):
+        only = F.when((F.col(f"pos_{i}") > 0) & (F.col(f"neg_{i}") == 0), F.col(f"pos_{i}"))
+        checks.append(finding(f"flag_only_on_converters:{c}", F.coalesce(only, F.lit(0)),
+                              "flag set on converters and never on non-converters"))
+    overlap = 1 if eval_end <= freeze else 0
+    checks.append(finding("train_holdout_window_overlap", F.lit(overlap),
+                          "holdout window must start at the freeze"))
+    from_features = wide.select(F.explode(F.array(*checks)).alias("f"))
+    before = activity.filter(F.col("activity_date") < fz)
+    late_loaded = before.filter(F.col("loaded_at") >= fz.cast("timestamp_ntz"))
+    from_contacts = late_loaded.agg(F.countDistinct("activity_id").alias("n")).select(finding(
         "contacts_loaded_after_freeze", F.col("n"),
-        "contacts dated before the freeze that arrived after it").alias("f")))
-    conv = labels.filter(F.col("converted_on") < fz).select("entity_id", "converted_on")
-    after_conv = (activity.filter(F.col("activity_date") < fz)
-                          .join(conv, "entity_id")
-                          .filter(F.col("activity_date") >= F.col("converted_on")))
-    findings.append(after_conv.agg(F.countDistinct("activity_id").alias("n")).select(finding(
+        "contacts dated before the freeze that arrived after it").alias("f"))
+    converted = labels.filter(F.col("converted_on") < fz).select("entity_id", "converted_on")
+    after_conv = (before.join(converted, "entity_id")
+                        .filter(F.col("activity_date") >= F.col("converted_on")))
+    from_conversions = after_conv.agg(F.countDistinct("activity_id").alias("n")).select(finding(
         "contacts_after_conversion", F.col("n"),
-        "contacts counted in features though dated on or after conversion").alias("f")))
-    future_orders = order_line.filter(F.col("order_date") >= fz)
-    findings.append(future_orders.agg(F.count(F.lit(1)).alias("n")).select(finding(
-        "orders_on_or_after_freeze", F.col("n"),
-        "order lines the feature window must exclude").alias("f")))
-    joined = features.join(labels.select("entity_id", "y_holdout"), "entity_id", "left")
-    for c in flag_cols:
-        only_conv = joined.agg(
-            F.count(F.when((F.col(c) == 1) & (F.col("is_converted") == 1), 1)).alias("on_pos"),
-            F.count(F.when((F.col(c) == 1) & (F.col("is_converted") == 0), 1)).alias("on_neg"))
-        findings.append(only_conv.select(finding(
-            f"flag_only_on_converters:{c}",
-            F.when((F.col("on_pos") > 0) & (F.col("on_neg") == 0), F.col("on_pos"))
-             .otherwise(F.lit(0)),
-            "flag set on converters and never on non-converters").alias("f")))
-    overlap = F.lit(1 if eval_end <= freeze else 0)
-    findings.append(features.limit(1).groupBy().agg(F.count(F.lit(1)).alias("x")).select(finding(
-        "train_holdout_window_overlap", overlap, "holdout window must start at the freeze")
-        .alias("f")))
-    out = findings[0]
-    for f in findings[1:]:
-        out = out.unionByName(f)
+        "contacts counted in features though dated on or after conversion").alias("f"))
+    out = from_features.unionByName(from_contacts).unionByName(from_conversions)
     return (out.select("f.*")
                .withColumn("verdict", F.when(F.col("count") > 0, "LEAK").otherwise("OK")))
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizlens.functions.common import days_between, exact_pct, lit_date, round_half_away
 from bizlens.functions.ranges import has_match_in_range, range_join
+from bizlens.functions.sequences import running_before, with_next
 
 
 def lifecycle_phase(contract: DataFrame, as_of: str, retention_days: int = 90,
@@ -46,17 +47,15 @@ def contract_timeline(contract: DataFrame) -> DataFrame:
     """Contracts per customer and product in start order, with the gap before each one.
 
     ``covered_to`` is the latest end among earlier contracts (unbounded when any earlier
-    one is open); ``gap_days`` is negative for an overlap and NULL when unbounded.
+    one is open); ``gap_days`` is negative for an overlap and NULL when unbounded. The
+    running values are computed per (customer, product, start year) and carried across
+    years, so a customer with a very long history is not one task.
     """
-    w = Window.partitionBy("customer_id", "product_key").orderBy("valid_from", "contract_id")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    t = (contract.select("customer_id", "product_key", "contract_id", "sales_channel",
-                         "valid_from", "valid_to")
-                 .withColumn("seq", F.row_number().over(w).cast("int"))
-                 .withColumn("__covered", F.max("valid_to").over(before))
-                 .withColumn("__open_before", F.max(F.col("valid_to").isNull().cast("int"))
-                             .over(before)))
-    gap = F.when((F.col("seq") == 1) | (F.col("__open_before") == 1), None).otherwise(
+    t = running_before(contract.select("customer_id", "product_key", "contract_id",
+                                       "sales_channel", "valid_from", "valid_to"),
+                       ["customer_id", "product_key"], ["valid_from", "contract_id"],
+                       F.year("valid_from"), "seq", "valid_to", "__covered", "__open_before")
+    gap = F.when((F.col("seq") == 1) | F.col("__open_before"), None).otherwise(
         days_between("valid_from", "__covered"))
     return t.select("customer_id", "product_key", "seq", "contract_id", "sales_channel",
                     "valid_from", "valid_to", gap.alias("gap_days"))
@@ -95,8 +94,8 @@ def transition_rates(contract: DataFrame, as_of: str, grace_days: int = 90) -> D
     """
     c = contract.select("contract_id", "customer_id", "product_key", "product_family",
                         "valid_from", "valid_to")
-    w = Window.partitionBy("customer_id", "product_key").orderBy("valid_from", "contract_id")
-    c = c.withColumn("__next_from", F.lead("valid_from").over(w))
+    c = with_next(c, ["customer_id", "product_key"], ["valid_from", "contract_id"], "valid_from",
+                  F.year("valid_from"), "__next_from")
     ended = c.filter(F.col("valid_to").isNotNull()
                      & (F.date_add(F.col("valid_to"), grace_days) <= lit_date(as_of)))
     limit = F.date_add(F.col("valid_to"), grace_days)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bizlens.operators import features as feat
+from bizlens.session import cut_lineage
 from bizlens.sources.tables import Tables
 
 FREEZE = "2023-01-01"
@@ -119,6 +120,7 @@ def leakage_audit(spark: SparkSession, data_dir: str, freeze: str = FREEZE,
                   eval_end: str = EVAL_END) -> DataFrame:
     """Findings of label leakage into the feature snapshot."""
     t = Tables(spark, data_dir)
-    features = propensity_feature_build(spark, data_dir, freeze)
-    labels = out_of_time_labels(spark, data_dir, freeze, eval_end)
-    return feat.leakage_audit(features, labels, t.crm_activity, t.order_line, freeze, eval_end)
+    features = cut_lineage(propensity_feature_build(spark, data_dir, freeze))
+    conversions = conversion_date_resolution(spark, data_dir)
+    labels = feat.out_of_time_labels(features, conversions, freeze, eval_end)
+    return feat.leakage_audit(features, labels, t.crm_activity, freeze, eval_end)

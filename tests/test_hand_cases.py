@@ -294,3 +294,27 @@ def test_lifecycle_phase_boundaries(spark):
     assert got == ["post_contract", "retention", "retention", "quiet", "quiet", "open"]
     with pytest.raises(ValueError):
         lc.lifecycle_phase(frame(spark, "contract", rows), "2024-06-30", 180, 90)
+
+
+def test_facts_after_the_freeze_do_not_change_features(spark, sf001):
+    from bizlens.sources.tables import Tables
+    t = Tables(spark, sf001)
+    base = feat.propensity_features(t.register_entity, t.municipality, t.crm_activity,
+                                    t.order_line, "2023-01-01", "PLANNER")
+    # Extra contacts and confirmed orders made up for the test, all dated on or after the freeze.
+    ids = t.register_entity.select("entity_id").limit(50)
+    more_acts = ids.select(
+        (F.col("entity_id") + 9_000_000_000).alias("activity_id"), "entity_id",
+        F.lit(TS(2023, 1, 1, 9)).alias("activity_ts"), F.lit(D(2023, 1, 1)).alias("activity_date"),
+        F.lit(TS(2023, 1, 2)).alias("loaded_at"), F.lit("refused").alias("outcome_code"),
+        F.lit(77).cast("long").alias("owning_user_id"), F.lit("phone").alias("activity_kind"),
+        F.lit(None).cast("string").alias("notes"))
+    more_lines = ids.select(
+        (F.col("entity_id") + 9_000_000_000).alias("order_line_id"), F.lit(1).cast("long").alias("order_id"),
+        "entity_id", F.lit(40121).cast("long").alias("item_id"), F.lit("PLANNER").alias("product_family"),
+        F.lit("Planner Core").alias("product_name_at_sale"), F.lit(D(2023, 6, 1)).alias("order_date"),
+        F.lit("confirmed").alias("order_status"), F.lit(Decimal("1.00")).cast("decimal(18,2)").alias("net_amount"))
+    grown = feat.propensity_features(t.register_entity, t.municipality,
+                                     t.crm_activity.unionByName(more_acts),
+                                     t.order_line.unionByName(more_lines), "2023-01-01", "PLANNER")
+    assert base.exceptAll(grown).count() == 0 and grown.exceptAll(base).count() == 0
