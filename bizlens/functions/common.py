@@ -76,8 +76,35 @@ def month_of(c: str | Column) -> Column:
 
 
 def hour_of(c: str | Column) -> Column:
-    """Timestamp (without zone) truncated to the hour."""
-    return F.date_trunc("hour", col(c)).cast("timestamp_ntz")
+    """Timestamp without zone truncated to the hour, from its wall-clock fields.
+
+    Built from the fields rather than ``date_trunc``, which goes through the session time
+    zone and would move hours that do not exist locally (daylight-saving changes).
+    """
+    t = col(c)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0),
+                                F.lit(0))
+
+
+def wall_micros(c: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a timestamp without zone, on its wall clock.
+
+    Independent of the session time zone, so differences between two timestamps are
+    exact even across daylight-saving changes.
+    """
+    t = col(c)
+    return (F.unix_date(t.cast("date")).cast("long") * F.lit(86_400_000_000)
+            + (F.hour(t) * 3600 + F.minute(t) * 60).cast("long") * F.lit(1_000_000)
+            + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long"))
+
+
+def as_instant(c: str | Column) -> Column:
+    """A zoned timestamp whose instant is the wall-clock value read as UTC.
+
+    Event-time watermarks and windows need zoned timestamps; this keeps their arithmetic
+    on the stored wall clock whatever the session time zone is.
+    """
+    return F.timestamp_micros(wall_micros(c))
 
 
 def days_between(later: str | Column, earlier: str | Column) -> Column:

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bizlens.functions.common import wall_micros
+
 SAMPLE_PER_BUCKET = 32
 EPOCH = "1970-01-01"
 
@@ -33,8 +35,10 @@ def _key_parts(df: DataFrame, spec: Sequence[tuple[str, bool]]) -> list[Column]:
         c, t = F.col(name), types[name]
         if isinstance(t, T.DateType):
             v = F.datediff(c, F.lit(EPOCH).cast("date")).cast("long")
-        elif isinstance(t, (T.TimestampType, T.TimestampNTZType)):
-            v = F.unix_micros(c.cast("timestamp"))
+        elif isinstance(t, T.TimestampNTZType):
+            v = wall_micros(c)
+        elif isinstance(t, T.TimestampType):
+            v = F.unix_micros(c)
         elif isinstance(t, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
             v = c.cast("long")
         elif isinstance(t, (T.FloatType, T.DoubleType, T.DecimalType)):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bizlens.functions.common import lit_ts
+from bizlens.functions.common import as_instant, lit_ts
 from bizlens.sources.sinks import path_exists
 
 FACT_COLUMNS = ("activity_id", "account_id", "activity_ts", "payload")
@@ -40,7 +40,7 @@ def start_activity_load(activity: DataFrame, parent: DataFrame, target_path: str
     parent_keys = parent.select("entity_id").filter(F.col("entity_id").isNotNull()).distinct()
     rows = (activity.filter(F.col("activity_ts") >= lit_ts(load_from))
                     .select("activity_id", "entity_id", "activity_ts", "notes",
-                            F.col("loaded_at").cast("timestamp").alias("__arrival"))
+                            as_instant("loaded_at").alias("__arrival"))
                     .withWatermark("__arrival", resend_window)
                     .dropDuplicatesWithinWatermark(["activity_id"]))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bizlens.functions.common import hour_of
+from bizlens.functions.common import as_instant, hour_of
 
 USAGE_COLUMNS = ("event_id", "event_ts", "ingest_ts", "customer_id", "user_id", "product_key",
                  "claimed_service_key", "call_kind", "metered_units", "billable_units",
@@ -28,10 +28,8 @@ def start_usage_ingest(events: DataFrame, target_path: str, checkpoint_path: str
     (``ingest_ts``), not on event time, so events that arrive days late are still kept.
     The file sink with a checkpoint writes each micro-batch exactly once.
     """
-    # Watermarks need a zoned timestamp; the session clock is UTC, so the cast keeps the
-    # wall-clock value of the stored timestamp.
     clean = (events.select(*USAGE_COLUMNS)
-                   .withColumn("__arrival", F.col("ingest_ts").cast("timestamp"))
+                   .withColumn("__arrival", as_instant("ingest_ts"))
                    .withWatermark("__arrival", redelivery_window)
                    .dropDuplicatesWithinWatermark(["event_id"])
                    .drop("__arrival")
@@ -61,17 +59,21 @@ def start_hourly_profile(events: DataFrame, target_path: str, checkpoint_path: s
     batch id, into its own folder (rewritten if the batch is replayed after a failure);
     ``read_hourly_profile`` keeps the latest version of every hour.
     """
-    deduped = (events.select("event_id", F.col("event_ts").cast("timestamp").alias("__event"),
-                             "product_key", "metered_units", "billable_units", "charged_amount")
+    deduped = (events.select("event_id", as_instant("event_ts").alias("__event"),
+                             hour_of("event_ts").alias("hour_start"), "product_key",
+                             "metered_units", "billable_units", "charged_amount")
                      .withWatermark("__event", lateness)
                      .dropDuplicatesWithinWatermark(["event_id"]))
-    hourly = (deduped.groupBy(F.window("__event", "1 hour").alias("w"), "product_key")
+    # The window on the watermarked column lets finished hours leave the state; the hour
+    # itself is carried as the stored wall-clock value.
+    hourly = (deduped.groupBy(F.window("__event", "1 hour").alias("w"), "hour_start",
+                              "product_key")
                      .agg(F.count(F.lit(1)).alias("tx_count"),
                           F.coalesce(F.sum("metered_units"), F.lit(0)).cast("long")
                            .alias("metered_units"),
                           F.sum("billable_units").cast("long").alias("billable_units"),
                           F.sum("charged_amount").alias("total_charged")))
-    hourly = hourly.select(hour_of(F.col("w.start")).alias("hour_start"),
+    hourly = hourly.select("hour_start",
                            F.col("product_key").alias("service_key"), "tx_count",
                            "metered_units", "billable_units", "total_charged")
 

@@ -98,3 +98,16 @@ JOBS = {
 def test_matches_reference_sql(spark, data_root, name, folder):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(JOBS[name](spark, data_dir), reference_sql(name), data_dir)
+
+
+@pytest.mark.parametrize("name", ["hourly_price_profile", "usage_price_drift_check",
+                                  "session_outlier_profile", "locate_price_change", "call_list",
+                                  "weekly_usage_report"])
+def test_results_do_not_depend_on_session_time_zone(spark, data_root, name):
+    data_dir = f"{data_root}/sf0.01"
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same_rows(JOBS[name](spark, data_dir), reference_sql(name), data_dir)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
