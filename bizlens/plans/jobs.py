@@ -340,3 +340,37 @@ def write_conversions(spark: SparkSession, data_dir: str, path: str) -> DataFram
     """Resolved conversion dates written as a table."""
     prop.conversion_date_resolution(spark, data_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def write_feature_snapshot(spark: SparkSession, data_dir: str, path: str,
+                           freeze: str = prop.FREEZE, family: str = prop.FAMILY) -> DataFrame:
+    """Feature snapshot written partitioned by freeze_date; a rerun replaces only its freeze."""
+    overwrite_partition(prop.propensity_feature_build(spark, data_dir, freeze, family), path,
+                        "freeze_date")
+    return spark.read.parquet(path).filter(F.col("freeze_date") == F.lit(freeze).cast("date"))
+
+
+def write_split_labels(spark: SparkSession, data_dir: str, path: str, freeze: str = prop.FREEZE,
+                       eval_end: str = prop.EVAL_END) -> DataFrame:
+    """Out-of-time labels written partitioned by freeze_date."""
+    overwrite_partition(prop.out_of_time_labels(spark, data_dir, freeze, eval_end), path,
+                        "freeze_date")
+    return spark.read.parquet(path).filter(F.col("freeze_date") == F.lit(freeze).cast("date"))
+
+
+def write_call_list(spark: SparkSession, data_dir: str, path: str,
+                    freeze: str = prop.FREEZE) -> DataFrame:
+    """Call list by stored scores written partitioned by freeze_date."""
+    calls = mplan.call_list(spark, data_dir, freeze).withColumn("freeze_date",
+                                                                 F.lit(freeze).cast("date"))
+    overwrite_partition(calls, path, "freeze_date")
+    return spark.read.parquet(path).filter(F.col("freeze_date") == F.lit(freeze).cast("date"))
+
+
+def save_propensity_model(spark: SparkSession, data_dir: str, path: str,
+                          freeze: str = prop.FREEZE) -> DataFrame:
+    """Fit the propensity model and save it with its term table below ``path``."""
+    fit = mplan.fit_propensity_model(spark, data_dir, freeze)
+    fit.model.write().overwrite().save(f"{path.rstrip('/')}/glm")
+    md.coefficient_table(fit).write.mode("overwrite").parquet(f"{path.rstrip('/')}/terms")
+    return spark.read.parquet(f"{path.rstrip('/')}/terms")

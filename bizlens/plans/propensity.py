@@ -25,6 +25,7 @@ def propensity_feature_build(spark: SparkSession, data_dir: str, freeze: str = F
 
 def conversion_evidence(spark: SparkSession, data_dir: str, family: str = FAMILY,
                         min_date: str = MIN_EVIDENCE_DATE, as_of: str = AS_OF) -> DataFrame:
+    """Credible conversion evidence rows (entity, channel, date) from the channel systems."""
     return feat.conversion_evidence(Tables(spark, data_dir).contract, family, min_date, as_of)
 
 

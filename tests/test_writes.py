@@ -135,3 +135,22 @@ def test_refresh_rerun_replaces_only_its_freeze(spark, sf001, scratch_dir):
     assert tuple(ranks) == (1, first, first)
     assert spark.read.parquet(os.path.join(out, "model", "2023-01-01", "terms")).count() > 0
     assert spark.read.parquet(os.path.join(out, "model", "2023-01-01", "validation")).count() == 3
+
+
+def test_snapshot_rerun_replaces_only_its_freeze(spark, sf001, scratch_dir):
+    path = os.path.join(scratch_dir, "features")
+    jobs.write_feature_snapshot(spark, sf001, path, "2022-01-01")
+    older = spark.read.parquet(path).filter(F.col("freeze_date") == "2022-01-01").count()
+    first = jobs.write_feature_snapshot(spark, sf001, path, "2023-01-01").count()
+    again = jobs.write_feature_snapshot(spark, sf001, path, "2023-01-01").count()
+    counts = {r[0]: r[1] for r in spark.read.parquet(path).groupBy("freeze_date").count().collect()}
+    assert first == again and counts == {dt.date(2022, 1, 1): older, dt.date(2023, 1, 1): first}
+
+
+def test_saved_model_reloads_with_terms(spark, sf001, scratch_dir):
+    from pyspark.ml.regression import GeneralizedLinearRegressionModel
+    path = os.path.join(scratch_dir, "model")
+    terms = jobs.save_propensity_model(spark, sf001, path)
+    model = GeneralizedLinearRegressionModel.load(os.path.join(path, "glm"))
+    fitted = terms.filter(F.col("std_error").isNotNull() | (F.col("term") == "intercept")).count()
+    assert len(model.coefficients) + 1 >= fitted > 1
