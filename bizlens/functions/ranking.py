@@ -88,8 +88,8 @@ def global_row_number(df: DataFrame, order: Sequence[tuple[str, bool]], name: st
     """Add ``name``: 1-based position of each row in the order ``order``.
 
     ``order`` is a list of (column, descending) and must be a total order (end it with a
-    unique key); NULLs sort last. With ``partition_by`` (a few non-null group keys),
-    numbering restarts for each group.
+    unique key); NULLs sort last. With ``partition_by`` (non-null group keys), numbering
+    restarts for each group; a group with very many rows still spans several buckets.
     """
     spark = df.sparkSession
     n_buckets = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -102,7 +102,10 @@ def global_row_number(df: DataFrame, order: Sequence[tuple[str, bool]], name: st
     offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0))) \
                     .drop("__n")
     within = Window.partitionBy(*partition_by, "__bucket").orderBy("__key")
-    return (data.join(F.broadcast(offsets), [*partition_by, "__bucket"])
+    # Without groups the offsets table has one row per bucket and is broadcast; with many
+    # groups it is joined normally and AQE picks the strategy from its measured size.
+    offsets = offsets if partition_by else F.broadcast(offsets)
+    return (data.join(offsets, [*partition_by, "__bucket"])
                 .withColumn(name, (F.col("__offset") + F.row_number().over(within)).cast("long"))
                 .drop("__bucket", "__offset", "__key"))
 
