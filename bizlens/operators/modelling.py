@@ -441,9 +441,12 @@ def fit_linear(df: DataFrame, label: str, categorical: Sequence[str]) -> tuple[i
         design.categorical[c] = sorted(design.categorical[c] + list(design.separated[c]),
                                        key=lambda v: (v is None, v or ""))
         design.separated[c] = {}
+    n_params = 1 + len(design.all_terms)
+    # Dummies aliased with earlier columns add nothing to the fit; leaving them out keeps
+    # the normal equations solvable and the R squared unchanged.
+    design.aliased = find_aliased(df, design)
     data = encode(df, design, "__features").withColumn("__y", F.col(label).cast("double"))
     n = data.count()
-    n_params = 1 + len(design.terms)
     if not design.terms:
         return n, n_params, 0.0
     lr = LinearRegression(featuresCol="__features", labelCol="__y", regParam=0.0,
