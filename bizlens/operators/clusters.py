@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from bizlens.functions.common import small_key_list, with_totals
 from bizlens.functions.quantiles import exact_percentiles
+from bizlens.session import cut_lineage
 
 
 def _centers_literal(centers: list[list[float]]) -> Column:
@@ -48,13 +49,15 @@ def kmeans_fixed_point(df: DataFrame, features: str, k: int, seed: int = 7,
 
     Returns the rows with ``cluster`` and ``distance`` and the final centroids.
     """
-    dim = len(df.select(features).first()[0])
+    # The rows are fixed once: the seeding, every Lloyd pass and the final assignment
+    # all read the same checkpointed table.
+    data = cut_lineage(df)
+    dim = len(data.select(features).first()[0])
     cols = [F.col(features)[i].alias(f"__x{i}") for i in range(dim)]
     vec = VectorAssembler(inputCols=[f"__x{i}" for i in range(dim)], outputCol="__vec")
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="__vec").fit(
-        vec.transform(df.select(*cols)))
+        vec.transform(data.select(*cols)))
     centers = [list(map(float, c)) for c in model.clusterCenters()]
-    data = df.cache()
     previous = None
     for _ in range(max_rounds):
         assigned = assign(data, features, centers)

@@ -131,6 +131,22 @@ def publish_weekly_usage_report(spark: SparkSession, data_dir: str, history_path
     return done
 
 
+def weekly_usage_report(spark: SparkSession, data_dir: str, week_start: str = uplan.REPORT_WEEK,
+                        history_path: str | None = None) -> DataFrame:
+    """Publish one week of the usage report into its history and return that week's rows.
+
+    Without a history path the week goes into a fresh history (and backup) folder.
+    """
+    root = None if history_path else run_folder(spark, "weekly_report")
+    history = history_path or f"{root}/history"
+    backups = f"{history}_backups" if history_path else f"{root}/backups"
+    publish_weekly_usage_report(spark, data_dir, history, backups, week_start)
+    columns = ["week_start", "customer_id", "product_key", "request_count", "billable_units",
+               "billable_units_prev", "pct_change"]
+    return (spark.read.parquet(history)
+                 .filter(F.col("week_start") == F.lit(week_start).cast("date")).select(*columns))
+
+
 def backfill_weekly_history(spark: SparkSession, data_dir: str, history_path: str,
                             manifest_path: str) -> DataFrame:
     """Write every week's usage report as its own period partition, with manifest rows."""
@@ -304,14 +320,19 @@ def publish_basket_report(spark: SparkSession, data_dir: str, root: str,
                            "exact_baskets": bplan.exact_baskets(spark, data_dir, as_of)}, root)
 
 
-def write_recommendations(spark: SparkSession, data_dir: str, path: str,
+def write_recommendations(spark: SparkSession, data_dir: str, path: str | None = None,
                           freeze: str = prop.FREEZE) -> DataFrame:
-    """Next-best-product recommendations keyed by customer and freeze date."""
+    """Next-best-product recommendations written keyed by customer and freeze date.
+
+    Returns the written recommendations of ``freeze`` (a fresh folder when no path).
+    """
     from bizlens.plans import baskets as bplan
-    recs = bplan.next_best_product(spark, data_dir, freeze).withColumn(
-        "freeze_date", F.lit(freeze).cast("date"))
-    overwrite_partition(recs, path, "freeze_date")
-    return spark.read.parquet(path).filter(F.col("freeze_date") == F.lit(freeze).cast("date"))
+    recs = bplan.next_best_product(spark, data_dir, freeze)
+    path = path or run_folder(spark, "recommendations")
+    overwrite_partition(recs.withColumn("freeze_date", F.lit(freeze).cast("date")), path,
+                        "freeze_date")
+    return (spark.read.parquet(path).filter(F.col("freeze_date") == F.lit(freeze).cast("date"))
+                 .select(*recs.columns))
 
 
 def publish_price_drift_report(spark: SparkSession, data_dir: str, root: str,
@@ -336,35 +357,44 @@ def write_holdout_scores(spark: SparkSession, data_dir: str, path: str,
     return spark.read.parquet(path).filter(F.col("freeze_date") == F.lit(freeze).cast("date"))
 
 
-def write_conversions(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Resolved conversion dates written as a table."""
-    prop.conversion_date_resolution(spark, data_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def write_conversions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Resolved conversion dates written as a table (a fresh folder when no path)."""
+    conversions = prop.conversion_date_resolution(spark, data_dir)
+    path = path or run_folder(spark, "conversions")
+    conversions.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*conversions.columns)
+
 
+def _written_partition(spark: SparkSession, df: DataFrame, path: str, freeze: str) -> DataFrame:
+    overwrite_partition(df, path, "freeze_date")
+    return (spark.read.parquet(path).filter(F.col("freeze_date") == F.lit(freeze).cast("date"))
+                 .select(*df.columns))
 
-def write_feature_snapshot(spark: SparkSession, data_dir: str, path: str,
+
+def write_feature_snapshot(spark: SparkSession, data_dir: str, path: str | None = None,
                            freeze: str = prop.FREEZE, family: str = prop.FAMILY) -> DataFrame:
-    """Feature snapshot written partitioned by freeze_date; a rerun replaces only its freeze."""
-    overwrite_partition(prop.propensity_feature_build(spark, data_dir, freeze, family), path,
-                        "freeze_date")
-    return spark.read.parquet(path).filter(F.col("freeze_date") == F.lit(freeze).cast("date"))
+    """Feature snapshot written partitioned by freeze_date; a rerun replaces only its freeze.
 
+    Returns the written snapshot of ``freeze`` (a fresh folder when no path).
+    """
+    features = prop.propensity_feature_build(spark, data_dir, freeze, family)
+    return _written_partition(spark, features, path or run_folder(spark, "features"), freeze)
 
-def write_split_labels(spark: SparkSession, data_dir: str, path: str, freeze: str = prop.FREEZE,
-                       eval_end: str = prop.EVAL_END) -> DataFrame:
+
+def write_split_labels(spark: SparkSession, data_dir: str, path: str | None = None,
+                       freeze: str = prop.FREEZE, eval_end: str = prop.EVAL_END) -> DataFrame:
     """Out-of-time labels written partitioned by freeze_date."""
-    overwrite_partition(prop.out_of_time_labels(spark, data_dir, freeze, eval_end), path,
-                        "freeze_date")
-    return spark.read.parquet(path).filter(F.col("freeze_date") == F.lit(freeze).cast("date"))
+    labels = prop.out_of_time_labels(spark, data_dir, freeze, eval_end)
+    return _written_partition(spark, labels, path or run_folder(spark, "labels"), freeze)
 
 
-def write_call_list(spark: SparkSession, data_dir: str, path: str,
+def write_call_list(spark: SparkSession, data_dir: str, path: str | None = None,
                     freeze: str = prop.FREEZE) -> DataFrame:
     """Call list by stored scores written partitioned by freeze_date."""
-    calls = mplan.call_list(spark, data_dir, freeze).withColumn("freeze_date",
-                                                                 F.lit(freeze).cast("date"))
-    overwrite_partition(calls, path, "freeze_date")
-    return spark.read.parquet(path).filter(F.col("freeze_date") == F.lit(freeze).cast("date"))
+    calls = mplan.call_list(spark, data_dir, freeze)
+    written = _written_partition(spark, calls.withColumn("freeze_date", F.lit(freeze).cast("date")),
+                                 path or run_folder(spark, "call_list"), freeze)
+    return written.select(*calls.columns)
 
 
 def save_propensity_model(spark: SparkSession, data_dir: str, path: str,
