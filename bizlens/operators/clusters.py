@@ -152,18 +152,21 @@ def status_type_vectors(status: DataFrame, window_start: str, as_of: str,
         "duration_days", F.datediff(F.coalesce("valid_to", F.lit(as_of).cast("date")),
                                     F.col("valid_from")))
     totals = data.groupBy("status_type_id").agg(F.count(F.lit(1)).alias("__n"))
-    vec = totals
-    names: list[str] = []
-    for d, null_is_category in dims.items():
-        values = small_key_list(data, d)
-        label = F.coalesce(F.col(d), F.lit("__null__")) if null_is_category else F.col(d)
-        cats = values + (["__null__"] if null_is_category else [])
-        counts = (data.withColumn("__lvl", label).groupBy("status_type_id")
-                      .pivot("__lvl", cats).count())
-        for i, cat in enumerate(cats):
-            counts = counts.withColumnRenamed(cat, f"{d}__{i}")
-            names.append(f"{d}__{i}")
-        vec = vec.join(counts, "status_type_id", "left")
+    # All dimensions in one pass: each record is unpivoted into one (dimension, level)
+    # category per dimension, counted per type, and pivoted on the category list.
+    null_level = "\u0000null"
+    stacked = data.select("status_type_id", F.explode(F.array(*[
+        F.struct(F.lit(d).alias("d"),
+                 (F.coalesce(F.col(d), F.lit(null_level)) if null_is_category else F.col(d))
+                 .alias("v"))
+        for d, null_is_category in dims.items()])).alias("x"))
+    stacked = (stacked.filter(F.col("x.v").isNotNull())
+                      .select("status_type_id", F.concat_ws("\u0001", "x.d", "x.v").alias("__cat")))
+    cats = small_key_list(stacked, "__cat")
+    names = [f"__c{i}" for i in range(len(cats))]
+    counts = stacked.groupBy("status_type_id").pivot("__cat", cats).count()
+    counts = counts.toDF("status_type_id", *names)
+    vec = totals.join(counts, "status_type_id", "left")
     med = exact_percentiles(data, ["status_type_id"], "duration_days", {"__median": 0.5})
     vec = vec.join(med, "status_type_id", "left")
     vec = vec.withColumn("__logmed", F.log1p(F.greatest(F.col("__median"), F.lit(0.0))))
