@@ -53,7 +53,8 @@ def association_rules(held: DataFrame, products: Sequence[str],
     names = sorted(products)
     cols = {p: f"p{i}" for i, p in enumerate(names)}
     matrix = _indicator_matrix(held, "customer_id", "product", names)
-    matrix = matrix.select("customer_id", *[F.coalesce(F.col(f"`{p}`"), F.lit(0)).alias(cols[p])
+    matrix = matrix.toDF("customer_id", *[cols[p] for p in names])
+    matrix = matrix.select("customer_id", *[F.coalesce(F.col(cols[p]), F.lit(0)).alias(cols[p])
                                             for p in names])
     pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
     exprs = [F.count(F.lit(1)).alias("N")]
@@ -305,7 +306,7 @@ def ladder_test(contract: DataFrame, catalogue: DataFrame) -> DataFrame:
     cols = {f: f"f{i}" for i, f in enumerate(families)}
     wide = (starts.groupBy("customer_id").pivot("product_family", families)
                   .agg(F.min("start")))
-    wide = wide.select("customer_id", *[F.col(f"`{f}`").alias(cols[f]) for f in families])
+    wide = wide.toDF("customer_id", *[cols[f] for f in families])
     first_any = F.least(*[F.col(c) for c in cols.values()]) if len(cols) > 1 else F.col(
         list(cols.values())[0])
     last_launch = catalogue.agg(F.max("launch_date").alias("__last_launch"))

@@ -115,7 +115,8 @@ def persona_features(held: DataFrame, entity: DataFrame, products: Sequence[str]
     """Raw persona features per customer: product ownership, size code, public sector."""
     cols = {p: f"own_{i}" for i, p in enumerate(products)}
     owned = held.groupBy("customer_id").pivot("product", list(products)).agg(F.lit(1))
-    owned = owned.select("customer_id", *[F.coalesce(F.col(f"`{p}`"), F.lit(0)).cast("double")
+    owned = owned.toDF("customer_id", *[cols[p] for p in products])
+    owned = owned.select("customer_id", *[F.coalesce(F.col(cols[p]), F.lit(0)).cast("double")
                                           .alias(cols[p]) for p in products])
     band_pos = F.create_map(*[x for i, b in enumerate(EMPLOYEE_BANDS) for x in (F.lit(b), F.lit(i))])
     firm = entity.select(F.col("entity_id").alias("customer_id"),
