@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from typing import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,11 +110,6 @@ def days_between(later: str | Column, earlier: str | Column) -> Column:
     return F.datediff(col(later), col(earlier)).cast("int")
 
 
-def one_per_key(df: DataFrame, keys: Iterable[str]) -> DataFrame:
-    """Keep one row per key where rows equal in the key are copies (redeliveries)."""
-    return df.dropDuplicates(list(keys))
-
-
 _SIZE_CHECKS: dict[tuple, int] = {}
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.common import (bounded_broadcast, exact_pct, in_validity, lit_date,
-                                      round_half_away, small_key_list, strip_blanks,
+                                      small_key_list, strip_blanks,
                                       with_totals)
 from bizlens.sources.tables import LOOKUP_ROW_BOUNDS
 
@@ -334,7 +334,3 @@ def ladder_test(contract: DataFrame, catalogue: DataFrame) -> DataFrame:
                      for a, b in pairs])
     return (agg.select("cohort", F.explode(rows).alias("r")).select("cohort", "r.*")
                .filter(F.col("customers") > 0))
-
-
-def round2(c) -> Column:
-    return round_half_away(c, 2)

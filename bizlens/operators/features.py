@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.common import (bounded_broadcast, days_between, exact_pct, fold_name,
-                                      lit_date, round_half_away, with_totals)
+                                      lit_date, with_totals)
 from bizlens.sources.tables import LOOKUP_ROW_BOUNDS
 
 #: Legal forms of the public sector, and the municipal and education forms.
@@ -464,9 +464,3 @@ def leakage_audit(features: DataFrame, labels: DataFrame, activity: DataFrame,
     out = from_features.unionByName(from_contacts).unionByName(from_conversions)
     return (out.select("f.*")
                .withColumn("verdict", F.when(F.col("count") > 0, "LEAK").otherwise("OK")))
-
-
-def round_cols(df: DataFrame, digits: dict[str, int]) -> DataFrame:
-    for c, d in digits.items():
-        df = df.withColumn(c, round_half_away(c, d))
-    return df

@@ -15,10 +15,9 @@ from typing import Sequence
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.functions.common import exact_pct, lit_date, round_half_away, with_totals
@@ -454,7 +453,3 @@ def fit_linear(df: DataFrame, label: str, categorical: Sequence[str]) -> tuple[i
                           standardization=False)
     model = lr.fit(data)
     return n, n_params, float(model.summary.r2)
-
-
-def vector_column_to_array(c: str) -> Column:
-    return vector_to_array(F.col(c))

@@ -53,14 +53,6 @@ def unpriced_findings(unpriced: DataFrame) -> DataFrame:
                            F.lit("INVESTIGATE").alias("verdict"), F.lit(True).alias("verifiable"))
 
 
-def calendar_weeks(first: str, last: str) -> Callable[[SparkSession], DataFrame]:
-    def build(spark: SparkSession) -> DataFrame:
-        return spark.range(1).select(F.explode(F.sequence(
-            F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("INTERVAL 7 DAYS")))
-            .alias("week_start"))
-    return build
-
-
 def evidence_gaps(expected: DataFrame, produced: DataFrame, recorded: DataFrame) -> DataFrame:
     """Per expected week: whether its report was produced and whether it was recorded.
 

@@ -154,3 +154,22 @@ def test_saved_model_reloads_with_terms(spark, sf001, scratch_dir):
     model = GeneralizedLinearRegressionModel.load(os.path.join(path, "glm"))
     fitted = terms.filter(F.col("std_error").isNotNull() | (F.col("term") == "intercept")).count()
     assert len(model.coefficients) + 1 >= fitted > 1
+
+
+def test_published_reports_list_their_tables(spark, sf001, scratch_dir):
+    baskets = {r.table: r.rows for r in
+               jobs.publish_basket_report(spark, sf001, os.path.join(scratch_dir, "b")).collect()}
+    assert set(baskets) == {"association_rules", "exact_baskets"}
+    assert spark.read.parquet(os.path.join(scratch_dir, "b", "exact_baskets")).count() == \
+        baskets["exact_baskets"]
+    drift = jobs.publish_price_drift_report(spark, sf001, os.path.join(scratch_dir, "d"),
+                                            "2024-07-01").collect()
+    assert {r.table for r in drift} == {"hourly_verdicts", "unpriced_services"}
+    assert os.path.isdir(os.path.join(scratch_dir, "d", "report_date=2024-07-01", "hourly_verdicts"))
+    personas = {r.table: r.rows for r in
+                jobs.publish_personas(spark, sf001, os.path.join(scratch_dir, "p")).collect()}
+    profiles = spark.read.parquet(os.path.join(scratch_dir, "p", "profiles"))
+    assert personas["profiles"] == 6
+    assert profiles.agg(F.sum("members")).first()[0] == personas["assignments"]
+    scores = jobs.write_holdout_scores(spark, sf001, os.path.join(scratch_dir, "s"))
+    assert scores.count() == scores.select("entity_id").distinct().count() > 0
