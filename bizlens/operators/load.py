@@ -31,14 +31,25 @@ def split_by_parent(candidates: DataFrame, parent: DataFrame, fk: str = "entity_
     return (candidates.join(keys, fk, "left_semi"), candidates.join(keys, fk, "left_anti"))
 
 
+FACT_COLUMNS = ("activity_id", "account_id", "activity_ts", "payload")
+FACT_PARTITION = "activity_date"
+
+
 def as_fact_rows(loadable: DataFrame) -> DataFrame:
-    """Target layout: activity_id, account_id, activity_ts, payload."""
+    """Target layout: activity_id, account_id, activity_ts, payload, partitioned by the
+    activity date (the layout the streaming load writes too)."""
     return loadable.select("activity_id", F.col("entity_id").alias("account_id"), "activity_ts",
-                           F.col("notes").alias("payload"))
+                           F.col("notes").alias("payload"),
+                           F.to_date("activity_ts").alias(FACT_PARTITION))
+
+
+def append_facts(loadable: DataFrame, target_path: str) -> int:
+    """Append loadable rows whose activity id is not in the target yet."""
+    return append_new_rows(as_fact_rows(loadable), target_path, "activity_id", (FACT_PARTITION,))
 
 
 def orphan_report(skipped: DataFrame, fk: str = "entity_id") -> DataFrame:
-    """Skipped rows per missing parent key (NULL key one row), most first."""
+    """Skipped rows per missing parent key, a NULL key being one row."""
     return (skipped.groupBy(F.col(fk).alias("account_id"))
                    .agg(F.count(F.lit(1)).alias("skipped_rows")))
 
@@ -54,7 +65,7 @@ def guarded_load(activity: DataFrame, parent: DataFrame, target_path: str, load_
     """
     candidates = activity_candidates(activity, load_from)
     loadable, skipped = split_by_parent(candidates, parent)
-    loaded = append_new_rows(as_fact_rows(loadable), target_path, "activity_id")
+    loaded = append_facts(loadable, target_path)
     report = orphan_report(skipped)
     if report_path:
         report.write.mode("overwrite").parquet(report_path)

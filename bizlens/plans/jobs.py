@@ -37,7 +37,7 @@ FACT_SCHEMA = "activity_id bigint, account_id bigint, activity_ts timestamp_ntz,
 
 def _read_target(spark: SparkSession, path: str) -> DataFrame:
     if path_exists(spark, path):
-        return spark.read.parquet(path)
+        return spark.read.parquet(path).select(*ld.FACT_COLUMNS)
     return spark.createDataFrame([], FACT_SCHEMA)
 
 
@@ -80,7 +80,7 @@ def nightly_load_and_reconcile(spark: SparkSession, data_dir: str, load_from: st
     day = run_date or dt.date.today().isoformat()
     candidates = ld.activity_candidates(t.crm_activity, load_from)
     loadable, skipped = ld.split_by_parent(candidates, t.register_entity)
-    loaded = ld.append_new_rows(ld.as_fact_rows(loadable), target, "activity_id")
+    loaded = ld.append_facts(loadable, target)
     orphans = ld.orphan_report(skipped)
     recon = rc.reconcile_periods(t.ledger_line, period_start)
     missing = rc.missing_between_layers(t.ledger_line, period_start)

@@ -55,11 +55,17 @@ def append_new_rows(new_rows: DataFrame, target_path: str, key: str,
                     partition_by: tuple[str, ...] = ()) -> int:
     """Append rows whose ``key`` is not in the target yet; returns how many were added.
 
-    The new rows are fixed (checkpointed) before the append, because the anti join reads
-    the very folder that the append writes to.
+    With ``partition_by`` (a column the key determines, such as the date of the row) the
+    check reads only the target partitions the new rows fall into. The new rows are fixed
+    (checkpointed) before the append, because the anti join reads the very folder that
+    the append writes to.
     """
     spark = new_rows.sparkSession
     existing = read_if_exists(spark, target_path)
+    if existing is not None and partition_by:
+        for col in partition_by:
+            values = [r[0] for r in new_rows.select(col).distinct().collect()]
+            existing = existing.filter(F.col(col).isin(values))
     fresh = new_rows if existing is None else new_rows.join(
         existing.select(key).distinct(), key, "left_anti")
     fresh = cut_lineage(fresh)
