@@ -62,4 +62,12 @@ def cut_lineage(df, spark: SparkSession | None = None):
     spark = spark or df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)
+    # A checkpoint keeps the filters the optimiser inferred for its plan. In a loop they would
+    # multiply from round to round until planning takes longer than the work itself.
+    inferred = "spark.sql.constraintPropagation.enabled"
+    before = spark.conf.get(inferred)
+    spark.conf.set(inferred, "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set(inferred, before)
