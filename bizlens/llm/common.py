@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bizlens.session import run_folder
+
 #: Bytes that separate words: blank, tab, line feed, vertical tab, form feed, return.
 SEPARATORS = b" \t\n\x0b\x0c\r"
 
@@ -25,6 +27,17 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a table in the shared checkpoint folder and read back.
+
+    For loops: a checkpoint keeps the size estimates of its plan, which joins multiply from
+    round to round until planning takes longer than the work. A table has its true size.
+    """
+    path = run_folder(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def document_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     """16 bytes that stand for a row's id and text together.
 
