@@ -55,16 +55,19 @@ def similar_groups(buckets: DataFrame, distances: Callable[[DataFrame], DataFram
     """``key`` and ``group`` of all keys linked, directly or not, by pairs that share a bucket.
 
     ``buckets`` has ``bucket`` and ``key``; ``distances`` takes pairs ``a``, ``b`` and returns
-    them with ``distance``, a metric. First every key is compared with the lowest key of each
-    of its buckets. That settles each bucket whose keys end up in one group, however large. In
-    the others, keys of different groups are compared with each other unless their distances
-    from the lowest key differ by more than ``max_distance``: then the triangle inequality
-    excludes a link. So no link within a bucket is missed, and large groups of copies never
+    them with ``distance``, a metric. First every key is compared with the leader of each of
+    its buckets, the key that shares its buckets with the most others: among edited copies that
+    is the one closest to the original. That settles each bucket whose keys end up in one group,
+    however large. In the others, keys of different groups are compared with each other unless
+    their distances from the leader differ by more than ``max_distance``: then the triangle
+    inequality excludes a link. So no link within a bucket is missed, and large groups of copies never
     turn into all their pairs.
     """
     buckets = cut_lineage(buckets.distinct())
-    leaders = cut_lineage(buckets.groupBy("bucket").agg(F.min("key").alias("a"), F.count("*").alias("n"))
-                                 .where("n > 1"))
+    shared = buckets.join(buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket")
+    central = shared.groupBy("key").agg(F.sum("n").alias("company"))
+    leaders = cut_lineage(shared.join(central, "key").groupBy("bucket").agg(
+        F.max_by("key", F.struct("company", "key")).alias("a"), F.count("*").alias("n")))
     star = buckets.join(leaders, "bucket").where("key != a").select("a", F.col("key").alias("b")).distinct()
     measured = cut_lineage(distances(star).select("a", "b", "distance"))
     links = measured.where(F.col("distance") <= max_distance).select("a", "b")
