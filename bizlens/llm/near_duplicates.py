@@ -84,7 +84,10 @@ def _texts(batch: pa.RecordBatch, column: int):
 
 
 def rarity(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Smoothed inverse document frequency of each hash place, over all documents.
+    """Inverse document frequency of each hash place, over all documents, from 1 to 2.
+
+    The logarithm is scaled by its largest value. Unscaled, a few changed words would outweigh
+    all that thousands of copies have in common, and the copies would not count as similar.
 
     Frequencies of shingles that share a place add up. Their number per place keeps in step
     with the number of documents, so the weights of a growing corpus stay the same.
@@ -102,7 +105,8 @@ def rarity(docs: DataFrame, text: str = "text") -> np.ndarray:
     rows = docs.select(text).mapInArrow(count, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     found = np.zeros(PLACES + 1)
     found[rows["place"].to_numpy()] = rows["n"].to_numpy()
-    return (np.log((1 + found[-1]) / (1 + found[:-1])) + 1).astype(np.float32)
+    n = found[-1]
+    return (1 + np.log((1 + n) / (1 + found[:-1])) / np.log(2 + n)).astype(np.float32)
 
 
 def near_duplicates(docs: DataFrame, min_similarity: float = 0.8, text: str = "text",
