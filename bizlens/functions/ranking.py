@@ -1,12 +1,10 @@
 """Exact global ranks and running sums without a single-partition window.
 
 ``row_number().over(Window.orderBy(...))`` moves every row into one task. Here each row
-gets a bucket that is a pure function of its sort key: split points are taken once from
-a sample of the keys, so buckets hold similar numbers of rows even when a third of the
-rows tie on the leading column (ties are split by the trailing key columns). Each bucket
-counts its rows, a prefix over those few counts gives its offset, and rows are numbered
-inside their bucket. The result equals the single-window ``row_number`` for any total
-order, and recomputing a lost partition gives the same buckets.
+goes to a range of the whole sort key, so ranges hold similar numbers of rows even when a
+third of the rows tie on the leading column. Each range counts its rows, a prefix over those
+few counts gives its offset, and rows are numbered inside their range. The result equals the
+single-window ``row_number`` for any total order.
 """
 
 from __future__ import annotations
@@ -18,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bizlens.functions.common import wall_micros
+from bizlens.session import cut_lineage
 
-SAMPLE_PER_BUCKET = 32
 EPOCH = "1970-01-01"
 
 
@@ -55,31 +53,14 @@ def _key_parts(df: DataFrame, spec: Sequence[tuple[str, bool]]) -> list[Column]:
     return parts
 
 
-def _with_bucket(df: DataFrame, key_parts: list[Column], buckets: int, seed: int = 17
-                 ) -> DataFrame:
+def _with_bucket(df: DataFrame, key_parts: list[Column], buckets: int) -> DataFrame:
+    """Rows laid out by range of ``__key``, with the number of their range in ``__bucket``.
+
+    The layout is checkpointed, so the input is computed once and ranges never change between
+    the passes over it.
+    """
     keyed = df.withColumn("__key", F.struct(*[p.alias(f"k{i}") for i, p in enumerate(key_parts)]))
-    n = keyed.count()
-    if n == 0 or buckets <= 1:
-        return keyed.withColumn("__bucket", F.lit(0))
-    frac = min(1.0, SAMPLE_PER_BUCKET * buckets / n)
-    sample = sorted((tuple(r[0]) for r in keyed.select("__key").sample(False, frac, seed)
-                     .collect()), key=_null_last)
-    if not sample:
-        return keyed.withColumn("__bucket", F.lit(0))
-    step = len(sample) / buckets
-    cuts = sorted({sample[int(i * step)] for i in range(1, buckets) if int(i * step) < len(sample)},
-                  key=_null_last)
-    key_type = keyed.schema["__key"].dataType
-    bucket = F.lit(0)
-    for cut in cuts:
-        lit = F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
-                         for v, f in zip(cut, key_type.fields)])
-        bucket = bucket + F.when(F.col("__key") >= lit, 1).otherwise(0)
-    return keyed.withColumn("__bucket", bucket)
-
-
-def _null_last(t: tuple):
-    return tuple((v is None, v if v is not None else 0) for v in t)
+    return cut_lineage(keyed.repartitionByRange(buckets, "__key").withColumn("__bucket", F.spark_partition_id()))
 
 
 def global_row_number(df: DataFrame, order: Sequence[tuple[str, bool]], name: str = "row_number",

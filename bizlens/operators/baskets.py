@@ -285,10 +285,13 @@ def first_new_products(contract: DataFrame, catalogue: DataFrame, freeze: str,
 
 
 def backtest_rules(recommendations: DataFrame, first_new: DataFrame) -> DataFrame:
-    """Accuracy of each rule: share of evaluated owners whose recommendation was bought first."""
-    j = recommendations.join(first_new, "customer_id")
+    """Accuracy of each rule: share of evaluated owners whose recommendation was bought first.
+
+    A rule none of whose owners bought anything new has 0 evaluated and a NULL accuracy.
+    """
+    j = recommendations.join(first_new, "customer_id", "left")
     return (j.groupBy("rule")
-             .agg(F.count(F.lit(1)).alias("evaluated"),
+             .agg(F.count("first_new_product").alias("evaluated"),
                   F.count(F.when(F.col("recommended_product") == F.col("first_new_product"), 1))
                    .alias("hits"))
              .withColumn("accuracy_pct", exact_pct("hits", "evaluated")))

@@ -181,7 +181,7 @@ def cramers_v(df: DataFrame, dims: Sequence[str]) -> DataFrame:
     agg = (t.groupBy("dim_a", "dim_b")
             .agg(F.first("n").alias("n"), F.countDistinct("la").alias("levels_a"),
                  F.countDistinct("lb").alias("levels_b"),
-                 (F.sum(F.col("o") * F.col("o") * F.col("n") / (F.col("ra") * F.col("cb")))
+                 (F.sum(F.col("o").cast("double") * F.col("o") * F.col("n") / (F.col("ra").cast("double") * F.col("cb")))
                   - F.first("n")).alias("chi2")))
     k = F.least(F.col("levels_a"), F.col("levels_b")) - 1
     grid = df.sparkSession.createDataFrame(pairs, "dim_a string, dim_b string")

@@ -154,7 +154,7 @@ def decompose_cost_change(tx: DataFrame, change_ts: str, start: str, end: str) -
     rows = per.select("service_key", "tx_before", "tx_after", "price_before", "price_after",
                       safe_div("u_b", "tx_before").alias("units_per_tx_before"),
                       safe_div("u_a", "tx_after").alias("units_per_tx_after"),
-                      (F.lit(100.0) * (F.col("price_after") / F.col("price_before") - 1))
+                      (F.lit(100.0) * (safe_div("price_after", "price_before") - 1))
                        .alias("price_change_pct"))
     total = per.agg(
         F.lit("ALL").alias("service_key"),

@@ -86,11 +86,11 @@ def nightly_load_and_reconcile(spark: SparkSession, data_dir: str, load_from: st
     missing = rc.missing_between_layers(t.ledger_line, period_start)
     for name, df in (("orphan_report", orphans), ("revenue_reconciliation", recon),
                      ("missing_between_layers", missing)):
-        overwrite_partition(df.withColumn("run_date", F.lit(day).cast("date")),
-                            f"{out}/{name}", "run_date")
+        # Written to its folder whole, so that a night without findings replaces earlier ones too.
+        df.write.mode("overwrite").parquet(f"{out}/{name}/run_date={day}")
 
     def done(name):
-        return spark.read.parquet(f"{out}/{name}").filter(F.col("run_date") == F.lit(day).cast("date"))
+        return spark.read.parquet(f"{out}/{name}/run_date={day}")
 
     o, r, m = done("orphan_report"), done("revenue_reconciliation"), done("missing_between_layers")
     row = candidates.agg(F.count(F.lit(1)).alias("candidates"))
@@ -227,7 +227,7 @@ def weekly_report_verification(spark: SparkSession, data_dir: str,
     """Monday read-only verification: drift, default changes and unpriced services.
 
     Each check runs on its own; one that fails reports ERROR and the rest still report.
-    The findings are written as a dated result when ``out_path`` is given.
+    The findings are written as a dated result below ``out_path`` (a fresh folder by default).
     """
     t = Tables(spark, data_dir)
     ts = f"{week_start} 00:00:00"
@@ -240,10 +240,9 @@ def weekly_report_verification(spark: SparkSession, data_dir: str,
             us.unpriced_services(t.usage_event, t.price_list, ts, uplan.AS_OF)),
     }
     findings = vf.run_checks(spark, checks)
-    if out_path:
-        overwrite_partition(findings.withColumn("week", F.lit(week_start).cast("date")),
-                            out_path, "week")
-    return findings
+    path = f"{out_path or run_folder(spark, 'findings')}/week={week_start}"
+    findings.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 # --- propensity refresh ---------------------------------------------------------------
@@ -320,6 +319,13 @@ def publish_basket_report(spark: SparkSession, data_dir: str, root: str,
                            "exact_baskets": bplan.exact_baskets(spark, data_dir, as_of)}, root)
 
 
+def write_basket_association(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the basket report (to a fresh folder by default) and return its rules."""
+    root = root or run_folder(spark, "baskets")
+    publish_basket_report(spark, data_dir, root)
+    return spark.read.parquet(f"{root}/association_rules")
+
+
 def write_recommendations(spark: SparkSession, data_dir: str, path: str | None = None,
                           freeze: str = prop.FREEZE) -> DataFrame:
     """Next-best-product recommendations written keyed by customer and freeze date.
@@ -344,12 +350,27 @@ def publish_price_drift_report(spark: SparkSession, data_dir: str, root: str,
                           f"{root.rstrip('/')}/report_date={day}")
 
 
+def write_price_drift(spark: SparkSession, data_dir: str, root: str | None = None,
+                      report_date: str | None = None) -> DataFrame:
+    """Publish the price drift report (to a fresh folder by default) and return its verdicts."""
+    root, day = root or run_folder(spark, "price_drift"), report_date or dt.date.today().isoformat()
+    publish_price_drift_report(spark, data_dir, root, day)
+    return spark.read.parquet(f"{root}/report_date={day}/hourly_verdicts")
+
+
 def publish_personas(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Persona assignments and one profile row per cluster (member count, feature means)."""
     assigned, profiles = mplan.persona_model(spark, data_dir)
     return publish_tables({"assignments": assigned, "profiles": profiles}, root)
 
 
+def write_personas(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish personas and profiles (to a fresh folder by default); returns the assignments."""
+    root = root or run_folder(spark, "personas")
+    publish_personas(spark, data_dir, root)
+    return spark.read.parquet(f"{root}/assignments")
+
+
 def write_holdout_scores(spark: SparkSession, data_dir: str, path: str,
                          freeze: str = prop.FREEZE) -> DataFrame:
     """Model scores of the scoreable holdout keyed by entity and freeze date."""
@@ -397,9 +418,10 @@ def write_call_list(spark: SparkSession, data_dir: str, path: str | None = None,
     return written.select(*calls.columns)
 
 
-def save_propensity_model(spark: SparkSession, data_dir: str, path: str,
+def save_propensity_model(spark: SparkSession, data_dir: str, path: str | None = None,
                           freeze: str = prop.FREEZE) -> DataFrame:
-    """Fit the propensity model and save it with its term table below ``path``."""
+    """Fit the propensity model, save it with its term table below ``path``; returns the terms."""
+    path = path or run_folder(spark, "model")
     fit = mplan.fit_propensity_model(spark, data_dir, freeze)
     fit.model.write().overwrite().save(f"{path.rstrip('/')}/glm")
     md.coefficient_table(fit).write.mode("overwrite").parquet(f"{path.rstrip('/')}/terms")

@@ -47,8 +47,8 @@ def start_activity_load(activity: DataFrame, parent: DataFrame, target_path: str
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         b = batch.dropDuplicates(["activity_id"]).withColumn(
             "activity_date", F.to_date("activity_ts")).cache()
-        loadable = b.join(F.broadcast(parent_keys), "entity_id", "left_semi")
-        skipped = b.join(F.broadcast(parent_keys), "entity_id", "left_anti")
+        loadable = b.join(parent_keys, "entity_id", "left_semi")
+        skipped = b.join(parent_keys, "entity_id", "left_anti")
         _append_unseen(loadable.select("activity_id", F.col("entity_id").alias("account_id"),
                                        "activity_ts", F.col("notes").alias("payload"),
                                        "activity_date"), target_path)
