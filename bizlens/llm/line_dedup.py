@@ -35,7 +35,7 @@ def _shingle_hashes(chars: np.ndarray) -> np.ndarray:
     out = np.zeros(n, np.uint64)
     for i in range(SHINGLE):
         out = out * np.uint64(0x9E3779B97F4A7C15) + chars[i:i + n]
-    return (mix(out) >> np.uint64(32)).astype(np.uint32)
+    return mix(out)
 
 
 def signatures(lines: list[str]) -> np.ndarray:
@@ -52,7 +52,7 @@ def signatures(lines: list[str]) -> np.ndarray:
         # Runs that reach into the next line are dropped.
         starts = np.cumsum(lengths) - lengths
         for low in range(0, size, RUN_CHARS):
-            hashes = _shingle_hashes(chars[low:low + RUN_CHARS + SHINGLE - 1])
+            hashes = (_shingle_hashes(chars[low:low + RUN_CHARS + SHINGLE - 1]) >> np.uint64(32)).astype(np.uint32)
             if end > at + 1:
                 inside = np.ones(size, bool)
                 for back in range(1, SHINGLE):
@@ -111,24 +111,18 @@ def line_groups(docs: DataFrame, min_similarity: float = 0.8, min_chars: int = 4
         texts.mapInArrow(hash_lines, f"id {kind}, check long, number int, line string, buckets array<long>")
              .select("id", "check", "number", F.xxhash64("line").alias("key"), "buckets"))
 
-    def distances(pairs: DataFrame) -> DataFrame:
-        pairs = cut_lineage(pairs)
-        keys = pairs.select(F.col("a").alias("key")).unionByName(pairs.select(F.col("b").alias("key"))).distinct()
+    def contents(keys: DataFrame) -> DataFrame:
         # Texts of the lines in question, read again from one document each.
         home = (lines.join(keys, "key").groupBy("key").agg(F.min(F.struct("id", "check", "number")).alias("at"))
                      .groupBy(F.col("at.id").alias("_id"), F.col("at.check").alias("_check"))
                      .agg(F.collect_list(F.struct("key", F.col("at.number").alias("number"))).alias("wanted")))
         where = F.col(id_column).eqNullSafe(F.col("_id")) & (F.col("check") == F.col("_check"))
-        bodies = cut_lineage(
-            texts.join(home, where).select(F.explode("wanted").alias("w"), F.split(text, "\n").alias("lines"))
-                 .select(F.col("w.key").alias("key"), F.get("lines", F.col("w.number")).alias("line"))
-                 .dropDuplicates(["key"]))
-        return (pairs.join(bodies.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b")
-                     .join(bodies.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a")
-                     .select("a", "b", "line_a", "line_b").mapInArrow(_measure, "a long, b long, distance double"))
+        return (texts.join(home, where).select(F.explode("wanted").alias("w"), F.split(text, "\n").alias("lines"))
+                     .select(F.col("w.key").alias("key"), F.get("lines", F.col("w.number")).cast("binary").alias("content"))
+                     .dropDuplicates(["key"]))
 
     distinct = lines.dropDuplicates(["key"]).select("key", F.explode("buckets").alias("bucket"))
-    groups = similar_groups(distinct, distances, 1 - min_similarity)
+    groups = similar_groups(distinct, contents, _shingle_set, 1 - min_similarity)
     placed = (lines.select("id", "check", "number", "key").join(groups, "key", "left")
                    .select("id", "check", "number", F.coalesce("group", "key").alias("group")))
     first = placed.groupBy("group").agg(F.min(F.struct("id", "check", "number")).alias("first"), F.count("*").alias("n"))
@@ -136,23 +130,11 @@ def line_groups(docs: DataFrame, min_similarity: float = 0.8, min_chars: int = 4
                   .where(F.struct("id", "check", "number") != F.col("first")).select("id", "check", "number"))
 
 
-def _measure(batches):
-    """Exact Jaccard distance of the character shingles of pairs of lines."""
-    for batch in batches:
-        out, before, a = [], None, set()
-        for line_a, line_b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-            if line_a != before:
-                before, a = line_a, _shingle_set(line_a)
-            b = _shingle_set(line_b)
-            common = len(a & b)
-            out.append(1 - common / (len(a) + len(b) - common))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.float64())],
-                                         names=["a", "b", "distance"])
-
-
-def _shingle_set(line: str) -> set[str]:
-    line = _plain(line)
-    return {line[i:i + SHINGLE] for i in range(len(line) - SHINGLE + 1)}
+def _shingle_set(line: pa.Buffer) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct character shingles of a line, all of weight 1."""
+    chars = np.frombuffer(_plain(line.to_pybytes().decode()).encode("utf-32-le"), np.uint32)
+    shingles = np.unique(_shingle_hashes(chars))
+    return shingles, np.ones(len(shingles), np.float32)
 
 
 def without_repeated_lines(docs: DataFrame, min_similarity: float = 0.8, min_chars: int = 40,

@@ -1,20 +1,28 @@
 """Grouping of similar things: candidate links from hash buckets, and connected components.
 
-The things are 64-bit keys. What makes two of them similar is the caller's business: it gives
-buckets that similar keys are likely to share, and a function that measures the distance of
-given pairs exactly.
+The things are 64-bit keys that stand for weighted sets, such as the shingles of a text. The
+caller gives buckets that similar keys are likely to share and the sets themselves; their
+weighted Jaccard distance decides.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizlens.llm.common import stored
 from bizlens.session import cut_lineage
 
+#: Most sets, and bytes of sets on average, that are compared with as many others at once.
+BLOCK_SETS, BLOCK_BYTES = 1000, 2 << 20
+
+#: Features and their weights, each feature once; a feature weighs the same in every set.
+WeightedSet = tuple[np.ndarray, np.ndarray]
+
 
 def components(links: DataFrame) -> DataFrame:
     """``key`` and ``group`` (smallest key of its component) for all keys in links ``a``, ``b``.
@@ -50,46 +58,127 @@ def components(links: DataFrame) -> DataFrame:
     return moved.join(first, "to").select("key", "group")
 
 
-def similar_groups(buckets: DataFrame, distances: Callable[[DataFrame], DataFrame],
-                   max_distance: float) -> DataFrame:
+def lowest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``size`` places the lowest one reachable over the links left-right."""
+    group = np.arange(size)
+    while True:
+        low = np.minimum(group[left], group[right])
+        new = group.copy()
+        np.minimum.at(new, left, low)
+        np.minimum.at(new, right, low)
+        new = new[new]
+        if (new == group).all():
+            return group
+        group = new
+
+
+def common_weights(sets: list[WeightedSet], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Weight that each set in ``left`` shares with each in ``right``, as products of matrices."""
+    out = np.zeros((len(left), len(right)))
+    features, weights = (np.concatenate(x) for x in zip(*sets))
+    row = np.repeat(np.arange(len(sets)), [len(f) for f, _ in sets])
+    _, column, times = np.unique(features, return_inverse=True, return_counts=True)
+    # Features of one set alone are shared with none, but for a set compared with itself.
+    place = np.cumsum(times > 1) - 1
+    used = times[column] > 1
+    row, column, weights = row[used], place[column[used]], weights[used]
+    order = np.argsort(column, kind="stable")
+    row, column, weights = row[order], column[order], weights[order]
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        a, b = np.searchsorted(column, (at, at + 4096))
+        held, weight = np.zeros((len(sets), 4096), np.float32), np.zeros(4096, np.float32)
+        held[row[a:b], column[a:b] - at] = 1
+        weight[column[a:b] - at] = weights[a:b]
+        out += (held[left] * weight) @ held[right].T
+    return out
+
+
+def similar_groups(buckets: DataFrame, contents: Callable[[DataFrame], DataFrame],
+                   as_set: Callable[[pa.Buffer], WeightedSet], max_distance: float) -> DataFrame:
     """``key`` and ``group`` of all keys linked, directly or not, by pairs that share a bucket.
 
-    ``buckets`` has ``bucket`` and ``key``; ``distances`` takes pairs ``a``, ``b`` and returns
-    them with ``distance``, a metric. First every key is compared with the leader of each of
-    its buckets, the key that shares its buckets with the most others: among edited copies that
-    is the one closest to the original. That settles each bucket whose keys end up in one group,
-    however large. In the others, keys of different groups are compared with each other unless
-    their distances from the leader differ by more than ``max_distance``: then the triangle
-    inequality excludes a link. So no link within a bucket is missed, and large groups of copies never
-    turn into all their pairs.
+    ``buckets`` has ``bucket`` and ``key``; ``contents`` returns ``key`` and binary ``content``
+    for a table of keys, and ``as_set`` makes a set of a content. First every key is compared
+    with the leader of each of its buckets, the key that shares its buckets with the most others:
+    among edited copies that is the one closest to the original. That settles each bucket whose
+    keys end up in one group, however large. In the others, keys outside the leader's group are
+    compared with all keys in blocks, each a product of matrices. Left out are those so close to
+    the leader that the triangle inequality excludes a link. So no link within a bucket is
+    missed, and no table of all pairs arises.
     """
     buckets = cut_lineage(buckets.distinct())
     shared = buckets.join(buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket")
     central = shared.groupBy("key").agg(F.sum("n").alias("company"))
     leaders = cut_lineage(shared.join(central, "key").groupBy("bucket").agg(
         F.max_by("key", F.struct("company", "key")).alias("a"), F.count("*").alias("n")))
-    star = buckets.join(leaders, "bucket").where("key != a").select("a", F.col("key").alias("b")).distinct()
-    measured = cut_lineage(distances(star).select("a", "b", "distance"))
-    links = measured.where(F.col("distance") <= max_distance).select("a", "b")
-    groups = cut_lineage(components(links))
-
-    members = (buckets.join(leaders.where("n > 2"), "bucket")
-                      .join(groups, "key", "left").withColumn("group", F.coalesce("group", "key")))
-    open_ones = (members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-                        .where("low != high").select("bucket"))
-    others = cut_lineage(members.join(open_ones, "bucket").where("key != a")
-                                .join(measured.withColumnRenamed("b", "key"), ["a", "key"])
-                                .select("bucket", "key", "group", "distance",
-                                        F.floor(F.col("distance") / max_distance).alias("ring")))
-    if others.isEmpty():
+    star = cut_lineage(buckets.join(leaders, "bucket").where("key != a").select("a", F.col("key").alias("b")).distinct())
+    keys = star.select(F.col("a").alias("key")).unionByName(star.select(F.col("b").alias("key"))).distinct()
+    found = cut_lineage(contents(keys).select("key", "content"))
+
+    def measure(batches):
+        for batch in batches:
+            out, before, x = [], None, None
+            for a, b in zip(batch.column(2), batch.column(3)):
+                a = a.as_buffer()
+                if before is None or not a.equals(before):
+                    before, x = a, as_set(a)
+                y = as_set(b.as_buffer())
+                _, at, _ = np.intersect1d(x[0], y[0], assume_unique=True, return_indices=True)
+                common = float(x[1][at].sum(dtype=float))
+                out.append(1 - common / (float(x[1].sum(dtype=float) + y[1].sum(dtype=float)) - common))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.float64())],
+                                             names=["a", "b", "distance"])
+
+    measured = cut_lineage(
+        star.join(found.select(F.col("key").alias("b"), F.col("content").alias("content_b")), "b")
+            .join(found.select(F.col("key").alias("a"), F.col("content").alias("content_a")), "a")
+            .select("a", "b", "content_a", "content_b").mapInArrow(measure, "a long, b long, distance double"))
+    groups = cut_lineage(components(measured.where(F.col("distance") <= max_distance).select("a", "b")))
+
+    # What is left: keys outside the group of their bucket's leader, and those they may link with.
+    group_of = lambda key: groups.select(F.col("key").alias(key), F.col("group").alias(f"{key}_group"))
+    members = (buckets.join(leaders.where("n > 2"), "bucket").where("key != a")
+                      .join(group_of("key"), "key", "left").join(group_of("a"), "a", "left")
+                      .withColumn("group", F.coalesce("key_group", "key"))
+                      .withColumn("outside", F.col("group") != F.coalesce("a_group", "a"))
+                      .join(measured.withColumnRenamed("b", "key"), ["a", "key"])
+                      .join(found.select("key", F.octet_length("content").alias("size")), "key")
+                      .select("bucket", "key", "group", "outside", "distance", "size"))
+    members = cut_lineage(members)
+    nearest = members.where("outside").groupBy("bucket").agg(F.min("distance").alias("nearest"))
+    others = cut_lineage(members.join(nearest, "bucket")
+                                .where(F.col("outside") | (F.col("distance") >= F.col("nearest") - max_distance - 1e-6)))
+    blocks = lambda which: F.ceil(F.greatest(F.count_if(which) / BLOCK_SETS,
+                                             F.sum(F.when(which, F.col("size")).otherwise(0)) / BLOCK_BYTES))
+    parts = (others.groupBy("bucket").agg(blocks(F.col("outside")).alias("n_out"), blocks(~F.col("outside")).alias("n_in"),
+                                          F.count("*").alias("n")).where("n > 1").drop("n"))
+    spread = lambda n: F.pmod(F.xxhash64("key"), F.greatest(n, F.lit(1)))
+    block = F.when(F.col("outside"), spread(F.col("n_out"))).otherwise(F.col("n_out") + spread(F.col("n_in")))
+    last = F.when(F.col("outside"), F.col("n_out") + F.col("n_in")).otherwise(F.col("n_out")) - 1
+    tasks = (others.join(parts, "bucket").withColumn("block", block)
+                   .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+                   .select("bucket", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"),
+                           "block", "group", "key").join(found, "key").drop("key"))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        block = rows["block"].to_numpy()
+        names, of = np.unique(rows["group"].to_numpy(), return_inverse=True)
+        left, right = (np.flatnonzero(block == rows[side][0].as_py()) for side in ("low", "high"))
+        if len(names) > 1 and len(left) and len(right):
+            sets = [as_set(x.as_buffer()) for x in rows["content"]]
+            total, common = np.array([w.sum(dtype=float) for _, w in sets]), common_weights(sets, left, right)
+            near = 1 - common / (total[left][:, None] + total[right] - common) <= max_distance
+            i, j = np.nonzero(near & (of[left][:, None] != of[right]))
+            low = lowest_reachable(len(names), of[left[i]], of[right[j]])
+        else:
+            low = np.arange(len(names))
+        moved = np.flatnonzero(low != np.arange(len(names)))
+        return pa.table({"a": names[moved], "b": names[low[moved]]})
+
+    more = cut_lineage(tasks.groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long"))
+    if more.isEmpty():
         return groups
-    # Distances that differ by less than max_distance lie in the same or the next ring.
-    near = others.select("bucket", F.col("key").alias("b"), F.col("group").alias("group_b"),
-                         F.col("distance").alias("distance_b"),
-                         F.explode(F.array("ring", F.col("ring") + 1, F.col("ring") - 1)).alias("ring"))
-    missing = (others.join(near, ["bucket", "ring"])
-                     .where((F.col("key") < F.col("b")) & (F.col("group") != F.col("group_b"))
-                            & (F.abs(F.col("distance") - F.col("distance_b")) <= max_distance))
-                     .select(F.col("key").alias("a"), "b").distinct())
-    more = cut_lineage(distances(missing).where(F.col("distance") <= max_distance).select("a", "b"))
-    return groups if more.isEmpty() else components(links.unionByName(more))
+    joined = components(more).select(F.col("key").alias("group"), F.col("group").alias("lowest"))
+    alone = joined.select(F.col("group").alias("key"), "group").join(groups, "key", "left_anti")
+    return (groups.unionByName(alone).join(joined, "group", "left")
+                  .select("key", F.coalesce("lowest", "group").alias("group")))

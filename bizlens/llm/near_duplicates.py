@@ -136,26 +136,24 @@ def near_duplicates(docs: DataFrame, min_similarity: float = 0.8, text: str = "t
     keyed = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("key"), F.col(text).alias("text"))
     rows = cut_lineage(keyed.mapInArrow(sample, f"id {kind}, key long, buckets array<long>"))
 
-    def features_of(batches):
+    def pack_sets(batches):
         for batch in batches:
             out = [None] * batch.num_rows
             for row, (features, times) in _texts(batch, 1):
-                w = (times * weights.value[features % np.uint64(PLACES)]).astype(np.float32)
-                out[row] = features.tobytes() + w.tobytes()
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.binary())], names=["key", "set"])
-
-    def distances(pairs: DataFrame) -> DataFrame:
-        pairs = cut_lineage(pairs)
-        wanted = pairs.select(F.col("a").alias("key")).unionByName(pairs.select(F.col("b").alias("key"))).distinct()
-        sets = cut_lineage(keyed.select("key", "text").join(wanted, "key").dropDuplicates(["key"])
-                                .mapInArrow(features_of, "key long, set binary"))
-        return (pairs.join(sets.select(F.col("key").alias("b"), F.col("set").alias("set_b")), "b")
-                     .join(sets.select(F.col("key").alias("a"), F.col("set").alias("set_a")), "a")
-                     .select("a", "b", "set_a", "set_b")
-                     .mapInArrow(_measure, "a long, b long, distance double"))
+                # The second, third, ... time a shingle occurs counts as a feature of its own.
+                again = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                w = np.repeat(weights.value[features % np.uint64(PLACES)], times)
+                every = np.repeat(features, times)
+                every[again > 0] = mix(every[again > 0] + again[again > 0].astype(np.uint64))
+                out[row] = every.tobytes() + w.tobytes()
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.binary())], names=["key", "content"])
+
+    def contents(keys: DataFrame) -> DataFrame:
+        return (keyed.select("key", "text").join(keys, "key").dropDuplicates(["key"])
+                     .mapInArrow(pack_sets, "key long, content binary"))
 
     buckets = rows.where("buckets is not null").select("key", F.explode("buckets").alias("bucket"))
-    groups = similar_groups(buckets, distances, 1 - min_similarity)
+    groups = similar_groups(buckets, contents, _unpack, 1 - min_similarity)
     worded = (rows.where("buckets is not null").select("id", "key").join(groups, "key", "left")
                   .withColumn("group", F.coalesce("group", "key")))
     sizes = worded.groupBy("group").agg(F.min(F.struct("id", "key")).alias("first"), F.count("*").alias("n"))
@@ -169,21 +167,8 @@ def near_duplicates(docs: DataFrame, min_similarity: float = 0.8, text: str = "t
     return same.unionByName(alone)
 
 
-def _measure(batches):
-    """Exact weighted Jaccard distance of pairs of shingle sets."""
-    for batch in batches:
-        out = []
-        for a, b in zip(batch.column(2), batch.column(3)):
-            (x, wx), (y, wy) = _unpack(a.as_buffer()), _unpack(b.as_buffer())
-            _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-            common = float(np.minimum(wx[i], wy[j]).sum(dtype=float))
-            out.append(1 - common / (float(wx.sum(dtype=float) + wy.sum(dtype=float)) - common))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.float64())],
-                                         names=["a", "b", "distance"])
-
-
-def _unpack(data) -> tuple[np.ndarray, np.ndarray]:
-    n = len(data) // 12
+def _unpack(data: pa.Buffer) -> tuple[np.ndarray, np.ndarray]:
+    n = data.size // 12
     return np.frombuffer(data, np.uint64, n), np.frombuffer(data, np.float32, n, 8 * n)
 
 

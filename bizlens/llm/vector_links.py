@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.llm.common import table
-from bizlens.llm.matching import components
+from bizlens.llm.matching import components, lowest_reachable
 from bizlens.session import cut_lineage
 
 #: Vectors in a block, on average, and at most as many pivots.
@@ -168,16 +168,7 @@ def linked_rows(a: CoverTree, b: CoverTree, min_cosine: float, same: bool
     links = np.cumsum(total[:-1])
     ends.append((np.empty(0, np.int64), np.empty(0, np.int64)))
     left, right = (np.concatenate(x) for x in zip(*ends))
-    group = np.arange(size)
-    while True:
-        low = np.minimum(group[left], group[right])
-        new = group.copy()
-        np.minimum.at(new, left, low)
-        np.minimum.at(new, right, low)
-        new = new[new]
-        if (new == group).all():
-            break
-        group = new
+    group = lowest_reachable(size, left, right)
     rows = np.unique(np.concatenate([left, right]))
     return rows, links[rows], group[rows]
 

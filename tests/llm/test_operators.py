@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bizlens.llm import (decontamination, language_id, language_model, line_dedup, near_duplicates, packing,
+from bizlens.llm import (decontamination, language_id, language_model, line_dedup, matching, near_duplicates, packing,
                          repeated_passages, shards, token_counts, vector_links)
 
 SCHEMA = "doc_id long, text string, lang string, id string, key string"
@@ -202,3 +202,23 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     lambda d: language_model.score_texts(d.withColumn("learned", F.lit(True)), "learned")])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(documents(spark, ["x"]).limit(0)).count() == 0
+
+
+def test_groups_of_a_crowded_bucket_equal_brute_force(spark, monkeypatch):
+    """One bucket holds everything; blocks are small, so that many are compared."""
+    monkeypatch.setattr(matching, "BLOCK_SETS", 7)
+    draw = np.random.default_rng(5)
+    centres = [draw.choice(300, 30, replace=False) for _ in range(6)]
+    sets = [np.unique(np.concatenate([draw.permutation(centres[i % 6])[:28], draw.integers(0, 300, 1 + i % 4)]))
+            .astype(np.uint64) for i in range(80)]
+    rows = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in enumerate(sets)], "key long, content binary")
+    as_set = lambda data: (np.frombuffer(data, np.uint64), np.ones(data.size // 8, np.float32))
+    found = matching.similar_groups(rows.select(F.lit(1).cast("long").alias("bucket"), "key"),
+                                    lambda keys: rows.join(keys, "key"), as_set, 0.2)
+    near = np.array([[1 - len(np.intersect1d(x, y)) / len(np.union1d(x, y)) <= 0.2 for y in sets] for x in sets])
+    group = np.arange(80)
+    while (lower := np.array([group[n].min() for n in near])).tolist() != group.tolist():
+        group = lower
+    got = {r["key"]: r["group"] for r in found.collect()}
+    assert [got.get(i, i) for i in range(80)] == group.tolist()
+    assert 6 <= len(set(group.tolist())) < 80
