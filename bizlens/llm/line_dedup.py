@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.llm.common import mix, table
+from bizlens.llm.common import mix, stored, table
 from bizlens.llm.matching import similar_groups
 from bizlens.llm.near_duplicates import band_buckets
 from bizlens.session import cut_lineage
@@ -113,16 +113,16 @@ def line_groups(docs: DataFrame, min_similarity: float = 0.8, min_chars: int = 4
 
     def contents(keys: DataFrame) -> DataFrame:
         # Texts of the lines in question, read again from one document each.
-        home = (lines.join(keys, "key").groupBy("key").agg(F.min(F.struct("id", "check", "number")).alias("at"))
-                     .groupBy(F.col("at.id").alias("_id"), F.col("at.check").alias("_check"))
-                     .agg(F.collect_list(F.struct("key", F.col("at.number").alias("number"))).alias("wanted")))
+        home = stored(lines.join(keys, "key").groupBy("key").agg(F.min(F.struct("id", "check", "number")).alias("at"))
+                           .groupBy(F.col("at.id").alias("_id"), F.col("at.check").alias("_check"))
+                           .agg(F.collect_list(F.struct("key", F.col("at.number").alias("number"))).alias("wanted")))
         where = F.col(id_column).eqNullSafe(F.col("_id")) & (F.col("check") == F.col("_check"))
         return (texts.join(home, where).select(F.explode("wanted").alias("w"), F.split(text, "\n").alias("lines"))
                      .select(F.col("w.key").alias("key"), F.get("lines", F.col("w.number")).cast("binary").alias("content"))
                      .dropDuplicates(["key"]))
 
-    distinct = lines.dropDuplicates(["key"]).select("key", F.explode("buckets").alias("bucket"))
-    groups = similar_groups(distinct, contents, _shingle_set, 1 - min_similarity)
+    buckets = lines.select("key", F.explode("buckets").alias("bucket"))
+    groups = similar_groups(buckets, contents, _shingle_set, 1 - min_similarity)
     placed = (lines.select("id", "check", "number", "key").join(groups, "key", "left")
                    .select("id", "check", "number", F.coalesce("group", "key").alias("group")))
     first = placed.groupBy("group").agg(F.min(F.struct("id", "check", "number")).alias("first"), F.count("*").alias("n"))
@@ -145,9 +145,9 @@ def without_repeated_lines(docs: DataFrame, min_similarity: float = 0.8, min_cha
     Rows that repeat id and text count as one document and keep the same lines. Null and empty
     texts are unchanged; a text that loses all its lines becomes empty.
     """
-    gone = (line_groups(docs, min_similarity, min_chars, text, id_column)
-            .groupBy(F.col("id").alias("_id"), F.col("check").alias("_check"))
-            .agg(F.sort_array(F.collect_set("number")).alias("_gone")))
+    gone = stored(line_groups(docs, min_similarity, min_chars, text, id_column)
+                  .groupBy(F.col("id").alias("_id"), F.col("check").alias("_check"))
+                  .agg(F.sort_array(F.collect_set("number")).alias("_gone")))
     same = F.col(id_column).eqNullSafe(F.col("_id")) & (_text_check(text) == F.col("_check"))
 
     def cut(texts: pa.Array, gone: pa.Array) -> pa.Array:

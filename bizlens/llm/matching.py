@@ -106,13 +106,16 @@ def similar_groups(buckets: DataFrame, contents: Callable[[DataFrame], DataFrame
     the leader that the triangle inequality excludes a link. So no link within a bucket is
     missed, and no table of all pairs arises.
     """
-    buckets = cut_lineage(buckets.distinct())
-    shared = buckets.join(buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket")
-    central = shared.groupBy("key").agg(F.sum("n").alias("company"))
+    # Most buckets hold one key, however often it is repeated. What is left is small or shuffled once.
+    crowded = stored(buckets.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+                            .where("low != high").select("bucket"))
+    shared = cut_lineage(buckets.join(crowded, "bucket").select("bucket", "key").distinct())
+    sized = shared.join(shared.groupBy("bucket").agg(F.count("*").alias("n")), "bucket")
+    central = sized.groupBy("key").agg(F.sum("n").alias("company"))
     leaders = cut_lineage(shared.join(central, "key").groupBy("bucket").agg(
         F.max_by("key", F.struct("company", "key")).alias("a"), F.count("*").alias("n")))
-    star = cut_lineage(buckets.join(leaders, "bucket").where("key != a").select("a", F.col("key").alias("b")).distinct())
-    keys = star.select(F.col("a").alias("key")).unionByName(star.select(F.col("b").alias("key"))).distinct()
+    star = cut_lineage(shared.join(leaders, "bucket").where("key != a").select("a", F.col("key").alias("b")).distinct())
+    keys = stored(star.select(F.col("a").alias("key")).unionByName(star.select(F.col("b").alias("key"))).distinct())
     found = cut_lineage(contents(keys).select("key", "content"))
 
     def measure(batches):
@@ -137,7 +140,7 @@ def similar_groups(buckets: DataFrame, contents: Callable[[DataFrame], DataFrame
 
     # What is left: keys outside the group of their bucket's leader, and those they may link with.
     group_of = lambda key: groups.select(F.col("key").alias(key), F.col("group").alias(f"{key}_group"))
-    members = (buckets.join(leaders.where("n > 2"), "bucket").where("key != a")
+    members = (shared.join(leaders.where("n > 2"), "bucket").where("key != a")
                       .join(group_of("key"), "key", "left").join(group_of("a"), "a", "left")
                       .withColumn("group", F.coalesce("key_group", "key"))
                       .withColumn("outside", F.col("group") != F.coalesce("a_group", "a"))
