@@ -1,9 +1,8 @@
 """Holdings, baskets, product associations and next-product recommendations.
 
-Pair statistics (co-holding, which family came first) are computed as sums over
-per-customer indicator columns, one column per product or family. The products come from
-the catalogue, so the number of columns is bounded by the catalogue and no operator
-emits per-customer pairs.
+Pair statistics (co-holding, which family came first) count customers with the same basket
+or the same order of purchases together first, so pairs are formed per distinct basket or
+order, however many customers share it.
 """
 
 from __future__ import annotations
@@ -14,8 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.common import (bounded_broadcast, exact_pct, in_validity, lit_date,
-                                      small_key_list, strip_blanks,
-                                      with_totals)
+                                      strip_blanks, with_totals)
 from bizlens.sources.tables import LOOKUP_ROW_BOUNDS
 
 def catalogue_lookup(catalogue: DataFrame) -> DataFrame:
@@ -36,61 +34,48 @@ def holdings(contract: DataFrame, catalogue: DataFrame, as_of: str,
     return held.join(items, "item_id").select("customer_id", "product").distinct()
 
 
-def _indicator_matrix(df: DataFrame, key: str, item: str, items: Sequence[str],
-                      value: Column | None = None, agg=F.max) -> DataFrame:
-    """One row per ``key`` with one column per item (NULL when the key lacks the item)."""
-    v = value if value is not None else F.lit(1)
-    return df.groupBy(key).pivot(item, list(items)).agg(agg(v))
+def _pairs(groups: DataFrame, items: str, keep: Sequence[str]) -> DataFrame:
+    """Every pair ``a``, ``b`` of elements of a sorted array column, in array order."""
+    first = groups.select(*keep, items, F.posexplode(items).alias("at", "a"))
+    return first.select(*keep, "a", F.explode(
+        F.slice(items, F.col("at") + 2, F.size(items))).alias("b"))
 
 
-def association_rules(held: DataFrame, products: Sequence[str],
-                      min_pair_count: int = 5) -> DataFrame:
+def association_rules(held: DataFrame, min_pair_count: int = 5) -> DataFrame:
     """Support, confidence both ways and lift for every product pair held together.
 
-    ``products`` is the candidate list (the folded core catalogue names). N counts the
-    customers with any holding; a pair needs at least ``min_pair_count`` co-holders.
+    N counts the customers with any holding; a pair needs at least ``min_pair_count``
+    co-holders. Products with fewer holders than that are dropped and equal baskets counted
+    together, so pairs arise per distinct basket, not per customer.
     """
-    names = sorted(products)
-    cols = {p: f"p{i}" for i, p in enumerate(names)}
-    matrix = _indicator_matrix(held, "customer_id", "product", names)
-    matrix = matrix.toDF("customer_id", *[cols[p] for p in names])
-    matrix = matrix.select("customer_id", *[F.coalesce(F.col(cols[p]), F.lit(0)).alias(cols[p])
-                                            for p in names])
-    pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
-    exprs = [F.count(F.lit(1)).alias("N")]
-    exprs += [F.sum(cols[p]).alias(f"n_{cols[p]}") for p in names]
-    exprs += [F.sum(F.col(cols[a]) * F.col(cols[b])).alias(f"b_{cols[a]}_{cols[b]}")
-              for a, b in pairs]
-    wide = matrix.agg(*exprs)
-    if not pairs:
-        return wide.select(*[F.lit(None).cast(t).alias(c) for c, t in _RULE_COLS]).limit(0)
-    rows = F.array(*[F.struct(F.lit(a).alias("product_a"), F.lit(b).alias("product_b"),
-                              F.col(f"b_{cols[a]}_{cols[b]}").alias("n_both"),
-                              F.col(f"n_{cols[a]}").alias("n_a"),
-                              F.col(f"n_{cols[b]}").alias("n_b"))
-                     for a, b in pairs])
-    long = wide.select("N", F.explode(rows).alias("r")).select("N", "r.*")
-    long = long.filter(F.col("n_both") >= min_pair_count)
-    return long.select(
-        F.lit("SUPPORT").alias("semantics"), "product_a", "product_b",
-        F.col("n_both").cast("long"),
+    total = held.agg(F.countDistinct("customer_id").alias("N"))
+    holders = (held.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+                   .filter(F.col("n") >= min_pair_count))
+    baskets = (held.join(holders, "product")
+                   .groupBy("customer_id").agg(F.array_sort(F.collect_set("product")).alias("items"))
+                   .groupBy("items").agg(F.count(F.lit(1)).alias("customers")))
+    pairs = (_pairs(baskets, "items", ["customers"])
+             .groupBy(F.col("a").alias("product_a"), F.col("b").alias("product_b"))
+             .agg(F.sum("customers").alias("n_both"))
+             .filter(F.col("n_both") >= min_pair_count))
+    for side in ("a", "b"):
+        pairs = pairs.join(holders.select(F.col("product").alias(f"product_{side}"),
+                                          F.col("n").alias(f"n_{side}")), f"product_{side}")
+    return with_totals(pairs, total).select(
+        F.lit("SUPPORT").alias("semantics"), "product_a", "product_b", "n_both",
         exact_pct("n_both", "N").alias("support_pct"),
         exact_pct("n_both", "n_a").alias("confidence_a_to_b_pct"),
         exact_pct("n_both", "n_b").alias("confidence_b_to_a_pct"),
         _exact_lift(F.col("n_both"), F.col("N"), F.col("n_a"), F.col("n_b")).alias("lift"))
 
 
-_RULE_COLS = [("semantics", "string"), ("product_a", "string"), ("product_b", "string"),
-              ("n_both", "bigint"), ("support_pct", "double"), ("confidence_a_to_b_pct", "double"),
-              ("confidence_b_to_a_pct", "double"), ("lift", "double")]
-
-
 def _exact_lift(n_both: Column, n: Column, n_a: Column, n_b: Column) -> Column:
     """``n_both * N / (n_a * n_b)`` rounded half away from zero to 2 places, in integers."""
-    num = n_both.cast("long") * n.cast("long")
-    den = n_a.cast("long") * n_b.cast("long")
+    # Decimals, as products of two counts can exceed a long.
+    wide = lambda c: c.cast("decimal(19,0)")
+    num, den = wide(n_both) * wide(n), wide(n_a) * wide(n_b)
     return F.when(den == 0, None).otherwise(
-        F.floor((F.lit(200) * num + den) / (F.lit(2) * den)).cast("double") / F.lit(100.0))
+        F.call_function("div", num * 200 + den, den * 2).cast("double") / F.lit(100.0))
 
 
 def exact_baskets(held: DataFrame) -> DataFrame:
@@ -300,40 +285,27 @@ def backtest_rules(recommendations: DataFrame, first_new: DataFrame) -> DataFram
 def ladder_test(contract: DataFrame, catalogue: DataFrame) -> DataFrame:
     """How often family A starts before family B, for everyone and for a post-launch cohort.
 
-    Start dates per (customer, family) become one column per family; the pair counts are
-    conditional sums over those columns in one aggregation per cohort.
+    Each customer becomes the order in which it started its families, without the dates.
+    Customers with the same order are counted together, and pairs arise per distinct order.
     """
-    families = small_key_list(contract, "product_family")
-    starts = (contract.groupBy("customer_id", "product_family")
-                      .agg(F.min("valid_from").alias("start")))
-    cols = {f: f"f{i}" for i, f in enumerate(families)}
-    wide = (starts.groupBy("customer_id").pivot("product_family", families)
-                  .agg(F.min("start")))
-    wide = wide.toDF("customer_id", *[cols[f] for f in families])
-    first_any = F.least(*[F.col(c) for c in cols.values()]) if len(cols) > 1 else F.col(
-        list(cols.values())[0])
-    last_launch = catalogue.agg(F.max("launch_date").alias("__last_launch"))
-    wide = with_totals(wide.withColumn("__first", first_any), last_launch)
-    cohorts = wide.withColumn("cohort", F.explode(F.when(
-        F.col("__first") > F.col("__last_launch"), F.array(F.lit("all"), F.lit("post_launch")))
-        .otherwise(F.array(F.lit("all")))))
-    pairs = [(a, b) for i, a in enumerate(families) for b in families[i + 1:]]
-    exprs = []
-    for a, b in pairs:
-        ca, cb = F.col(cols[a]), F.col(cols[b])
-        tag = f"{cols[a]}_{cols[b]}"
-        exprs += [F.count(F.when(ca.isNotNull() & cb.isNotNull(), 1)).alias(f"n_{tag}"),
-                  F.count(F.when(ca < cb, 1)).alias(f"a_{tag}"),
-                  F.count(F.when(cb < ca, 1)).alias(f"b_{tag}"),
-                  F.count(F.when(ca == cb, 1)).alias(f"s_{tag}")]
-    if not exprs:
-        return cohorts.select(F.lit(None).cast("string").alias("cohort")).limit(0)
-    agg = cohorts.groupBy("cohort").agg(*exprs)
-    rows = F.array(*[F.struct(F.lit(a).alias("family_a"), F.lit(b).alias("family_b"),
-                              F.col(f"n_{cols[a]}_{cols[b]}").alias("customers"),
-                              F.col(f"a_{cols[a]}_{cols[b]}").alias("a_first"),
-                              F.col(f"b_{cols[a]}_{cols[b]}").alias("b_first"),
-                              F.col(f"s_{cols[a]}_{cols[b]}").alias("same_day"))
-                     for a, b in pairs])
-    return (agg.select("cohort", F.explode(rows).alias("r")).select("cohort", "r.*")
-               .filter(F.col("customers") > 0))
+    starts = (contract.filter(F.col("product_family").isNotNull())
+                      .groupBy("customer_id", "product_family").agg(F.min("valid_from").alias("start"))
+                      .filter(F.col("start").isNotNull()))
+    customers = starts.groupBy("customer_id").agg(
+        F.min("start").alias("first"), F.array_sort(F.collect_set("start")).alias("days"),
+        F.array_sort(F.collect_list(F.struct("product_family", "start"))).alias("families"))
+    last_launch = catalogue.agg(F.max("launch_date").alias("last_launch"))
+    cohort = F.when(F.col("first") > F.col("last_launch"),
+                    F.array(F.lit("all"), F.lit("post_launch"))).otherwise(F.array(F.lit("all")))
+    order = F.transform("families", lambda x: F.named_struct(
+        F.lit("family"), x["product_family"],
+        F.lit("place"), F.array_position(F.col("days"), x["start"])))
+    orders = (with_totals(customers, last_launch)
+              .select(F.explode(cohort).alias("cohort"), order.alias("families"))
+              .groupBy("cohort", "families").agg(F.count(F.lit(1)).alias("n")))
+    a, b = F.col("a.place"), F.col("b.place")
+    times = lambda which: F.sum(F.when(which, F.col("n")).otherwise(0))
+    return (_pairs(orders, "families", ["cohort", "n"])
+            .groupBy("cohort", F.col("a.family").alias("family_a"), F.col("b.family").alias("family_b"))
+            .agg(F.sum("n").alias("customers"), times(a < b).alias("a_first"),
+                 times(b < a).alias("b_first"), times(a == b).alias("same_day")))

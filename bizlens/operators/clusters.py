@@ -44,10 +44,11 @@ def assign(df: DataFrame, features: str, centers: list[list[float]]) -> DataFram
 
 
 def kmeans_fixed_point(df: DataFrame, features: str, k: int, seed: int = 7,
-                       max_rounds: int = 100) -> tuple[DataFrame, list[list[float]]]:
+                       max_rounds: int = 1000) -> tuple[DataFrame, list[list[float]]]:
     """k-means on an ``array<double>`` column, iterated until assignments are stable.
 
-    Returns the rows with ``cluster`` and ``distance`` and the final centroids.
+    Returns the rows with ``cluster`` and ``distance`` and the final centroids; raises when
+    they are not stable after ``max_rounds``.
     """
     # The rows are fixed once: the seeding, every Lloyd pass and the final assignment
     # all read the same checkpointed table.
@@ -84,6 +85,8 @@ def kmeans_fixed_point(df: DataFrame, features: str, k: int, seed: int = 7,
             break
         previous = signature
         centers = new_centers
+    else:
+        raise RuntimeError(f"k-means has not converged after {max_rounds} rounds")
     result = assign(data, features, centers)
     return result, centers
 

@@ -409,58 +409,79 @@ def select_within_budget(features: DataFrame, candidates: Sequence[str], label:
 
 
 def leakage_audit(features: DataFrame, labels: DataFrame, activity: DataFrame,
-                  freeze: str, eval_end: str,
+                  order_line: DataFrame, freeze: str, family: str,
                   flag_cols: Iterable[str] = ("ever_refused", "never_contacted",
                                               "is_public_sector", "is_municipal",
                                               "is_education")) -> DataFrame:
-    """Findings that would leak the label, or information not yet known, into the features.
-
-    One row per check: feature rows carrying another freeze date; contacts dated before
-    the freeze that arrived in the warehouse after it (not knowable at the freeze);
-    contacts counted in the features although dated on or after the entity's own
-    conversion; feature-table converters whose resolved conversion date is on or after
-    the freeze; for each flag, whether it is set only on converters; and overlap of the
-    training window with the holdout window. ``count`` is the number of offending rows
-    (or entities); ``verdict`` is LEAK when it is above zero.
+    """Findings that would leak the label, or information not yet known, into a snapshot.
+
+    One row per check: snapshot rows carrying another freeze date; entities for which the
+    snapshot counts more contacts, or more products ordered, than the source tables date
+    before the freeze; contacts dated before the freeze that arrived after it; contacts on or
+    after the entity's own conversion; converters whose resolved conversion is on or after the
+    freeze; entities that are in the training and the holdout window; and each flag set on
+    converters only. ``count`` is the number of offending rows (or entities); ``verdict`` is
+    LEAK when it is above zero.
     """
-    fz = lit_date(freeze)
-    flag_cols = list(flag_cols)
-    checks = []
+    fz, flag_cols = lit_date(freeze), list(flag_cols)
+    before = activity.filter(F.col("activity_date") < fz)
+    contacts = before.groupBy("entity_id").agg(F.countDistinct("activity_id").alias("__contacts"))
+    fam = F.col("product_family")
+    orders = (order_line.filter(F.col("order_date") < fz).groupBy("entity_id")
+                        .agg(F.countDistinct(F.when(fam != family, fam)).alias("__products"),
+                             F.max(F.when(fam == family, 1).otherwise(0)).alias("__bought")))
+    joined = (features.join(labels.select("entity_id", "converted_on"), "entity_id", "left")
+                      .join(contacts, "entity_id", "left").join(orders, "entity_id", "left"))
+    known = lambda c: F.coalesce(F.col(c), F.lit(0))
+    conv = F.col("is_converted") == 1
+    checks = {
+        "feature_rows_with_other_freeze":
+            (F.col("freeze_date") != fz, "rows whose freeze_date is not the run's"),
+        "contacts_dated_after_freeze":
+            (F.col("contact_count") > known("__contacts"),
+             "entities with more contacts than are dated before the freeze"),
+        "orders_dated_after_freeze":
+            ((F.col("other_products_owned") > known("__products"))
+             | (F.col("is_converted") > known("__bought")),
+             "entities with more products than were ordered before the freeze"),
+        "converted_label_dated_after_freeze":
+            (conv & (F.col("converted_on") >= fz),
+             "order-based converters whose resolved conversion is on or after the freeze"),
+    }
+    flags = [x for i, c in enumerate(flag_cols) for x in (
+        F.count_if((F.col(c) == 1) & conv).alias(f"pos_{i}"),
+        F.count_if((F.col(c) == 1) & ~conv).alias(f"neg_{i}"))]
+    wide = joined.agg(*[F.count_if(which).alias(name) for name, (which, _) in checks.items()], *flags)
 
     def finding(check: str, n_col, detail: str):
         return F.struct(F.lit(check).alias("check"), n_col.cast("long").alias("count"),
                         F.lit(detail).alias("detail"))
 
-    joined = features.join(labels.select("entity_id", "converted_on"), "entity_id", "left")
-    conv = F.col("is_converted") == 1
-    wide = joined.agg(
-        F.count(F.when(F.col("freeze_date") != fz, 1)).alias("other_freeze"),
-        F.count(F.when(conv & (F.col("converted_on") >= fz), 1)).alias("late_label"),
-        *[F.count(F.when((F.col(c) == 1) & conv, 1)).alias(f"pos_{i}") for i, c in enumerate(flag_cols)],
-        *[F.count(F.when((F.col(c) == 1) & ~conv, 1)).alias(f"neg_{i}") for i, c in enumerate(flag_cols)])
-    checks.append(finding("feature_rows_with_other_freeze", F.col("other_freeze"),
-                          "rows whose freeze_date is not the run's"))
-    checks.append(finding("converted_label_dated_after_freeze", F.col("late_label"),
-                          "order-based converters whose resolved conversion is on or after the freeze"))
-    for i, c in enumerate(flag_cols):
-        only = F.when((F.col(f"pos_{i}") > 0) & (F.col(f"neg_{i}") == 0), F.col(f"pos_{i}"))
-        checks.append(finding(f"flag_only_on_converters:{c}", F.coalesce(only, F.lit(0)),
-                              "flag set on converters and never on non-converters"))
-    overlap = 1 if eval_end <= freeze else 0
-    checks.append(finding("train_holdout_window_overlap", F.lit(overlap),
-                          "holdout window must start at the freeze"))
-    from_features = wide.select(F.explode(F.array(*checks)).alias("f"))
-    before = activity.filter(F.col("activity_date") < fz)
-    late_loaded = before.filter(F.col("loaded_at") >= fz.cast("timestamp_ntz"))
-    from_contacts = late_loaded.agg(F.countDistinct("activity_id").alias("n")).select(finding(
-        "contacts_loaded_after_freeze", F.col("n"),
-        "contacts dated before the freeze that arrived after it").alias("f"))
+    found = [finding(name, F.col(name), detail) for name, (_, detail) in checks.items()]
+    found += [finding(f"flag_only_on_converters:{c}",
+                      F.when(F.col(f"neg_{i}") == 0, F.col(f"pos_{i}")).otherwise(0),
+                      "flag set on converters and never on non-converters")
+              for i, c in enumerate(flag_cols)]
+    from_features = wide.select(F.explode(F.array(*found)).alias("f"))
+    both = (F.col("y_train") == 1) & ((F.col("y_holdout") == 1)
+                                      | (F.col("holdout_eligibility") == "scoreable"))
+    from_labels = (labels.groupBy("entity_id").agg(
+        F.max("y_train").alias("y_train"), F.max("y_holdout").alias("y_holdout"),
+        F.max("holdout_eligibility").alias("holdout_eligibility"))
+        .agg(F.count_if(both).alias("n")).select(finding(
+            "train_holdout_window_overlap", F.col("n"),
+            "entities that are training customers and in the holdout too").alias("f")))
+    from_contacts = before.filter(F.col("loaded_at") >= fz.cast("timestamp_ntz")).agg(
+        F.countDistinct("activity_id").alias("n")).select(finding(
+            "contacts_loaded_after_freeze", F.col("n"),
+            "contacts dated before the freeze that arrived after it").alias("f"))
     converted = labels.filter(F.col("converted_on") < fz).select("entity_id", "converted_on")
-    after_conv = (before.join(converted, "entity_id")
-                        .filter(F.col("activity_date") >= F.col("converted_on")))
-    from_conversions = after_conv.agg(F.countDistinct("activity_id").alias("n")).select(finding(
+    from_conversions = (before.join(converted, "entity_id")
+                              .filter(F.col("activity_date") >= F.col("converted_on"))
+                              .agg(F.countDistinct("activity_id").alias("n")).select(finding(
         "contacts_after_conversion", F.col("n"),
-        "contacts counted in features though dated on or after conversion").alias("f"))
-    out = from_features.unionByName(from_contacts).unionByName(from_conversions)
+        "contacts counted in features though dated on or after conversion").alias("f")))
+    out = (from_features.unionByName(from_labels).unionByName(from_contacts)
+                        .unionByName(from_conversions))
     return (out.select("f.*")
                .withColumn("verdict", F.when(F.col("count") > 0, "LEAK").otherwise("OK")))

@@ -89,9 +89,11 @@ def compare_rankings(candidates: DataFrame, top_frac: float = 0.1) -> DataFrame:
                       "captured_value", uplift.alias("uplift_vs_probability_pct"))
 
 
-def realised_value(contract: DataFrame, start: str, end: str) -> DataFrame:
-    """Value of contracts started in ``[start, end)`` per customer and product."""
-    return (contract.filter((F.col("valid_from") >= lit_date(start))
+def realised_value(contract: DataFrame, start: str, end: str,
+                   status: str = "confirmed") -> DataFrame:
+    """Value of confirmed contracts started in ``[start, end)`` per customer and product."""
+    return (contract.filter((F.col("contract_status") == status)
+                            & (F.col("valid_from") >= lit_date(start))
                             & (F.col("valid_from") < lit_date(end)))
                     .groupBy(F.col("customer_id").alias("entity_id"), "product_key")
                     .agg(F.coalesce(F.sum("contract_value"), F.lit(0)).alias("realised")))

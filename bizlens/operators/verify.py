@@ -7,7 +7,10 @@ ERROR row and the others still run.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 from typing import Callable
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,17 +78,26 @@ DATE_IN_NAME = r"(\d{4}-\d{2}-\d{2})"
 
 def latest_report(spark: SparkSession, root: str, date_pattern: str = DATE_IN_NAME,
                   fmt: str = "csv") -> DataFrame:
-    """Rows of the newest report under ``root``, by the date in the file path.
+    """Rows of the newest report below ``root``, with its date as ``report_date``.
 
-    Modification times are never consulted; files whose path carries no date are ignored.
+    A report is a file or a folder of part files; its date is the last one in its path below
+    ``root``. Modification times and the names of folders above are never consulted, and
+    reports without a date are ignored. Only the newest report is read.
     """
     reader = spark.read.option("recursiveFileLookup", "true")
-    df = reader.option("header", True).csv(root) if fmt == "csv" else reader.parquet(root)
-    dated = df.withColumn("report_date", F.try_to_date(
-        F.regexp_extract(F.col("_metadata.file_path"), date_pattern, 1), "yyyy-MM-dd"))
-    dated = dated.filter(F.col("report_date").isNotNull())
-    newest = dated.agg(F.max("report_date").alias("report_date"))
-    return dated.join(F.broadcast(newest), "report_date", "left_semi")
+    folder, reports = unquote(urlsplit(root).path).rstrip("/") + "/", {}
+    for path in reader.text(root).inputFiles():
+        dates = re.findall(date_pattern, unquote(urlsplit(path).path).partition(folder)[2])
+        try:
+            reports.setdefault(dt.date.fromisoformat(dates[-1]), []).append(unquote(path))
+        except (IndexError, ValueError):
+            continue
+    if not reports:
+        raise FileNotFoundError(f"no dated report below {root}")
+    newest = max(reports)
+    rows = (reader.option("header", True).option("inferSchema", True).csv(reports[newest])
+            if fmt == "csv" else reader.parquet(*reports[newest]))
+    return rows.withColumn("report_date", F.lit(newest))
 
 
 def read_by_position(spark: SparkSession, path: str, mapping: dict[int, tuple[str, str]]) -> DataFrame:

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from bizlens.functions.common import small_key_list, strip_blanks
 from bizlens.operators import baskets as bk
 from bizlens.sources.tables import Tables
 
@@ -22,18 +20,10 @@ def holdings_snapshot(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
     return bk.holdings(t.contract, t.catalogue_item, as_of, layer)
 
 
-def _core_names(t: Tables, layer: str = "core") -> list[str]:
-    names = t.catalogue_item.filter(F.col("product_layer") == layer).select(
-        F.upper(strip_blanks("product_name")).alias("product"))
-    return small_key_list(names, "product")
-
-
 def basket_association(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
                        min_pair_count: int = 5) -> DataFrame:
     """Pairwise association rules among current core holdings."""
-    t = Tables(spark, data_dir)
-    return bk.association_rules(bk.holdings(t.contract, t.catalogue_item, as_of),
-                                _core_names(t), min_pair_count)
+    return bk.association_rules(holdings_snapshot(spark, data_dir, as_of), min_pair_count)
 
 
 def exact_baskets(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:

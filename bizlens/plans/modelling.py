@@ -13,7 +13,8 @@ from bizlens.operators import features as feat
 from bizlens.operators import modelling as md
 from bizlens.operators import value as val
 from bizlens.plans import propensity as prop
-from bizlens.session import cut_lineage
+from bizlens.session import cut_lineage, run_folder
+from bizlens.sources.sinks import overwrite_partition
 from bizlens.sources.tables import Tables
 
 FREEZE = prop.FREEZE
@@ -79,16 +80,24 @@ def cross_validated_auc(spark: SparkSession, data_dir: str, freeze: str = FREEZE
 
 
 def out_of_time_validation(spark: SparkSession, data_dir: str, freeze: str = FREEZE,
-                           eval_end: str = EVAL_END) -> DataFrame:
-    """In-sample, cross-validated and out-of-time AUC side by side, with the power verdict."""
+                           eval_end: str = EVAL_END, scores_path: str | None = None) -> DataFrame:
+    """In-sample, cross-validated and out-of-time AUC side by side, with the power verdict.
+
+    The holdout's scores are written below ``scores_path`` (a fresh folder by default),
+    partitioned by freeze date, and the out-of-time AUC is that of the written scores.
+    """
     features = cut_lineage(_features(spark, data_dir, freeze))
-    labels = prop.out_of_time_labels(spark, data_dir, freeze, eval_end)
-    power = feat.holdout_power(labels).select("power_verdict")
+    labels = cut_lineage(prop.out_of_time_labels(spark, data_dir, freeze, eval_end))
+    power = cut_lineage(feat.holdout_power(labels).select("power_verdict"))
     fit = md.fit_logistic(features, LABEL, CATEGORICAL, NUMERIC)
     in_sample = md.exact_auc(fit.score(features, "__s"), "__s", LABEL)
     holdout = labels.filter(F.col("holdout_eligibility") == "scoreable").select("entity_id",
                                                                                  "y_holdout")
-    oot = md.exact_auc(fit.score(features.join(holdout, "entity_id"), "__s"), "__s", "y_holdout")
+    path = scores_path or run_folder(spark, "holdout_scores")
+    overwrite_partition(fit.score(features.join(holdout, "entity_id"), "score").select(
+        "entity_id", "freeze_date", "score", "y_holdout"), path, "freeze_date")
+    written = spark.read.parquet(path).filter(F.col("freeze_date") == lit_date(freeze))
+    oot = md.exact_auc(written, "score", "y_holdout")
     cv = md.cross_validated_auc(features, "entity_id", LABEL, CATEGORICAL, NUMERIC).filter(
         F.col("fold") == 0)
     rows = (in_sample.select(F.lit("in_sample").alias("metric"), F.col("n_scored").alias("n_rows"),

@@ -124,4 +124,4 @@ def leakage_audit(spark: SparkSession, data_dir: str, freeze: str = FREEZE,
     features = cut_lineage(propensity_feature_build(spark, data_dir, freeze))
     conversions = conversion_date_resolution(spark, data_dir)
     labels = feat.out_of_time_labels(features, conversions, freeze, eval_end)
-    return feat.leakage_audit(features, labels, t.crm_activity, freeze, eval_end)
+    return feat.leakage_audit(features, labels, t.crm_activity, t.order_line, freeze, FAMILY)

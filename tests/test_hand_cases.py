@@ -16,6 +16,7 @@ from bizlens.operators import lifecycle as lc
 from bizlens.operators import modelling as md
 from bizlens.operators import reconcile as rc
 from bizlens.operators import usage as us
+from bizlens.operators import value as val
 from bizlens.sources.tables import SCHEMAS
 from pyspark.sql import types as T
 
@@ -130,7 +131,7 @@ def _baskets(spark):
 
 def test_association_rules_by_hand(spark):
     rules = {(r.product_a, r.product_b): r for r in
-             bk.association_rules(_baskets(spark), ["A", "B", "C"], 1).collect()}
+             bk.association_rules(_baskets(spark), 1).collect()}
     ab = rules[("A", "B")]
     assert (ab.n_both, ab.support_pct, ab.confidence_a_to_b_pct, ab.confidence_b_to_a_pct,
             ab.lift) == (2, 50.0, 66.67, 100.0, 1.33)
@@ -318,3 +319,72 @@ def test_facts_after_the_freeze_do_not_change_features(spark, sf001):
                                      t.crm_activity.unionByName(more_acts),
                                      t.order_line.unionByName(more_lines), "2023-01-01", "PLANNER")
     assert base.exceptAll(grown).count() == 0 and grown.exceptAll(base).count() == 0
+
+
+def test_association_rules_of_a_large_catalogue(spark):
+    # 2000 products; customers i and i + 1000 hold products i and i + 1 together.
+    held = spark.range(2000).selectExpr("id AS customer_id", "explode(array(id % 1000 * 2, id % 1000 * 2 + 1)) AS p") \
+                .selectExpr("customer_id", "format_string('%04d', p) AS product")
+    rules = bk.association_rules(held, 2).collect()
+    assert len(rules) == 1000
+    assert {(r.n_both, r.support_pct, r.confidence_a_to_b_pct, r.lift) for r in rules} == {(2, 0.1, 100.0, 1000.0)}
+
+
+def test_lift_of_very_many_customers(spark):
+    n = 3_000_000_000
+    row = spark.range(1).select(bk._exact_lift(*[F.lit(x) for x in (n, 2 * n, n, 2 * n)]).alias("lift"))
+    assert row.first().lift == 1.0
+
+
+def test_order_of_first_purchases_by_hand(spark):
+    starts = [(1, "A", D(2020, 1, 1)), (1, "B", D(2021, 1, 1)), (1, "B", D(2019, 1, 1)),
+              (2, "A", D(2023, 1, 1)), (2, "B", D(2023, 1, 1)), (2, None, D(2018, 1, 1)),
+              (3, "A", D(2023, 1, 1)), (3, "B", D(2023, 6, 1)), (4, "A", D(2023, 1, 1)), (4, "B", None)]
+    contract = frame(spark, "contract", [dict(customer_id=c, product_family=f, valid_from=d) for c, f, d in starts])
+    catalogue = frame(spark, "catalogue_item", [dict(item_id=1, launch_date=D(2022, 1, 1))])
+    rows = {r.cohort: tuple(r)[1:] for r in bk.ladder_test(contract, catalogue).collect()}
+    assert rows == {"all": ("A", "B", 3, 1, 1, 1), "post_launch": ("A", "B", 2, 1, 0, 1)}
+
+
+def test_cancelled_contracts_are_no_realised_value(spark):
+    contract = frame(spark, "contract", [
+        dict(customer_id=1, product_key="P", contract_status=s, valid_from=D(2023, 2, 1), contract_value=Decimal(v))
+        for s, v in (("confirmed", 10), ("cancelled", 90))])
+    rows = val.realised_value(contract, "2023-01-01", "2024-01-01").collect()
+    assert [(r.entity_id, r.realised) for r in rows] == [(1, 10)]
+
+
+def test_planted_leaks_are_found(spark):
+    activity = frame(spark, "crm_activity", [
+        dict(activity_id=1, entity_id=1, activity_date=D(2022, 5, 1), loaded_at=TS(2022, 5, 2)),
+        dict(activity_id=2, entity_id=1, activity_date=D(2023, 5, 1), loaded_at=TS(2023, 5, 2)),
+        dict(activity_id=3, entity_id=2, activity_date=D(2022, 8, 1), loaded_at=TS(2022, 8, 2))])
+    lines = frame(spark, "order_line", [
+        dict(entity_id=3, product_family="OTHER", order_date=D(2023, 2, 1)),
+        dict(entity_id=2, product_family="PLANNER", order_date=D(2022, 6, 1))])
+    schema = ("entity_id long, freeze_date date, contact_count long, other_products_owned long, is_converted int, "
+              "flag int")
+    fz = D(2023, 1, 1)
+    labels = "entity_id long, converted_on date, y_train int, y_holdout int, holdout_eligibility string"
+
+    def audit(features, known):
+        rows = feat.leakage_audit(spark.createDataFrame(features, schema), spark.createDataFrame(known, labels),
+                                  activity, lines, "2023-01-01", "PLANNER", ["flag"]).collect()
+        return {r.check: r["count"] for r in rows if r.verdict == "LEAK"}
+
+    clean = [(1, fz, 1, 0, 0, 1), (2, fz, 1, 0, 1, 1), (3, fz, 0, 0, 0, 0)]
+    out = "exclude_already_customer"
+    assert audit(clean, [(1, None, 0, 0, "scoreable"), (2, D(2022, 9, 1), 1, 0, out)]) == {}
+    # Entity 1 counts the later contact, 3 the later order; 2 was contacted after it converted
+    # and is scored in the holdout although it is a customer.
+    leaking = [(1, fz, 2, 0, 0, 1), (2, fz, 1, 0, 1, 1), (3, fz, 0, 1, 0, 0)]
+    assert audit(leaking, [(2, D(2022, 7, 1), 1, 0, "scoreable")]) == {
+        "contacts_dated_after_freeze": 1, "orders_dated_after_freeze": 1, "contacts_after_conversion": 1,
+        "train_holdout_window_overlap": 1}
+
+
+def test_clusters_that_do_not_settle_are_refused(spark):
+    from bizlens.operators import clusters as cl
+    rows = spark.createDataFrame([([0.0],), ([1.0],), ([5.0],)], "f array<double>")
+    with pytest.raises(RuntimeError, match="not converged"):
+        cl.kmeans_fixed_point(rows, "f", 2, max_rounds=0)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from bizlens.operators import verify as vf
 from bizlens.plans import jobs
+from bizlens.plans import modelling as mplan
 from bizlens.sources.sinks import PeriodExists, append_period, path_exists
 from bizlens.sources.tables import SchemaError
 
@@ -113,6 +114,24 @@ def test_latest_report_uses_name_date_not_mtime(spark, scratch_dir):
     assert [(r.v, r.report_date) for r in rows] == [("new", dt.date(2024, 4, 15))]
 
 
+def test_latest_report_ignores_the_dates_of_folders_above(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "2030-01-01 archive")
+    for name in ("usage_2024-04-08", "usage_2024-04-15", "notes"):
+        spark.createDataFrame([(name, 7)], "v string, n int").write.option("header", True).csv(os.path.join(root, name))
+    assert [tuple(r) for r in vf.latest_report(spark, root).collect()] == [
+        ("usage_2024-04-15", 7, dt.date(2024, 4, 15))]
+    with pytest.raises(FileNotFoundError):
+        vf.latest_report(spark, os.path.join(root, "notes"))
+
+
+def test_validation_writes_the_scores_it_reports(spark, sf001, scratch_dir):
+    path = os.path.join(scratch_dir, "scores")
+    rows = {r.metric: r for r in mplan.out_of_time_validation(spark, sf001, scores_path=path).collect()}
+    scores = spark.read.parquet(path)
+    assert scores.count() == rows["out_of_time"].n_rows == scores.select("entity_id", "freeze_date").distinct().count()
+    assert scores.agg(F.sum("y_holdout")).first()[0] == rows["out_of_time"].n_positive
+
+
 def test_evidence_gaps_flags_unrecorded_week(spark, sf001, scratch_dir):
     history, manifest = os.path.join(scratch_dir, "h"), os.path.join(scratch_dir, "m")
     jobs.backfill_weekly_history(spark, sf001, history, manifest)
