@@ -103,9 +103,12 @@ def train(labelled: DataFrame, per_language: int = 1000, text: str = "text", lan
     """
     known = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
         F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(id_column).alias("draw"))
-    counts = known.groupBy("lang").agg(F.count("*").alias("n"))
-    chosen = (known.join(counts, "lang")
-                   .where(F.pmod("draw", F.lit(1_000_003)) <= F.lit(1_000_003.0 * per_language) / F.col("n")))
+    # One row per language. As a literal the shares filter the scan, so no text is shuffled.
+    counts = known.groupBy("lang").agg(F.count("*").alias("n")).collect()
+    if not counts:
+        return LanguageModel([], np.zeros((0, 0)), np.zeros((FEATURES, 0)), np.zeros(0), np.zeros(0))
+    share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], 1_000_003.0 * per_language / r["n"])])
+    chosen = known.where(F.pmod("draw", F.lit(1_000_003)) <= share[F.col("lang")])
 
     def profile(batches):
         for batch in batches:
