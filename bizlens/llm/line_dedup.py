@@ -1,6 +1,7 @@
 """Keep one of each group of nearly equal lines in a corpus.
 
-A line is the set of its runs of seven characters. MinHash signatures of those sets are banded
+A line is the set of its runs of seven characters; a shorter one is a single run of its own, which
+only its exact copies share. MinHash signatures of those sets are banded
 into buckets, lines that share a bucket are verified by their exact Jaccard similarity, and
 connected components give the groups. The first line of each group in document order stays.
 """
@@ -25,6 +26,9 @@ BANDS, ROWS = 14, 4
 #: Characters hashed at once, which bounds the memory of a task.
 RUN_CHARS = 1 << 18
 
+#: Lines that a task remembers, so that it hashes repeated ones once.
+REMEMBERED = 1 << 18
+
 _random = np.random.default_rng(11)
 _ODD = _random.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
 _MASK = _random.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
@@ -77,32 +81,40 @@ def _text_check(text: str) -> Column:
     return F.crc32(F.coalesce(F.col(text), F.lit("")).cast("binary"))
 
 
-def line_groups(docs: DataFrame, min_similarity: float = 0.8, min_chars: int = 40,
-                text: str = "text", id_column: str = "doc_id") -> DataFrame:
+def line_groups(docs: DataFrame, min_similarity: float = 0.8, text: str = "text",
+                id_column: str = "doc_id") -> DataFrame:
     """``id``, ``check`` (CRC-32 of the text) and ``number`` of every line that has to go.
 
-    Lines end at line feeds; white space is evened out before they are compared. Lines under
-    ``min_chars`` characters, such as headings or list marks, are never compared and all stay.
+    Lines end at line feeds; white space is evened out before they are compared. Blank lines stay.
     """
     def hash_lines(batches):
+        seen = set()
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
-                rows, numbers, lines = [], [], []
+                rows, numbers, lines, fresh, sizes = [], [], [], [], []
                 for row, body in enumerate(part.column(2).to_pylist()):
                     for number, line in enumerate((body or "").split("\n")):
                         line = _plain(line)
-                        if len(line) >= min_chars:
+                        if line:
                             rows.append(row)
                             numbers.append(number)
                             lines.append(line)
+                            # Copies have the same key, so the buckets of one of them are enough.
+                            new = len(line) >= SHINGLE and hash(line) not in seen
+                            sizes.append(BANDS if new else 0)
+                            if new:
+                                seen.add(hash(line))
+                                fresh.append(line)
+                if len(seen) > REMEMBERED:
+                    seen.clear()
                 if lines:
-                    buckets = band_buckets(signatures(lines).astype(np.uint64), BANDS, ROWS).ravel()
+                    buckets = band_buckets(signatures(fresh).astype(np.uint64), BANDS, ROWS).ravel()
                     places = pa.array(rows, pa.int64())
                     yield pa.RecordBatch.from_arrays(
                         [part.column(0).take(places), part.column(1).take(places), pa.array(numbers, pa.int32()),
                          pa.array(lines, pa.string()),
-                         pa.ListArray.from_arrays(np.arange(0, len(buckets) + 1, BANDS, np.int32), pa.array(buckets))],
+                         pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), pa.array(buckets))],
                         names=["id", "check", "number", "line", "buckets"])
 
     kind = docs.schema[id_column].dataType.simpleString()
@@ -137,15 +149,15 @@ def _shingle_set(line: pa.Buffer) -> tuple[np.ndarray, np.ndarray]:
     return shingles, np.ones(len(shingles), np.float32)
 
 
-def without_repeated_lines(docs: DataFrame, min_similarity: float = 0.8, min_chars: int = 40,
-                           text: str = "text", id_column: str = "doc_id") -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_similarity: float = 0.8, text: str = "text",
+                           id_column: str = "doc_id") -> DataFrame:
     """All rows and columns, with ``lines_removed`` added and repeated lines taken from the text.
 
     Of each group of similar lines the first stays, by document id, checksum and line number.
     Rows that repeat id and text count as one document and keep the same lines. Null and empty
-    texts are unchanged; a text that loses all its lines becomes empty.
+    texts are unchanged; a text left with blank lines alone becomes empty.
     """
-    gone = stored(line_groups(docs, min_similarity, min_chars, text, id_column)
+    gone = stored(line_groups(docs, min_similarity, text, id_column)
                   .groupBy(F.col("id").alias("_id"), F.col("check").alias("_check"))
                   .agg(F.sort_array(F.collect_set("number")).alias("_gone")))
     same = F.col(id_column).eqNullSafe(F.col("_id")) & (_text_check(text) == F.col("_check"))
@@ -156,6 +168,7 @@ def without_repeated_lines(docs: DataFrame, min_similarity: float = 0.8, min_cha
             if numbers:
                 numbers = set(numbers)
                 body = "\n".join(x for i, x in enumerate(body.split("\n")) if i not in numbers)
+                body = body if body.strip() else ""
             out.append(body)
         return pa.array(out, pa.string())
 

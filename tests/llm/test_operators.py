@@ -140,8 +140,15 @@ def test_similar_lines_stay_once(spark):
     other = " ".join(words(2, 12))
     texts = [f"{line}\nshort\n{other}", f"{line[:-1]}z\nshort", line, None, "", "short"]
     got = by_id(line_dedup.without_repeated_lines(documents(spark, texts)))
-    assert [got[i]["text"] for i in range(6)] == [texts[0], "short", "", None, "", "short"]
-    assert [got[i]["lines_removed"] for i in range(6)] == [0, 1, 1, 0, 0, 0]
+    assert [got[i]["text"] for i in range(6)] == [texts[0], "", "", None, "", ""]
+    assert [got[i]["lines_removed"] for i in range(6)] == [0, 2, 1, 0, 0, 1]
+
+
+def test_short_lines_stay_once(spark):
+    texts = ["- a\n\nTerms of use apply here\n- b", "- a\n\n  Terms of  use apply here", "- c\n\n- b\nabcdefg\nabcdefh"]
+    got = by_id(line_dedup.without_repeated_lines(documents(spark, texts)))
+    assert [got[i]["text"] for i in range(3)] == [texts[0], "", "- c\n\nabcdefg\nabcdefh"]
+    assert [got[i]["lines_removed"] for i in range(3)] == [0, 2, 1]
 
 
 def test_unigram_scores_equal_their_formula(spark):
