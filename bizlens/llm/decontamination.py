@@ -2,13 +2,15 @@
 
 A seed hashes the words at fixed places of a short stretch and ignores the rest, so a changed
 word between those places does not hide a match. `MASKS` was chosen so that any 13 words with
-at most two of them replaced share a seed with the original. Documents are joined with the
-benchmark on seeds, and each hit is verified word by word along its alignment.
+at most two of them replaced share a seed with the original. Shorter items have seeds over their
+whole length. Documents are joined with the benchmark on seeds, and each hit is verified word by
+word along its alignment.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +18,10 @@ from pyspark.sql import functions as F
 from bizlens.llm.common import document_key, table
 
 #: Word offsets that each seed hashes.
-MASKS = ((0, 1, 3, 5, 6, 9), (0, 1, 4, 6, 7, 8))
-SPAN = 10
+MASKS = ((0, 1, 2, 4, 7, 8), (0, 3, 4, 5, 7, 9))
+
+#: Shortest window, and most replaced words in it, for which `MASKS` misses nothing.
+MASKS_WINDOW, MASKS_REPLACED = 13, 2
 
 #: Seeds broadcast at once, about 40 MB; a larger benchmark is searched for in several blocks.
 BLOCK_SEEDS = 1_000_000
@@ -29,14 +33,24 @@ def plain_words(text: str) -> Column:
                                   r"[^\p{L}\p{N}]+"), "")
 
 
-def _seeds(rows: DataFrame, words: str, keep: list[str]) -> DataFrame:
+def whole_masks(length: int, replaced: int) -> list[tuple[int, ...]]:
+    """Offsets in ``length`` words such that any ``replaced`` of them leave one mask untouched."""
+    parts = replaced + 2 if replaced else 1
+    return [tuple(o for o in range(length) if o % parts not in left_out)
+            for left_out in combinations(range(parts), replaced)]
+
+
+def _seeds(rows: DataFrame, words: str, keep: list[str], masks: list[tuple[int, ...]]) -> DataFrame:
     """A row for each place in ``words`` and mask: the kept columns, ``at`` and ``seed``."""
-    here = [F.xxhash64(F.lit(m), *[F.get(F.col(words), F.col("at") + o) for o in mask])
-            for m, mask in enumerate(MASKS)]
-    return (rows.where(F.size(words) >= SPAN)
+    shortest = min(mask[-1] for mask in masks) + 1
+    here = []
+    for mask in masks:
+        seed = F.xxhash64(*[F.get(F.col(words), F.col("at") + o) for o in mask])
+        here.append(seed if mask[-1] < shortest else F.when(F.col("at") < F.size(words) - mask[-1], seed))
+    return (rows.where(F.size(words) >= shortest)
                 .select(*keep, F.posexplode(words).alias("at", "_word"))
-                .where(F.col("at") <= F.size(words) - SPAN)
-                .select(*keep, "at", F.explode(F.array(*here)).alias("seed")))
+                .where(F.col("at") <= F.size(words) - shortest)
+                .select(*keep, "at", F.explode(F.array(*here)).alias("seed")).where("seed is not null"))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13,
@@ -48,12 +62,21 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     but for ``max_replaced`` at most. Case and punctuation are ignored. Columns: ``doc_key``
     (see `document_key`), ``doc_id``, ``item_id``, ``item_words``, ``matched_words`` (equal
     words in the best alignment) and ``first_word`` (where the item starts in the document;
-    negative if its beginning is missing). Repeated rows give one pair. Null and short texts
-    match nothing; items under 10 words cannot be told from chance and are left out.
+    negative if its beginning is missing). Repeated rows give one pair. Null and wordless texts
+    match nothing. An item of a few words is found wherever they stand, be it by chance.
     """
     items = benchmark.select(F.col(item_id).alias("item_id"), plain_words(item_text).alias("item"),
                              F.xxhash64(item_id, item_text).alias("item_key")).distinct()
-    seeds = _seeds(items, "item", ["item", "item_key"]).drop("item").withColumnRenamed("at", "item_at")
+    spaced = window >= MASKS_WINDOW and max_replaced <= MASKS_REPLACED
+    masks = list(MASKS) if spaced else whole_masks(window, max_replaced)
+    size = F.size("item")
+    seeds = _seeds(items.where(size >= window), "item", ["item", "item_key"], masks)
+    lengths = items.where(size.between(1, window - 1)).select(size.alias("n")).distinct().collect()
+    for n, in lengths:
+        whole = whole_masks(n, n * max_replaced // window)
+        seeds = seeds.unionByName(_seeds(items.where(size == n), "item", ["item", "item_key"], whole).where("at = 0"))
+        masks += [mask for mask in whole if mask not in masks]
+    seeds = seeds.drop("item").withColumnRenamed("at", "item_at")
     blocks = max(1, math.ceil(seeds.count() / BLOCK_SEEDS))
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
                         plain_words(text).alias("words"))
@@ -61,7 +84,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     for block in range(blocks):
         mine = F.pmod(F.col("item_key"), F.lit(blocks)) == block
         # The size of both sides is bounded by BLOCK_SEEDS.
-        hits = (_seeds(texts, "words", ["doc_id", "text", "words"])
+        hits = (_seeds(texts, "words", ["doc_id", "text", "words"], masks)
                 .join(F.broadcast(seeds.where(mine)), "seed")
                 .join(F.broadcast(items.where(mine)), "item_key")
                 .withColumn("start", F.col("at") - F.col("item_at")))

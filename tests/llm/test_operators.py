@@ -9,6 +9,7 @@ import math
 import os
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -203,6 +204,32 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert sorted(r["doc_id"] for r in decontamination.without_benchmark(docs, benchmark).collect()) == [1, 2, 3, 4]
 
 
+def test_masks_leave_no_gap():
+    """However two of 13 words are replaced, or the allowed number of a short item, a seed is untouched."""
+    for gone in combinations(range(13), 2):
+        assert any(not {at + o for o in mask} & {*gone} for mask in decontamination.MASKS for at in range(13 - mask[-1]))
+    for length in range(1, 20):
+        for replaced in range(min(length, 4)):
+            masks = decontamination.whole_masks(length, replaced)
+            assert all(any(mask and not {*mask} & {*gone} for mask in masks)
+                       for gone in combinations(range(length), replaced))
+
+
+def test_benchmark_items_of_any_length_are_found(spark):
+    item = words(21, 13)
+    texts = [" ".join(words(1, 5) + [x if i not in gone else "other" for i, x in enumerate(item)] + words(2, 5))
+             for gone in combinations(range(13), 2)]
+    short = [words(30 + n, n) for n in range(1, 13)]
+    texts += [" ".join(["start"] * (n % 2) + x) for n, x in enumerate(short)]
+    replaced = [(n, at) for n in range(1, 13) for at in range(n)]
+    texts += [" ".join(short[n - 1][:at] + ["other"] + short[n - 1][at + 1:] + ["end"]) for n, at in replaced]
+    benchmark = spark.createDataFrame([(n, " ".join(x)) for n, x in enumerate([item, *short])], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(documents(spark, texts), benchmark).collect()
+    expected = [(i, 0) for i in range(78)] + [(78 + i, i + 1) for i in range(12)]
+    expected += [(90 + i, n) for i, (n, _) in enumerate(replaced) if n >= 7]
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == expected
+
+
 @pytest.mark.parametrize("operator", [
     lambda d: near_duplicates.near_duplicates(d), lambda d: line_dedup.without_repeated_lines(d),
     lambda d: repeated_passages.remove_repeats(d), lambda d: language_id.predict(d, language_id.train(d)),
