@@ -166,6 +166,32 @@ def test_unigram_scores_equal_their_formula(spark):
         assert got[i]["score"] < 0 and got[i]["train_tokens"] == n
 
 
+def test_rare_pairs_count_in_their_context(spark, monkeypatch):
+    """Scores equal the formula over all pairs, whether they are looked up in the task or in a shard."""
+    draw = random.Random(3)
+    texts = [" ".join(draw.choices(words(5, 40), range(1, 41), k=30)) for _ in range(30)] + ["", None]
+    docs = documents(spark, texts).withColumn("learned", F.col("doc_id") % 5 != 4)
+    tokens = [[*(t or "").split(), "\0"] for t in texts]
+    single = Counter(x for i, t in enumerate(tokens) if i % 5 != 4 for x in t)
+    pairs = Counter(p for i, t in enumerate(tokens) if i % 5 != 4 for p in zip(["\1", *t], t))
+    total, kinds = Counter(), Counter(a for a, _ in pairs)
+    for (a, _), n in pairs.items():
+        total[a] += n
+    n, v = sum(single.values()), len(single)
+
+    def chance(a, b):
+        alone = (single[b] + 0.1) / (n + 0.1 * (v + 1))
+        return max(pairs[a, b] - 0.75, 0) / total[a] + 0.75 * kinds[a] / total[a] * alone if total[a] else alone
+
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 200)
+    for frequent, top in ((1 << 15, 1 << 21), (30, 300), (1, 1)):
+        monkeypatch.setattr(language_model, "FREQUENT", frequent)
+        monkeypatch.setattr(language_model, "PAIRS", top)
+        got = by_id(language_model.score_texts(docs, "learned"))
+        for i, t in enumerate(tokens):
+            assert got[i]["score"] == pytest.approx(sum(math.log10(chance(*p)) for p in zip(["\1", *t], t)), abs=0.01)
+
+
 def test_trie_gives_a_distribution_for_every_context():
     draw = np.random.default_rng(4)
     k = 30
