@@ -206,7 +206,9 @@ def test_trie_gives_a_distribution_for_every_context():
         assert chance.sum() == pytest.approx(1, abs=1e-3)
 
 
-def test_repeated_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("crowded", [repeated_passages.CROWDED, 1])
+def test_repeated_passages_equal_brute_force(spark, monkeypatch, crowded):
+    monkeypatch.setattr(repeated_passages, "CROWDED", crowded)
     window, shared = 35, words(7, 60)
     texts = [" ".join(words(i, 50) + shared[i % 3:] + words(i + 100, 20)) for i in range(6)]
     texts += [" ".join(shared[:34]), "again " * 80, " ".join(words(50, 90)), "", None, texts[0]]
