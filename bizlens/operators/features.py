@@ -337,6 +337,14 @@ def collapse_rare_levels(features: DataFrame, column: str, label: str,
          .otherwise("__other__").alias("mapped_level"))
 
 
+def merge_rare_levels(features: DataFrame, column: str, label: str, min_events: int = 10) -> DataFrame:
+    """``features`` with the levels of ``column`` replaced as `collapse_rare_levels` maps them."""
+    levels = collapse_rare_levels(features, column, label, min_events).select(
+        F.col("level").alias("__level"), F.col("mapped_level").alias("__mapped"))
+    joined = features.join(levels, F.col(column).cast("string").eqNullSafe(F.col("__level")), "left")
+    return joined.withColumn(column, F.col("__mapped")).drop("__level", "__mapped")
+
+
 def chi_square_by_feature(features: DataFrame, candidates: Sequence[str], label: str) -> DataFrame:
     """Pearson chi-square of each candidate's level-by-label table, in one pass.
 

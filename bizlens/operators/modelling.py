@@ -1,264 +1,50 @@
-"""Propensity modelling: logistic fit with inference, exact AUC, validation and scoring.
-
-Fits use MLlib's ``GeneralizedLinearRegression`` (iteratively reweighted least squares,
-each iteration one distributed pass). Categorical levels are encoded here as explicit 0/1
-columns so that the reference level, NULL levels and separated levels follow the
-specification instead of the indexer's defaults. Only per-level counts and the fitted
-coefficients reach the driver.
-"""
+"""Propensity modelling: exact AUC, cross-validation, calibration, ranking and profiles."""
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
 from typing import Sequence
 
 import numpy as np
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bizlens.functions.common import exact_pct, lit_date, round_half_away, with_totals
 from bizlens.functions.quantiles import exact_percentiles
 from bizlens.functions.ranking import global_row_number, prefix_sums, tile_of
+from bizlens.operators.regression import LogisticFit, Specification, fit_logistic
 from bizlens.session import cut_lineage
 
-Z_95 = 1.959964
-MAX_LEVELS = 1000
-
 
 def two_sided_p(z: float | None) -> float | None:
     """Two-sided normal tail probability ``erfc(|z| / sqrt(2))``."""
     return None if z is None else math.erfc(abs(z) / math.sqrt(2.0))
 
 
-# --- design ------------------------------------------------------------------------------
-
-@dataclass
-class Design:
-    """Encoding of a model specification fitted on one training set."""
-
-    categorical: dict[str, list] = field(default_factory=dict)   # column -> non-reference levels
-    reference: dict[str, object] = field(default_factory=dict)   # column -> reference level
-    separated: dict[str, dict] = field(default_factory=dict)     # column -> {level: 0 or 1}
-    numeric: list[str] = field(default_factory=list)
-    aliased: set = field(default_factory=set)                    # terms left out of the fit
-
-    @property
-    def all_terms(self) -> list[str]:
-        out = []
-        for c, levels in self.categorical.items():
-            out += [term_name(c, lv) for lv in levels]
-        return out + list(self.numeric)
-
-    @property
-    def terms(self) -> list[str]:
-        """Terms with a column in the fitted model, in design order."""
-        return [t for t in self.all_terms if t not in self.aliased]
-
-    def columns(self) -> list[tuple[str, Column]]:
-        """(term, expression) for every term of the design, aliased ones included."""
-        cols = []
-        for c, levels in self.categorical.items():
-            cols += [(term_name(c, lv), F.when(_level_match(c, lv), 1.0).otherwise(0.0))
-                     for lv in levels]
-        cols += [(c, F.col(c).cast("double")) for c in self.numeric]
-        return cols
-
-
-def term_name(column: str, level) -> str:
-    return f"{column}={'null' if level is None else level}"
-
-
-def _level_match(column: str, level) -> Column:
-    return F.col(column).isNull() if level is None else (F.col(column).cast("string") == str(level))
-
-
-def build_design(df: DataFrame, label: str, categorical: Sequence[str],
-                 numeric: Sequence[str]) -> Design:
-    """Choose reference levels and find levels that perfectly separate the label.
-
-    The reference is the most frequent level (ties to the smaller value, NULL a level of
-    its own). A level whose rows are all positive or all negative has no finite
-    maximum-likelihood coefficient; it is set aside and reported with NULL statistics.
-    """
-    design = Design(numeric=list(numeric))
-    if not categorical:
-        return design
-    stacked = df.select(F.col(label).cast("int").alias("__y"), F.explode(F.array(*[
-        F.struct(F.lit(c).alias("col"), F.col(c).cast("string").alias("level"))
-        for c in categorical])).alias("__c"))
-    stats = (stacked.groupBy("__c.col", "__c.level")
-                    .agg(F.count(F.lit(1)).alias("n"), F.sum("__y").alias("pos"))
-                    .limit(MAX_LEVELS * len(categorical) + 1).collect())
-    if len(stats) > MAX_LEVELS * len(categorical):
-        raise ValueError("too many categorical levels for a dummy encoding")
-    for c in categorical:
-        rows = [r for r in stats if r["col"] == c]
-        rows.sort(key=lambda r: (-r["n"], r["level"] is not None, r["level"] or ""))
-        ref = rows[0]["level"]
-        design.reference[c] = ref
-        levels, separated = [], {}
-        for r in rows[1:]:
-            if r["pos"] == 0 or r["pos"] == r["n"]:
-                separated[r["level"]] = 0 if r["pos"] == 0 else 1
-            else:
-                levels.append(r["level"])
-        design.categorical[c] = sorted(levels, key=lambda v: (v is None, v or ""))
-        design.separated[c] = separated
-    return design
-
-
-def encode(df: DataFrame, design: Design, features: str = "features") -> DataFrame:
-    """Add the design's fitted columns (0/1 dummies and numerics) as one vector column."""
-    cols = [(f"__x{i}", e) for i, (t, e) in enumerate(design.columns()) if t not in design.aliased]
-    out = df
-    for name, e in cols:
-        out = out.withColumn(name, e)
-    if not cols:
-        return out.withColumn(features, F.array().cast("array<double>"))
-    names = [n for n, _ in cols]
-    return VectorAssembler(inputCols=names, outputCol=features).transform(out).drop(*names)
-
-
-def find_aliased(df: DataFrame, design: Design, rel_tol: float = 1e-9) -> set:
-    """Terms that are linear combinations of the intercept and earlier terms.
-
-    The Pearson correlation matrix of the design columns comes from one distributed pass
-    (MLlib ``Correlation``); the check walks the terms in design order, as a pivoted QR
-    would, on that small matrix. A constant column is aliased with the intercept. An
-    aliased term has no unique coefficient and is reported with NULL statistics.
-    """
-    cols = design.columns()
-    if not cols:
-        return set()
-    names = [f"__a{i}" for i in range(len(cols))]
-    data = df.select(*[e.alias(n) for n, (_, e) in zip(names, cols)])
-    spread = data.agg(*[(F.max(n) - F.min(n)).alias(n) for n in names]).first()
-    varying = [i for i, n in enumerate(names) if spread[n] is not None and spread[n] > 0]
-    aliased = {cols[i][0] for i in range(len(cols)) if i not in varying}
-    if len(varying) > 1:
-        vec = VectorAssembler(inputCols=[names[i] for i in varying], outputCol="__v").transform(data)
-        corr = Correlation.corr(vec, "__v").first()[0].toArray()
-    else:
-        corr = np.ones((len(varying), len(varying)))
-    kept: list[int] = []
-    for x, i in enumerate(varying):
-        resid = 1.0
-        if kept:
-            a = corr[np.ix_(kept, kept)]
-            b = corr[kept, x]
-            resid = 1.0 - b @ np.linalg.lstsq(a, b, rcond=None)[0]
-        if resid <= rel_tol:
-            aliased.add(cols[i][0])
-        else:
-            kept.append(x)
-    return aliased
-
-
-def _separated_rows(design: Design) -> Column:
-    cond = F.lit(False)
-    for c, levels in design.separated.items():
-        for lv in levels:
-            cond = cond | _level_match(c, lv)
-    return cond
-
-
-@dataclass
-class LogisticFit:
-    design: Design
-    model: object
-    label: str
-
-    def coefficients(self) -> dict[str, float]:
-        return dict(zip(["intercept"] + self.design.terms,
-                        [self.model.intercept] + list(self.model.coefficients)))
-
-    def score(self, df: DataFrame, name: str = "score") -> DataFrame:
-        """Fitted probability for every row; rows of a separated level get its limit 0 or 1."""
-        scored = self.model.transform(encode(df, self.design, "__features")).drop("__features")
-        limit = F.lit(None).cast("double")
-        for c, levels in self.design.separated.items():
-            for lv, y in levels.items():
-                limit = F.when(_level_match(c, lv), F.lit(float(y))).otherwise(limit)
-        return scored.withColumn(name, F.coalesce(limit, F.col("__prob"))).drop("__prob")
-
-
-def fit_logistic(df: DataFrame, label: str, categorical: Sequence[str] = (),
-                 numeric: Sequence[str] = (), max_iter: int = 100,
-                 tol: float = 1e-10) -> LogisticFit:
-    """Unpenalized binomial logistic regression with intercept, by IRLS on Spark.
-
-    Rows of perfectly separating levels are set aside (their coefficient has no finite
-    estimate) and terms aliased with earlier ones are left out of the fit; both are
-    reported with NULL statistics.
-    """
-    df = cut_lineage(df)
-    design = build_design(df, label, categorical, numeric)
-    rows = df.filter(~_separated_rows(design))
-    design.aliased = find_aliased(rows, design)
-    train = encode(rows, design, "__features")
-    glr = GeneralizedLinearRegression(family="binomial", link="logit", maxIter=max_iter, tol=tol,
-                                      regParam=0.0, featuresCol="__features", labelCol="__y",
-                                      predictionCol="__prob", fitIntercept=True)
-    model = glr.fit(train.withColumn("__y", F.col(label).cast("double")))
-    return LogisticFit(design, model, label)
-
-
-def coefficient_table(fit: LogisticFit) -> DataFrame:
-    """One row per term: coefficient, standard error, z, p-value, odds ratio and 95% CI."""
-    spark = SparkSession.getActiveSession()
-    terms = fit.design.terms
-    coefs = [fit.model.intercept] + list(fit.model.coefficients)
-    try:
-        summary = fit.model.summary
-        se = list(summary.coefficientStandardErrors)
-        # MLlib lists the intercept last.
-        se = [se[-1]] + se[:-1]
-    except Exception:  # inference unavailable (singular information matrix)
-        se = [None] * (len(terms) + 1)
-    rows = []
-    for name, b, s in zip(["intercept"] + terms, coefs, se):
-        ok = s is not None and np.isfinite(s) and s > 0
-        rows.append((name, float(b), float(s) if ok else None))
-    for name in fit.design.all_terms:
-        if name in fit.design.aliased:
-            rows.append((name, None, None))
-    for c, levels in fit.design.separated.items():
-        for lv in levels:
-            rows.append((term_name(c, lv), None, None))
-    out = []
-    for name, b, se_ in rows:
-        if b is None or se_ is None:
-            out.append((name, b, se_, None, None, None if b is None else math.exp(b), None, None))
-            continue
-        z = b / se_
-        out.append((name, b, se_, z, two_sided_p(z), math.exp(b), math.exp(b - Z_95 * se_),
-                    math.exp(b + Z_95 * se_)))
-    return spark.createDataFrame(out, "term string, coefficient double, std_error double, "
-                                      "z double, p_value double, odds_ratio double, "
-                                      "ci_low double, ci_high double")
-
-
 # --- exact AUC ---------------------------------------------------------------------------
 
 def exact_auc(scored: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Mann-Whitney AUC with ties counting one half, per group of ``by``.
 
-    Rows are first reduced to (group, score) counts of positives and negatives; a
-    distributed prefix sum over the distinct scores gives, for each score, the negatives
-    ranked below it. NULL when a group has no positives or no negatives.
+    NULL when a group has no positives or no negatives.
     """
     y = F.col(label).cast("int")
-    counts = (scored.filter(F.col(score).isNotNull())
-                    .groupBy(*by, F.col(score).alias("__s"))
-                    .agg(F.count(F.when(y == 1, 1)).alias("__p"),
-                         F.count(F.when(y == 0, 1)).alias("__n")))
+    return auc_of_counts(scored.filter(F.col(score).isNotNull() & y.isNotNull()).select(
+        *by, F.col(score).alias("score"), y.alias("positives"), F.lit(1).alias("n")), by)
+
+
+def auc_of_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`exact_auc` of rows that are counted already: ``score``, its ``positives`` and rows ``n``.
+
+    Counts are first added up per score; a distributed prefix sum over the distinct scores
+    gives, for each score, the negatives ranked below it.
+    """
+    counts = counts.groupBy(*by, F.col("score").alias("__s")).agg(
+        F.sum("positives").alias("__p"), F.sum(F.col("n") - F.col("positives")).alias("__n"))
     counts = prefix_sums(counts, [("__s", False)], "__n", "__below", partition_by=by)
     agg = (counts.groupBy(*by)
-                 .agg(F.sum("__p").alias("n_positive"), F.sum("__n").alias("n_negative"),
+                 .agg(F.coalesce(F.sum("__p"), F.lit(0)).alias("n_positive"),
+                      F.coalesce(F.sum("__n"), F.lit(0)).alias("n_negative"),
                       F.sum(F.col("__p") * (F.col("__below") + F.col("__n") * 0.5)).alias("__w")))
     auc = F.when((F.col("n_positive") == 0) | (F.col("n_negative") == 0), None).otherwise(
         F.col("__w") / (F.col("n_positive").cast("double") * F.col("n_negative")))
@@ -272,24 +58,28 @@ def fold_of(key: str, k: int) -> Column:
     return (F.pmod(F.xxhash64(F.col(key)), F.lit(k)) + 1).cast("int")
 
 
-def cross_validated_auc(df: DataFrame, key: str, label: str, categorical: Sequence[str],
-                        numeric: Sequence[str], k: int = 5) -> DataFrame:
-    """AUC of each held-out fold after fitting on the other folds, plus their mean (fold 0).
+def fit_with_folds(df: DataFrame, key: str, label: str, spec: Specification, k: int = 5) -> LogisticFit:
+    """Fit a specification to all rows and, for cross-validation, without each of ``k`` folds."""
+    return fit_logistic(df, label, spec, fold_of(key, k), k)
+
 
-    The input is fixed once (checkpointed), each fold's model is fitted on the other
-    folds, every row is scored by the model that did not see it, and the k AUCs come from
-    one grouped computation.
+def validation_aucs(fit: LogisticFit) -> DataFrame:
+    """AUC of the model on its own rows and the mean over folds of the AUC on the rows left out.
+
+    Columns: ``metric`` (``in_sample``, ``cross_validated``), ``n_rows``, ``n_positive``, ``auc``.
     """
-    data = cut_lineage(df.withColumn("__fold", fold_of(key, k)))
-    scored = None
-    for fold in range(1, k + 1):
-        fit = fit_logistic(data.filter(F.col("__fold") != fold), label, categorical, numeric)
-        held = fit.score(data.filter(F.col("__fold") == fold), "__score").select(
-            "__fold", "__score", label)
-        scored = held if scored is None else scored.unionByName(held)
-    folds = exact_auc(scored, "__score", label, by=["__fold"]).select(
-        F.col("__fold").alias("fold"), F.col("n_scored").alias("n_rows"), "n_positive", "auc")
-    folds = cut_lineage(folds)
+    folds = cut_lineage(auc_of_counts(fit.scored_counts(), ["fold"]))
+    metric = F.when(F.col("fold") == 0, "in_sample").otherwise("cross_validated")
+    return folds.groupBy(metric.alias("metric")).agg(
+        F.sum("n_scored").cast("long").alias("n_rows"), F.sum("n_positive").cast("long").alias("n_positive"),
+        F.avg("auc").alias("auc"))
+
+
+def cross_validated_auc(df: DataFrame, key: str, label: str, spec: Specification, k: int = 5) -> DataFrame:
+    """AUC of each held-out fold after fitting on the other folds, plus their mean (fold 0)."""
+    counts = fit_with_folds(df, key, label, spec, k).scored_counts().filter("fold > 0")
+    folds = cut_lineage(auc_of_counts(counts, ["fold"]).select(
+        "fold", F.col("n_scored").alias("n_rows"), "n_positive", "auc"))
     mean = folds.agg(F.lit(0).alias("fold"), F.sum("n_rows").cast("long").alias("n_rows"),
                      F.sum("n_positive").cast("long").alias("n_positive"),
                      F.avg("auc").alias("auc"))
@@ -430,26 +220,3 @@ def variance_inflation(df: DataFrame, features: Sequence[str]) -> DataFrame:
             for x, i in enumerate(keep):
                 vif[names[i]] = float(inv[x, x])
     return spark.createDataFrame([(c, vif[c]) for c in names], "feature string, vif double")
-
-
-def fit_linear(df: DataFrame, label: str, categorical: Sequence[str]) -> tuple[int, int, float]:
-    """OLS with intercept on categorical main effects: rows used, parameters and R squared."""
-    design = build_design(df.withColumn("__ones", F.lit(1)), "__ones", categorical, [])
-    # For a linear model no level is "separated": restore every non-reference level.
-    for c in categorical:
-        design.categorical[c] = sorted(design.categorical[c] + list(design.separated[c]),
-                                       key=lambda v: (v is None, v or ""))
-        design.separated[c] = {}
-    n_params = 1 + len(design.all_terms)
-    # Dummies aliased with earlier columns add nothing to the fit; leaving them out keeps
-    # the normal equations solvable and the R squared unchanged.
-    design.aliased = find_aliased(df, design)
-    data = encode(df, design, "__features").withColumn("__y", F.col(label).cast("double"))
-    n = data.count()
-    if not design.terms:
-        return n, n_params, 0.0
-    lr = LinearRegression(featuresCol="__features", labelCol="__y", regParam=0.0,
-                          elasticNetParam=0.0, solver="normal", fitIntercept=True,
-                          standardization=False)
-    model = lr.fit(data)
-    return n, n_params, float(model.summary.r2)

@@ -9,7 +9,6 @@ run's output by accident.
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,6 @@ from bizlens.functions.common import monday_of, with_totals
 from bizlens.functions.ranking import global_row_number
 from bizlens.operators import features as feat
 from bizlens.operators import load as ld
-from bizlens.operators import modelling as md
 from bizlens.operators import reconcile as rc
 from bizlens.operators import usage as us
 from bizlens.operators import verify as vf
@@ -254,7 +252,7 @@ def run_propensity_refresh(spark: SparkSession, data_dir: str, out_root: str,
 
     Writes below ``out_root``: features, conversions, labels, power check, AUCs and the
     call list, each partitioned by ``freeze_date`` (a rerun replaces only that freeze's
-    partitions), and the fitted model with its term table under ``model/<freeze>``.
+    partitions), and the fitted model with its term table and AUCs under ``runs/<freeze>/model``.
     """
     out = out_root.rstrip("/")
     fz = F.lit(freeze).cast("date")
@@ -270,30 +268,9 @@ def run_propensity_refresh(spark: SparkSession, data_dir: str, out_root: str,
     labels = spark.read.parquet(f"{out}/labels").filter(F.col("freeze_date") == fz)
     power = feat.holdout_power(labels)
     overwrite_partition(power.withColumn("freeze_date", fz), f"{out}/power_check", "freeze_date")
-    fit = md.fit_logistic(features, mplan.LABEL, mplan.CATEGORICAL, mplan.NUMERIC)
-    model_dir = f"{out}/model/{freeze}"
-    fit.model.write().overwrite().save(f"{model_dir}/glm")
-    md.coefficient_table(fit).write.mode("overwrite").parquet(f"{model_dir}/terms")
-    spark.createDataFrame([(json.dumps({
-        "terms": fit.design.terms, "aliased": sorted(fit.design.aliased),
-        "reference": {k: v for k, v in fit.design.reference.items()},
-        "separated": {k: {str(a): b for a, b in v.items()} for k, v in fit.design.separated.items()},
-        "numeric": fit.design.numeric, "label": mplan.LABEL}),)], "design string") \
-        .write.mode("overwrite").json(f"{model_dir}/design")
-    scored = fit.score(features, "score")
-    in_sample = md.exact_auc(scored, "score", mplan.LABEL)
-    holdout = labels.filter(F.col("holdout_eligibility") == "scoreable").select("entity_id",
-                                                                                 "y_holdout")
-    oot = md.exact_auc(scored.join(holdout, "entity_id"), "score", "y_holdout")
-    cv = md.cross_validated_auc(features, "entity_id", mplan.LABEL, mplan.CATEGORICAL,
-                                mplan.NUMERIC).filter(F.col("fold") == 0)
-    aucs = (in_sample.select(F.lit("in_sample").alias("metric"), F.col("n_scored").alias("n_rows"),
-                             "n_positive", "auc")
-            .unionByName(cv.select(F.lit("cross_validated").alias("metric"), "n_rows",
-                                   "n_positive", "auc"))
-            .unionByName(oot.select(F.lit("out_of_time").alias("metric"),
-                                    F.col("n_scored").alias("n_rows"), "n_positive", "auc")))
-    aucs.write.mode("overwrite").parquet(f"{model_dir}/validation")
+    model, aucs = mplan.validated_model(spark, features, labels, mplan.SPECIFICATION, f"{out}/runs/{freeze}")
+    aucs.write.mode("overwrite").parquet(f"{out}/runs/{freeze}/model/validation")
+    scored = model.score(features)
     prospects = scored.filter(F.col(mplan.LABEL) == 0).select("entity_id", "score", "territory_id")
     ranked = global_row_number(prospects, [("score", True), ("entity_id", False)], "call_rank")
     overwrite_partition(ranked.select("entity_id", "score", "call_rank", "territory_id")
@@ -371,13 +348,6 @@ def write_personas(spark: SparkSession, data_dir: str, root: str | None = None)
     return spark.read.parquet(f"{root}/assignments")
 
 
-def write_holdout_scores(spark: SparkSession, data_dir: str, path: str,
-                         freeze: str = prop.FREEZE) -> DataFrame:
-    """Model scores of the scoreable holdout keyed by entity and freeze date."""
-    overwrite_partition(mplan.holdout_scores(spark, data_dir, freeze), path, "freeze_date")
-    return spark.read.parquet(path).filter(F.col("freeze_date") == F.lit(freeze).cast("date"))
-
-
 def write_conversions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Resolved conversion dates written as a table (a fresh folder when no path)."""
     conversions = prop.conversion_date_resolution(spark, data_dir)
@@ -422,7 +392,5 @@ def save_propensity_model(spark: SparkSession, data_dir: str, path: str | None =
                           freeze: str = prop.FREEZE) -> DataFrame:
     """Fit the propensity model, save it with its term table below ``path``; returns the terms."""
     path = path or run_folder(spark, "model")
-    fit = mplan.fit_propensity_model(spark, data_dir, freeze)
-    fit.model.write().overwrite().save(f"{path.rstrip('/')}/glm")
-    md.coefficient_table(fit).write.mode("overwrite").parquet(f"{path.rstrip('/')}/terms")
+    mplan.fit_propensity_model(spark, data_dir, freeze).model.save(spark, path)
     return spark.read.parquet(f"{path.rstrip('/')}/terms")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +11,9 @@ from bizlens.functions.ranges import has_match_in_range
 from bizlens.operators import baskets as bk
 from bizlens.operators import clusters as cl
 from bizlens.operators import features as feat
+from bizlens.operators import identity as ident
 from bizlens.operators import modelling as md
+from bizlens.operators import regression as rg
 from bizlens.operators import value as val
 from bizlens.plans import propensity as prop
 from bizlens.session import cut_lineage, run_folder
@@ -24,25 +27,37 @@ AS_OF = prop.AS_OF
 SCORE_MODEL = "planner-v7"
 SCORE_PRODUCT = "PLANNER-CORE-1"
 
-#: The explainable model specification: categorical and numeric terms.
-CATEGORICAL = ("legal_form_code", "employee_band")
-NUMERIC = ("is_public_sector", "never_contacted", "ever_refused", "contact_count",
-           "other_products_owned")
 LABEL = "is_converted"
 
+#: The explainable model: legal form and size, sector, contact history and other products.
+SPECIFICATION = rg.Specification(
+    categorical=("legal_form_code", "employee_band"),
+    numeric=("is_public_sector", "never_contacted", "ever_refused", "contact_count", "other_products_owned"))
+
+#: The full model: industry and territory too, with size and territory apart for the public sector.
+FULL_SPECIFICATION = rg.Specification(
+    categorical=("legal_form_code", "employee_band", "territory_id", "industry_group"),
+    numeric=("entity_age_years", "contact_count", "ever_refused", "other_products_owned"),
+    interactions=(("employee_band", "is_public_sector"), ("territory_id", "is_public_sector")))
+
 
 def _features(spark, data_dir, freeze=FREEZE):
     return prop.propensity_feature_build(spark, data_dir, freeze, FAMILY)
 
 
-def fit_propensity_model(spark: SparkSession, data_dir: str, freeze: str = FREEZE) -> md.LogisticFit:
+def full_model_features(features: DataFrame) -> DataFrame:
+    """Features with rare industry groups merged, as the full specification takes them."""
+    return feat.merge_rare_levels(features, "industry_group", LABEL)
+
+
+def fit_propensity_model(spark: SparkSession, data_dir: str, freeze: str = FREEZE) -> rg.LogisticFit:
     """Fit the explainable logistic model on the feature snapshot at ``freeze``."""
-    return md.fit_logistic(_features(spark, data_dir, freeze), LABEL, CATEGORICAL, NUMERIC)
+    return rg.fit_logistic(_features(spark, data_dir, freeze), LABEL, SPECIFICATION)
 
 
 def propensity_model_fit(spark: SparkSession, data_dir: str, freeze: str = FREEZE) -> DataFrame:
     """Coefficient table of the logistic propensity model, one row per term."""
-    return md.coefficient_table(fit_propensity_model(spark, data_dir, freeze))
+    return fit_propensity_model(spark, data_dir, freeze).model.terms(spark)
 
 
 def _stored_scores(t: Tables, freeze: str = FREEZE) -> DataFrame:
@@ -75,48 +90,184 @@ def holdout_calibration(spark: SparkSession, data_dir: str, freeze: str = FREEZE
 def cross_validated_auc(spark: SparkSession, data_dir: str, freeze: str = FREEZE,
                         k: int = 5) -> DataFrame:
     """K-fold cross-validated AUC of the model specification."""
-    return md.cross_validated_auc(_features(spark, data_dir, freeze), "entity_id", LABEL,
-                                  CATEGORICAL, NUMERIC, k)
+    return md.cross_validated_auc(_features(spark, data_dir, freeze), "entity_id", LABEL, SPECIFICATION, k)
 
 
-def out_of_time_validation(spark: SparkSession, data_dir: str, freeze: str = FREEZE,
-                           eval_end: str = EVAL_END, scores_path: str | None = None) -> DataFrame:
-    """In-sample, cross-validated and out-of-time AUC side by side, with the power verdict.
+def validated_model(spark: SparkSession, features: DataFrame, labels: DataFrame, spec: rg.Specification,
+                    root: str) -> tuple[rg.LogisticModel, DataFrame]:
+    """Fit a specification and validate it in sample, by cross-validation and out of time.
 
-    The holdout's scores are written below ``scores_path`` (a fresh folder by default),
-    partitioned by freeze date, and the out-of-time AUC is that of the written scores.
+    ``labels`` are the out-of-time labels of the same entities. The power check comes first, and
+    its verdict stands on every row. The model with its terms is saved below ``root/model``. The
+    scores of the scoreable holdout go to ``root/holdout_scores``, one partition per freeze
+    date, and the out-of-time AUC is that of the written scores. Returns the model and one row
+    per ``metric`` with ``n_rows``, ``n_positive``, ``auc`` and ``power_verdict``.
     """
-    features = cut_lineage(_features(spark, data_dir, freeze))
-    labels = cut_lineage(prop.out_of_time_labels(spark, data_dir, freeze, eval_end))
-    power = cut_lineage(feat.holdout_power(labels).select("power_verdict"))
-    fit = md.fit_logistic(features, LABEL, CATEGORICAL, NUMERIC)
-    in_sample = md.exact_auc(fit.score(features, "__s"), "__s", LABEL)
-    holdout = labels.filter(F.col("holdout_eligibility") == "scoreable").select("entity_id",
-                                                                                 "y_holdout")
-    path = scores_path or run_folder(spark, "holdout_scores")
-    overwrite_partition(fit.score(features.join(holdout, "entity_id"), "score").select(
-        "entity_id", "freeze_date", "score", "y_holdout"), path, "freeze_date")
-    written = spark.read.parquet(path).filter(F.col("freeze_date") == lit_date(freeze))
-    oot = md.exact_auc(written, "score", "y_holdout")
-    cv = md.cross_validated_auc(features, "entity_id", LABEL, CATEGORICAL, NUMERIC).filter(
-        F.col("fold") == 0)
-    rows = (in_sample.select(F.lit("in_sample").alias("metric"), F.col("n_scored").alias("n_rows"),
-                             "n_positive", "auc")
-            .unionByName(cv.select(F.lit("cross_validated").alias("metric"), "n_rows",
-                                   "n_positive", "auc"))
-            .unionByName(oot.select(F.lit("out_of_time").alias("metric"),
-                                    F.col("n_scored").alias("n_rows"), "n_positive", "auc")))
-    return with_totals(rows, power)
-
-
-def holdout_scores(spark: SparkSession, data_dir: str, freeze: str = FREEZE,
-                   eval_end: str = EVAL_END) -> DataFrame:
-    """Model scores of the scoreable holdout, keyed by entity and freeze date."""
+    features, labels = cut_lineage(features), cut_lineage(labels)
+    verdict = feat.holdout_power(labels).first()["power_verdict"]
+    fit = md.fit_with_folds(features, "entity_id", LABEL, spec)
+    fit.model.save(spark, f"{root}/model")
+    holdout = labels.filter(F.col("holdout_eligibility") == "scoreable").select("entity_id", "y_holdout")
+    scores = fit.model.score(features.join(holdout, "entity_id")).select("entity_id", "freeze_date", "score", "y_holdout")
+    overwrite_partition(scores, f"{root}/holdout_scores", "freeze_date")
+    freezes = features.select("freeze_date").distinct()
+    written = spark.read.schema(scores.schema).parquet(f"{root}/holdout_scores").join(freezes, "freeze_date", "left_semi")
+    out_of_time = md.exact_auc(written, "score", "y_holdout").select(
+        F.lit("out_of_time").alias("metric"), F.col("n_scored").alias("n_rows"), "n_positive", "auc")
+    aucs = md.validation_aucs(fit).unionByName(out_of_time)
+    return fit.model, cut_lineage(aucs.withColumn("power_verdict", F.lit(verdict)))
+
+
+def validation_row(spark: SparkSession, features: DataFrame, labels: DataFrame, spec: rg.Specification,
+                   root: str) -> DataFrame:
+    """`validated_model` as one row: size of the training set and the model, and its three AUCs.
+
+    Without any term but the intercept all scores are equal, and every AUC is 0.5.
+    """
+    model, aucs = validated_model(spark, features, labels, spec, root)
+    auc = {m: F.max(F.when(F.col("metric") == m, F.col("auc"))) for m in ("in_sample", "cross_validated", "out_of_time")}
+    training = F.col("metric") == "in_sample"
+    row = aucs.agg(F.max(F.when(training, F.col("n_rows"))).alias("n_rows"),
+                   F.max(F.when(training, F.col("n_positive"))).alias("positives"),
+                   F.lit(model.n_parameters).cast("long").alias("n_parameters"),
+                   *[c.alias(f"auc_{m}") for m, c in auc.items()], F.max("power_verdict").alias("power_verdict"))
+    return row.select("n_rows", "positives", "n_parameters",
+                      exact_pct("positives", "n_parameters", 1, scale=1).alias("events_per_parameter"),
+                      "auc_in_sample", "auc_cross_validated", "auc_out_of_time", "power_verdict")
+
+
+def out_of_time_validation(spark: SparkSession, data_dir: str, freeze: str = FREEZE,
+                           eval_end: str = EVAL_END, root: str | None = None) -> DataFrame:
+    """In-sample, cross-validated and out-of-time AUC side by side, with the power verdict."""
+    labels = prop.out_of_time_labels(spark, data_dir, freeze, eval_end)
+    return validated_model(spark, _features(spark, data_dir, freeze), labels, SPECIFICATION,
+                           root or run_folder(spark, "validation"))[1]
+
+
+def full_model_validation(spark: SparkSession, data_dir: str, freeze: str = FREEZE, eval_end: str = EVAL_END,
+                          root: str | None = None) -> DataFrame:
+    """The full specification, interactions included, fitted and validated; one row."""
+    labels = prop.out_of_time_labels(spark, data_dir, freeze, eval_end)
+    return validation_row(spark, full_model_features(_features(spark, data_dir, freeze)), labels, FULL_SPECIFICATION,
+                          root or run_folder(spark, "full_model"))
+
+
+def holdout_scores(spark: SparkSession, data_dir: str, freeze: str = FREEZE, eval_end: str = EVAL_END,
+                   root: str | None = None) -> DataFrame:
+    """Model scores of the scoreable holdout, written keyed by entity and freeze date."""
+    path = f"{root or run_folder(spark, 'scores')}/holdout_scores"
     features = _features(spark, data_dir, freeze)
-    fit = md.fit_logistic(features, LABEL, CATEGORICAL, NUMERIC)
+    model = rg.fit_logistic(features, LABEL, SPECIFICATION).model
     holdout = _scoreable_holdout(spark, data_dir, freeze, eval_end).select("entity_id", "y_holdout")
-    return fit.score(features.join(holdout, "entity_id"), "score").select(
-        "entity_id", "freeze_date", "score", "y_holdout")
+    scores = model.score(features.join(holdout, "entity_id")).select("entity_id", "freeze_date", "score", "y_holdout")
+    return written_partition(scores, path, freeze)
+
+
+def written_partition(df: DataFrame, path: str, freeze: str) -> DataFrame:
+    """``df`` written below ``path`` in place of its freeze date's earlier rows, and read back."""
+    overwrite_partition(df, path, "freeze_date")
+    return (df.sparkSession.read.schema(df.schema).parquet(path)
+              .filter(F.col("freeze_date") == lit_date(freeze)).select(*df.columns))
+
+
+def register_rescore(spark: SparkSession, data_dir: str, freeze: str = "2024-01-01", model_path: str | None = None,
+                     root: str | None = None) -> DataFrame:
+    """Score the whole register as of ``freeze`` with a saved propensity model.
+
+    The model is loaded, never fitted again; only when no ``model_path`` is given, one is first
+    fitted at the standard freeze date and saved. Entities with a legal form or size that the
+    model has not seen count as the reference level. A rerun replaces the scores of its freeze.
+    """
+    if model_path is None:
+        model_path = run_folder(spark, "model")
+        fit_propensity_model(spark, data_dir).model.save(spark, model_path)
+    scored = rg.load_model(spark, model_path).score(_features(spark, data_dir, freeze))
+    return written_partition(scored.select("entity_id", "freeze_date", "score"),
+                             f"{root or run_folder(spark, 'register_scores')}/scores", freeze)
+
+
+# --- models of other products -----------------------------------------------------------
+
+def catalogued_features(spark: SparkSession, data_dir: str, freeze: str, family: str) -> DataFrame:
+    """Feature snapshot with every order line under the catalogue family of its item.
+
+    A renamed product thus keeps its whole history, whatever family it was sold under.
+    """
+    t = Tables(spark, data_dir)
+    lines = ident.with_catalogue_family(t.order_line, t.catalogue_item)
+    return feat.propensity_features(t.register_entity, t.municipality, t.crm_activity, lines, freeze, family)
+
+
+def renamed_product_model(spark: SparkSession, data_dir: str, family: str = "ARCHIVE", freeze: str = FREEZE,
+                          eval_end: str = EVAL_END, root: str | None = None) -> DataFrame:
+    """The explainable model for a renamed product, with its history recovered; one row.
+
+    ``positives_as_stored`` is how many conversions the stored families alone would show.
+    """
+    stored = prop.propensity_feature_build(spark, data_dir, freeze, family).agg(
+        F.coalesce(F.sum(LABEL), F.lit(0)).cast("long").alias("positives_as_stored"))
+    row = validation_row(spark, catalogued_features(spark, data_dir, freeze, family),
+                         prop.out_of_time_labels(spark, data_dir, freeze, eval_end, family), SPECIFICATION,
+                         root or run_folder(spark, "renamed_product"))
+    return with_totals(row, stored).select("n_rows", "positives_as_stored", *row.columns[1:])
+
+
+#: Sizes in three tiers, for products with few customers.
+SIZE_TIERS = {"0": "0-9", "1-4": "0-9", "5-9": "0-9", "10-19": "10-99", "20-49": "10-99", "50-99": "10-99",
+              "100-249": "100+", "250+": "100+"}
+
+#: Candidates of the reduced specification, all categorical.
+SMALL_SAMPLE_CANDIDATES = ("legal_form_code", "industry_group", "size_tier", "territory_id", "is_public_sector",
+                           "ever_refused", "never_contacted")
+
+
+def small_sample_model(spark: SparkSession, data_dir: str, family: str = "CONNECT", freeze: str = "2024-01-01",
+                       eval_end: str = "2024-07-01", root: str | None = None) -> DataFrame:
+    """A reduced model for a product with few customers; one row.
+
+    Conversions are counted first and allow one parameter per ten. Features are then taken by
+    the strength of their association until that budget is spent, and only these are fitted.
+    """
+    tiers = F.create_map(*[F.lit(x) for pair in SIZE_TIERS.items() for x in pair])
+    features = feat.merge_rare_levels(prop.propensity_feature_build(spark, data_dir, freeze, family), "industry_group", LABEL)
+    features = cut_lineage(features.withColumn("size_tier", F.try_element_at(tiers, F.col("employee_band"))))
+    budget = feat.parameter_budget(features)
+    ranked = feat.select_within_budget(features, SMALL_SAMPLE_CANDIDATES, LABEL, budget)
+    # One row per candidate column.
+    chosen = [r["feature"] for r in ranked.filter("selected").orderBy("rank").collect()]
+    labels = prop.out_of_time_labels(spark, data_dir, freeze, eval_end, family)
+    row = validation_row(spark, features, labels, rg.Specification(categorical=tuple(chosen)),
+                         root or run_folder(spark, "small_sample"))
+    row = with_totals(row, budget.select(F.col("max_defensible_params").alias("parameter_budget")))
+    return row.select("positives", "parameter_budget", F.lit(",".join(chosen)).alias("selected_features"),
+                      *[c for c in row.columns if c not in ("n_rows", "positives", "parameter_budget")])
+
+
+def product_profile_contrast(spark: SparkSession, data_dir: str, flagship: str = FAMILY,
+                             siblings: tuple[str, ...] = ("ARCHIVE", "CONNECT"), freeze: str = "2024-01-01") -> DataFrame:
+    """Coefficients of sibling products beside the flagship's, with a test of each difference."""
+    def terms(family: str) -> DataFrame:
+        fit = rg.fit_logistic(catalogued_features(spark, data_dir, freeze, family), LABEL, SPECIFICATION)
+        return fit.model.terms(spark).select("term", "coefficient", "std_error")
+
+    base = terms(flagship).select("term", F.col("coefficient").alias("flagship_coefficient"),
+                                  F.col("std_error").alias("flagship_error"))
+    rows = None
+    for family in siblings:
+        part = terms(family).withColumn("product_family", F.lit(family))
+        rows = part if rows is None else rows.unionByName(part)
+    z = (F.col("coefficient") - F.col("flagship_coefficient")) / F.sqrt(
+        F.col("std_error") ** 2 + F.col("flagship_error") ** 2)
+    both = F.col("coefficient").isNotNull() & F.col("flagship_coefficient").isNotNull()
+    compared = rows.join(base, "term").select(
+        "product_family", "term", *[F.when(both, F.col(c)).alias(c) for c in ("coefficient", "flagship_coefficient")],
+        z.alias("z"))
+
+    @F.pandas_udf("double")
+    def tail(values: pd.Series) -> pd.Series:
+        return values.map(md.two_sided_p, na_action="ignore")
+
+    return compared.withColumn("p_value", tail("z"))
 
 
 #: Numeric model features screened for variance inflation.
@@ -228,7 +379,7 @@ def value_model_fit(spark: SparkSession, data_dir: str, family: str = FAMILY) ->
                    .withColumn("__log", F.log(F.col("contract_value").cast("double")))
     rows = []
     for spec, target in (("levels", "__level"), ("logs", "__log")):
-        n, n_params, r2 = md.fit_linear(values, target, VALUE_DIMS)
+        n, n_params, r2 = rg.fit_linear(values, target, VALUE_DIMS)
         rows.append((spec, n, n_params, r2))
     return spark.createDataFrame(rows, "spec string, n bigint, n_params bigint, r2 double")
 

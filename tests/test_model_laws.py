@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bizlens.functions.ranking import global_row_number
 from bizlens.operators import modelling as md
+from bizlens.operators import regression as rg
 from bizlens.plans import codebook as cplan
 from bizlens.plans import ledger as lplan
 from bizlens.plans import modelling as mplan
@@ -31,30 +32,39 @@ def irls(x: np.ndarray, y: np.ndarray, iters: int = 100) -> np.ndarray:
     return beta
 
 
+def dense_design(fit, rows) -> tuple[np.ndarray, np.ndarray]:
+    """The fitted columns and the labels of the rows that were not set aside."""
+    design, state = fit.model.design, fit.model.state
+    pdf = rows.select(*rg._model_columns(design.spec), F.col(mplan.LABEL).alias("y")).toPandas()
+    codes, values = design.encode(pdf)
+    x = np.zeros((len(pdf), len(design.terms)))
+    for slot in range(codes.shape[1]):
+        x[np.arange(len(pdf)), codes[:, slot]] += values[:, slot]
+    free = np.isnan(state.outcomes(codes, values))
+    return x[free][:, state.fitted], pdf["y"].to_numpy(float)[free]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_logistic_fit_is_the_maximum_likelihood_solution(spark, data_root, folder):
-    data_dir = f"{data_root}/{folder}"
-    fit = mplan.fit_propensity_model(spark, data_dir)
-    design = fit.design
-    features = mplan._features(spark, data_dir)
-    rows = features.filter(~md._separated_rows(design))
-    cols = [e.alias(t) for t, e in design.columns() if t not in design.aliased]
-    pdf = rows.select(F.col(mplan.LABEL).cast("double").alias("y"), *cols).toPandas()
-    x = np.column_stack([np.ones(len(pdf))] + [pdf[t].to_numpy(float) for t in design.terms])
-    beta = irls(x, pdf["y"].to_numpy(float))
-    got = fit.coefficients()
-    for name, b in zip(["intercept"] + design.terms, beta):
-        assert got[name] == pytest.approx(b, rel=1e-4, abs=1e-6), name
-    table = {r.term: r for r in md.coefficient_table(fit).collect()}
-    assert set(table) == {"intercept"} | set(design.all_terms) | {
-        md.term_name(c, lv) for c, lv_map in design.separated.items() for lv in lv_map}
-    for name in design.aliased:
-        assert table[name].std_error is None
+@pytest.mark.parametrize("spec", ["SPECIFICATION", "FULL_SPECIFICATION"])
+def test_logistic_fit_is_the_maximum_likelihood_solution(spark, data_root, folder, spec):
+    spec, rows = getattr(mplan, spec), mplan.full_model_features(mplan._features(spark, f"{data_root}/{folder}"))
+    fit = rg.fit_logistic(rows, mplan.LABEL, spec)
+    x, y = dense_design(fit, rows)
+    assert np.linalg.matrix_rank(x / np.linalg.norm(x, axis=0)) == x.shape[1]
+    with np.errstate(over="ignore"):
+        p = 1 / (1 + np.exp(-x @ fit.model.state.beta[fit.model.state.fitted]))
+    assert np.abs(x.T @ (y - p)).max() < 1e-4 * max(1, y.sum())
+    if spec == mplan.SPECIFICATION:
+        assert list(fit.model.coefficients().values()) == pytest.approx(list(irls(x, y)), rel=1e-4, abs=1e-6)
+    table = {r.term: r for r in fit.model.terms(spark).collect()}
+    for t, fitted in zip(fit.model.design.terms, fit.model.state.fitted):
+        if not fit.model.design.is_reference(t):
+            assert (table[t.name].coefficient is not None) == fitted
 
 
 def test_is_public_sector_is_aliased_with_legal_forms(spark, sf001):
     fit = mplan.fit_propensity_model(spark, sf001)
-    assert "is_public_sector" in fit.design.aliased
+    assert "is_public_sector" not in fit.model.coefficients()
 
 
 def test_exact_auc_matches_pair_count(spark, sf001):

@@ -125,9 +125,8 @@ def test_latest_report_ignores_the_dates_of_folders_above(spark, scratch_dir):
 
 
 def test_validation_writes_the_scores_it_reports(spark, sf001, scratch_dir):
-    path = os.path.join(scratch_dir, "scores")
-    rows = {r.metric: r for r in mplan.out_of_time_validation(spark, sf001, scores_path=path).collect()}
-    scores = spark.read.parquet(path)
+    rows = {r.metric: r for r in mplan.out_of_time_validation(spark, sf001, root=scratch_dir).collect()}
+    scores = spark.read.parquet(os.path.join(scratch_dir, "holdout_scores"))
     assert scores.count() == rows["out_of_time"].n_rows == scores.select("entity_id", "freeze_date").distinct().count()
     assert scores.agg(F.sum("y_holdout")).first()[0] == rows["out_of_time"].n_positive
 
@@ -152,8 +151,8 @@ def test_refresh_rerun_replaces_only_its_freeze(spark, sf001, scratch_dir):
     assert calls.count() == first
     ranks = calls.agg(F.min("call_rank"), F.max("call_rank"), F.countDistinct("call_rank")).first()
     assert tuple(ranks) == (1, first, first)
-    assert spark.read.parquet(os.path.join(out, "model", "2023-01-01", "terms")).count() > 0
-    assert spark.read.parquet(os.path.join(out, "model", "2023-01-01", "validation")).count() == 3
+    assert spark.read.parquet(os.path.join(out, "runs", "2023-01-01", "model", "terms")).count() > 0
+    assert spark.read.parquet(os.path.join(out, "runs", "2023-01-01", "model", "validation")).count() == 3
 
 
 def test_snapshot_rerun_replaces_only_its_freeze(spark, sf001, scratch_dir):
@@ -166,15 +165,6 @@ def test_snapshot_rerun_replaces_only_its_freeze(spark, sf001, scratch_dir):
     assert first == again and counts == {dt.date(2022, 1, 1): older, dt.date(2023, 1, 1): first}
 
 
-def test_saved_model_reloads_with_terms(spark, sf001, scratch_dir):
-    from pyspark.ml.regression import GeneralizedLinearRegressionModel
-    path = os.path.join(scratch_dir, "model")
-    terms = jobs.save_propensity_model(spark, sf001, path)
-    model = GeneralizedLinearRegressionModel.load(os.path.join(path, "glm"))
-    fitted = terms.filter(F.col("std_error").isNotNull() | (F.col("term") == "intercept")).count()
-    assert len(model.coefficients) + 1 >= fitted > 1
-
-
 def test_published_reports_list_their_tables(spark, sf001, scratch_dir):
     baskets = {r.table: r.rows for r in
                jobs.publish_basket_report(spark, sf001, os.path.join(scratch_dir, "b")).collect()}
@@ -190,5 +180,3 @@ def test_published_reports_list_their_tables(spark, sf001, scratch_dir):
     profiles = spark.read.parquet(os.path.join(scratch_dir, "p", "profiles"))
     assert personas["profiles"] == 6
     assert profiles.agg(F.sum("members")).first()[0] == personas["assignments"]
-    scores = jobs.write_holdout_scores(spark, sf001, os.path.join(scratch_dir, "s"))
-    assert scores.count() == scores.select("entity_id").distinct().count() > 0
