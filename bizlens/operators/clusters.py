@@ -134,18 +134,23 @@ def customer_personas(held: DataFrame, entity: DataFrame, products: Sequence[str
                       seed: int = 7) -> tuple[DataFrame, DataFrame]:
     """Personas by k-means on standardized ownership and firmographics.
 
-    Returns (assignments: customer_id, cluster, distance; profiles: one row per cluster
-    with its member count and the mean of every raw feature).
+    Returns (assignments: customer_id, cluster, distance; profiles: one row per cluster and
+    feature with the cluster's members and the raw feature's mean, null bands left out).
     """
     raw = persona_features(held, entity, products)
     feats = [f"own_{i}" for i in range(len(products))] + ["size_code", "is_public"]
     z = standardize(raw, feats)
     z = z.withColumn("__f", F.array(*[F.col(f"z_{c}") for c in feats]))
     assigned, _ = kmeans_fixed_point(z, "__f", k, seed)
-    names = {f"own_{i}": f"owns {p}" for i, p in enumerate(products)}
-    profiles = (assigned.groupBy("cluster")
-                        .agg(F.count(F.lit(1)).alias("members"),
-                             *[F.avg(c).alias(names.get(c, c)) for c in feats]))
+    names = {**{f"own_{i}": p for i, p in enumerate(products)}, "size_code": "employee_band"}
+    means = assigned.select("cluster", F.explode(F.array(*[
+        F.struct(F.lit(names.get(c, c)).alias("feature"), F.col(c).alias("value")) for c in feats])).alias("f"))
+    profiles = means.groupBy("cluster", "f.feature").agg(F.count(F.lit(1)).alias("members"),
+                                                         F.avg("f.value").alias("mean_value"))
+    held_products = held.select(F.col("product").alias("feature")).distinct()
+    firmographic = F.col("feature").isin("employee_band", "is_public")
+    profiles = profiles.filter(firmographic).unionByName(
+        profiles.filter(~firmographic).join(held_products, "feature", "left_semi"))
     return assigned.select("customer_id", "cluster", "distance"), profiles
 
 

@@ -195,20 +195,63 @@ def cramers_v(df: DataFrame, dims: Sequence[str]) -> DataFrame:
 
 
 def remap_codebook(status: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Apply a legacy-type-to-class mapping and report types with no class or several.
+    """Give every status record the new class of its legacy type.
 
-    ``mapping`` has ``status_type_id`` and ``class_name`` (a type may appear more than
-    once by mistake). One row per status type in use: its record count, the classes it
-    maps to, and ``mapped``, ``unmapped`` or ``ambiguous``.
+    ``mapping`` has ``status_type_id`` and ``class_code`` and may hold mistakes. A record gets a
+    ``class_code`` only when its type has exactly one; ``mapping_issue`` says what is wrong
+    otherwise: ``missing`` (type not mapped), ``null_class`` or ``several``, with all
+    ``classes`` listed.
     """
-    per_type = status.groupBy("status_type_id").agg(F.count(F.lit(1)).alias("records"))
-    classes = (mapping.filter(F.col("class_name").isNotNull())
-                      .groupBy("status_type_id")
-                      .agg(F.array_sort(F.collect_set("class_name")).alias("classes")))
-    out = per_type.join(classes, "status_type_id", "left")
-    n = F.coalesce(F.size("classes"), F.lit(0))
-    return out.select("status_type_id", "records",
-                      F.coalesce("classes", F.array().cast("array<string>")).alias("classes"),
-                      n.cast("long").alias("n_classes"),
-                      F.when(n == 0, "unmapped").when(n == 1, "mapped").otherwise("ambiguous")
-                       .alias("verdict"))
+    classes = mapping.groupBy("status_type_id").agg(F.array_sort(F.collect_set("class_code")).alias("classes"))
+    n = F.size("classes")
+    issue = (F.when(F.col("classes").isNull(), "missing").when(n == 0, "null_class").when(n > 1, "several"))
+    return status.join(classes, "status_type_id", "left").select(
+        *[c for c in status.columns if c not in ("class_code", "mapping_issue", "classes")],
+        F.when(n == 1, F.col("classes")[0]).alias("class_code"), issue.alias("mapping_issue"),
+        F.coalesce("classes", F.array().cast("array<string>")).alias("classes"))
+
+
+def mapping_issues(status: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Types whose records get no class, with their record count, and mapped types not in use."""
+    used = remap_codebook(status, mapping).filter(F.col("mapping_issue").isNotNull()).groupBy(
+        "status_type_id", "mapping_issue", "classes").agg(F.count(F.lit(1)).alias("records"))
+    unused = mapping.join(status, "status_type_id", "left_anti").groupBy("status_type_id").agg(
+        F.lit("not_in_use").alias("mapping_issue"), F.array_sort(F.collect_set("class_code")).alias("classes"),
+        F.lit(0).cast("long").alias("records"))
+    return used.unionByName(unused)
+
+
+#: How long a record was held, as the new classes name it.
+HOLD_TIERS = ((30, "short_hold"), (365, "reservation"))
+
+
+def class_overlap(records: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """How alike two classes are in each attribute, for every pair of classes.
+
+    ``overlap`` adds up, over the attribute's values, the smaller of both classes' shares: 1 when
+    they use the values equally, 0 when they share none. ``same_values`` tells whether both use
+    the same set of values. Null is a value. Only counts per class and value are joined.
+    """
+    cells = records.select("class_code", F.explode(F.array(*[
+        F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("value")) for a in attributes])).alias("c"))
+    cells = cells.groupBy("class_code", "c.attribute", "c.value").agg(F.count(F.lit(1)).alias("n"))
+    sizes = cells.groupBy("class_code", "attribute").agg(F.sum("n").cast("decimal(19,0)").alias("total"),
+                                                         F.count(F.lit(1)).alias("values"))
+
+    def side(df: DataFrame, tag: str) -> DataFrame:
+        return df.select(*[F.col(c).alias(c if c == "attribute" else f"{c}_{tag}") for c in df.columns])
+
+    pairs = side(sizes, "a").join(side(sizes, "b"), "attribute").filter("class_code_a < class_code_b")
+    a, b = side(cells, "a"), side(cells, "b").withColumnRenamed("attribute", "attribute_b")
+    shared = a.join(b, (F.col("attribute") == F.col("attribute_b")) & F.col("value_a").eqNullSafe(F.col("value_b"))
+                    & (F.col("class_code_a") < F.col("class_code_b")))
+    keys = ["attribute", "class_code_a", "class_code_b"]
+    # Shares are compared over a common denominator, so equal ones add up to exactly 1.
+    common = (shared.select(*keys, "n_a", "n_b").join(pairs, keys).groupBy(*keys).agg(
+        F.sum(F.least(F.col("n_a") * F.col("total_b"), F.col("n_b") * F.col("total_a"))).alias("common"),
+        F.count(F.lit(1)).alias("both")))
+    return pairs.join(common, keys, "left").select(
+        F.col("class_code_a").alias("class_a"), F.col("class_code_b").alias("class_b"), "attribute",
+        F.coalesce(F.col("common").cast("double") / (F.col("total_a") * F.col("total_b")).cast("double"),
+                   F.lit(0.0)).alias("overlap"),
+        ((F.coalesce("both", F.lit(0)) == F.col("values_a")) & (F.col("values_a") == F.col("values_b"))).alias("same_values"))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bizlens.functions.common import days_between, exact_pct, lit_date, round_half_away
+from bizlens.functions.common import days_between, exact_pct, in_validity, lit_date, round_half_away
 from bizlens.functions.ranges import has_match_in_range, range_join
 from bizlens.functions.sequences import running_before, with_next
 
@@ -85,6 +85,63 @@ def relative_clock_profile(contract: DataFrame, activity: DataFrame, bin_days: i
                   .withColumn("refusal_rate_pct", exact_pct("refusals", "activities")))
 
 
+def phase_boundaries(profile: DataFrame, all_families: str = "ALL") -> DataFrame:
+    """The two months before contract end at which the refusal rate breaks most, per family.
+
+    ``profile`` is a `relative_clock_profile`; its 12 bins before the end count, for each family
+    and for all together. A break lies between two neighbouring bins. Of the two largest (ties
+    nearer the end), the farther one starts the quiet period and the nearer one the retention
+    period; a single break starts retention.
+    """
+    before = profile.filter(F.col("offset_bin").between(-12, -1)).select(
+        "product_family", "offset_bin", "activities", "refusals")
+    together = before.groupBy(F.lit(all_families).alias("product_family"), "offset_bin").agg(
+        F.sum("activities").alias("activities"), F.sum("refusals").alias("refusals"))
+    # Rates in whole hundredths of a percent, so that equal breaks tie exactly.
+    rates = before.unionByName(together).withColumn(
+        "rate", F.round(exact_pct("refusals", "activities") * 100).cast("long"))
+    clock = Window.partitionBy("product_family").orderBy("offset_bin")
+    steps = (rates.withColumn("previous", F.lag("rate").over(clock))
+                  .withColumn("previous_bin", F.lag("offset_bin").over(clock))
+                  .filter(F.col("previous_bin") == F.col("offset_bin") - 1))
+    largest = Window.partitionBy("product_family").orderBy(F.abs(F.col("rate") - F.col("previous")).desc(),
+                                                           F.col("offset_bin").desc())
+    chosen = steps.withColumn("place", F.row_number().over(largest)).filter("place <= 2")
+    nearest = F.max("offset_bin").over(Window.partitionBy("product_family"))
+    return chosen.select(
+        "product_family", F.when(F.col("offset_bin") == nearest, "retention_start").otherwise("quiet_start").alias("boundary"),
+        (-F.col("offset_bin")).cast("int").alias("months_before_end"),
+        (F.col("previous") / 100).alias("rate_before"), (F.col("rate") / 100).alias("rate_after"))
+
+
+#: Phases in the order in which they decide a customer's card.
+CARD_PHASES = ("retention", "quiet", "open", "post_contract")
+
+
+def card_feed(contract: DataFrame, phased: DataFrame, scores: DataFrame, as_of: str) -> DataFrame:
+    """Per customer: the phase that counts, the action it permits and the product to offer.
+
+    The strictest phase of any contract counts, so nothing is offered while one of them is in
+    its quiet or retention period. The offer is the best-scored product that the customer does
+    not hold on ``as_of``.
+    """
+    day = lit_date(as_of)
+    order = F.array_position(F.array(*[F.lit(p) for p in CARD_PHASES]), F.col("lifecycle_phase"))
+    cards = phased.groupBy("customer_id").agg(
+        F.element_at(F.array(*[F.lit(p) for p in CARD_PHASES]), F.min(order).cast("int")).alias("card_phase"),
+        F.date_add(day, F.min(F.when(F.col("days_to_end") >= 0, F.col("days_to_end")))).alias("next_end"))
+    held = contract.filter(in_validity(day, "valid_from", "valid_to")).select(
+        F.col("customer_id").alias("entity_id"), "product_key").distinct()
+    free = scores.join(held, ["entity_id", "product_key"], "left_anti")
+    best = free.groupBy(F.col("entity_id").alias("customer_id")).agg(F.min(F.struct(
+        F.col("score").isNull().alias("unscored"), (-F.col("score")).alias("minus"), "product_key")).alias("best"))
+    allowed = F.col("card_phase") == "open"
+    return cards.join(best, "customer_id", "left").select(
+        "customer_id", "card_phase", "next_end",
+        F.when(allowed, "upsell_allowed").otherwise("renewal_only").alias("permitted_action"),
+        F.when(allowed, F.col("best.product_key")).alias("offered_product"))
+
+
 def transition_rates(contract: DataFrame, as_of: str, grace_days: int = 90) -> DataFrame:
     """Renewal, win-back, lapse and additional-purchase rates for contracts past their grace.
 

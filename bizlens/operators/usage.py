@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.common import (bounded_broadcast, days_between, exact_pct, hour_of,
-                                      lit_date, lit_ts, monday_of, round_half_away, safe_div,
+                                      lit_date, lit_ts, monday_of, month_of, round_half_away, safe_div,
                                       with_totals)
 from bizlens.functions.sequences import gap_sessions, with_previous
 from bizlens.sources.tables import LOOKUP_ROW_BOUNDS
@@ -110,6 +110,45 @@ def unpriced_services(usage: DataFrame, price_list: DataFrame, window_start: str
                           F.count(F.lit(1)).alias("tx_count")))
 
 
+def charge_audit(usage: DataFrame, price_list: DataFrame, as_of: str) -> DataFrame:
+    """Billed amounts beside what the price list asks, per month, customer and service.
+
+    Prices change at midnight, so usage is added up per day first and priced then. Where
+    several prices cover a moment, the one valid latest counts, then the lowest.
+    """
+    events = distinct_events(usage.select("event_id", "event_ts", "customer_id", "product_key", "metered_units",
+                                          "charged_amount"))
+    day = F.col("event_ts").cast("date")
+    # Both ends of an interval are inclusive midnights, so midnight itself is priced apart.
+    moment = F.when(F.col("event_ts") == day.cast("timestamp_ntz"), F.lit(0)).otherwise(F.lit(1))
+    both = F.col("metered_units").isNotNull() & F.col("charged_amount").isNotNull()
+    keys = ["service_key", "day", "after_midnight"]
+    days = events.groupBy("customer_id", F.col("product_key").alias("service_key"), day.alias("day"),
+                          moment.alias("after_midnight")).agg(
+        F.count(F.lit(1)).alias("events"), F.sum("charged_amount").alias("charged"),
+        F.sum(F.when(both, F.col("charged_amount"))).alias("comparable"),
+        F.sum(F.when(both, F.col("metered_units"))).cast("decimal(20,0)").alias("units"))
+    prices = bounded_broadcast(price_list.select(
+        F.col("service_key").alias("__service"), "valid_from", F.coalesce("valid_to", lit_date(as_of)).alias("__to"),
+        "unit_price"), LOOKUP_ROW_BOUNDS["price_list"])
+    covers = ((F.col("service_key") == F.col("__service")) & (F.col("valid_from") <= F.col("day"))
+              & (F.date_add("day", F.col("after_midnight")) <= F.col("__to")))
+    listed = days.select(*keys).distinct().join(prices, covers).groupBy(*keys).agg(
+        F.max(F.struct("valid_from", (-F.col("unit_price")).alias("minus"))).alias("price"))
+    priced = days.join(listed, keys, "left").withColumn("list_price", -F.col("price.minus"))
+    covered, money = F.col("list_price").isNotNull(), "decimal(28,6)"
+
+    def total(value):
+        return F.coalesce(F.sum(value).cast(money), F.lit(0).cast(money))
+
+    return priced.groupBy(month_of("day").alias("period"), "customer_id", "service_key").agg(
+        F.sum("events").alias("events"), total(F.when(covered, F.col("comparable"))).alias("charged_amount"),
+        total(F.col("units") * F.col("list_price")).alias("list_amount"),
+        total(F.when(~covered, F.col("charged"))).alias("unpriced_amount")).select(
+        "period", "customer_id", "service_key", "events", "charged_amount", "list_amount",
+        (F.col("charged_amount") - F.col("list_amount")).cast(money).alias("difference"), "unpriced_amount")
+
+
 def locate_price_change(tx: DataFrame) -> DataFrame:
     """Per service, the largest relative price jump between consecutive transactions.
 
@@ -232,6 +271,28 @@ def weekly_consumption(usage: DataFrame, week_start: str) -> DataFrame:
         exact_pct(change, "billable_units_prev", 1).alias("pct_change"))
 
 
+def late_adjustments(usage: DataFrame, run_hour: int = 8) -> DataFrame:
+    """Usage per week, customer and product that was not yet known when its report was run.
+
+    A week's report runs on the Monday after it at ``run_hour``. An event belongs to the week
+    it happened in, and is late when it reached the log at or after that run. Only lines with
+    late events are returned, with what the report could show beside what it missed.
+    """
+    events = distinct_events(usage.select("event_id", "event_ts", "ingest_ts", "customer_id", "product_key",
+                                          "billable_units"))
+    week = monday_of("event_ts")
+    run = F.date_add(week, 7).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(run_hour))
+    late = F.col("ingest_ts") >= run
+    units = F.col("billable_units")
+    lines = (events.groupBy(week.alias("week_start"), "customer_id", "product_key")
+                   .agg(F.coalesce(F.sum(F.when(~late, units)), F.lit(0)).cast("long").alias("reported_units"),
+                        F.count(F.when(late, 1)).alias("late_requests"),
+                        F.coalesce(F.sum(F.when(late, units)), F.lit(0)).cast("long").alias("late_units"))
+                   .filter("late_requests > 0"))
+    return lines.withColumn("understated_pct", exact_pct(
+        "late_units", F.col("reported_units") + F.col("late_units"), 1))
+
+
 def customer_events(usage: DataFrame, customer_id: int) -> DataFrame:
     return distinct_events(usage.filter(F.col("customer_id") == customer_id))
 

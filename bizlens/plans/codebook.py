@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.operators import codebook as cb
+from bizlens.session import run_folder
+from bizlens.sources.sinks import publish_tables
 from bizlens.sources.tables import Tables
 
 WINDOW_START = "2019-01-01"
@@ -59,13 +61,21 @@ def review_scheme(spark: SparkSession, data_dir: str) -> DataFrame:
     return cb.cramers_v(status, SCHEME_DIMENSIONS)
 
 
-def remap_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map every status record to a duration class and report types with no class or several.
-
-    The mapping is the codebook profile's tier per type, derived from records since
-    2019; it is applied to all records, so types used only before then show as unmapped.
-    """
-    status = Tables(spark, data_dir).account_status
-    mapping = cb.codebook_profile(_durations(spark, data_dir)).select(
-        "status_type_id", F.col("duration_tier").alias("class_name"))
-    return cb.remap_codebook(status, mapping)
+def remap_codebook(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every status record with its new class, published beside the types that get none."""
+    t = Tables(spark, data_dir)
+    root = root or run_folder(spark, "remapped_codebook")
+    publish_tables({"records": cb.remap_codebook(t.account_status, t.status_class_map),
+                    "issues": cb.mapping_issues(t.account_status, t.status_class_map)}, root)
+    return spark.read.parquet(f"{root}/records")
+
+
+def class_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the data can tell the new status classes apart, attribute by attribute."""
+    t = Tables(spark, data_dir)
+    classes = cb.remap_codebook(t.account_status, t.status_class_map).filter(F.col("class_code").isNotNull())
+    records = classes.join(_durations(spark, data_dir).select("status_id", "duration_days"), "status_id")
+    tier = F.lit("long_term_assignment")
+    for days, name in reversed(cb.HOLD_TIERS):
+        tier = F.when(F.col("duration_days") <= days, name).otherwise(tier)
+    return cb.class_overlap(records.withColumn("duration_tier", tier), (*SCHEME_DIMENSIONS, "duration_tier"))

@@ -8,12 +8,10 @@ run's output by accident.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.functions.common import monday_of, with_totals
+from bizlens.functions.common import with_totals
 from bizlens.functions.ranking import global_row_number
 from bizlens.operators import features as feat
 from bizlens.operators import load as ld
@@ -70,12 +68,13 @@ def nightly_load_and_reconcile(spark: SparkSession, data_dir: str, load_from: st
     """Guarded load with its skip report, then the ledger reconciliation, in one control row.
 
     Findings are written as dated outputs below ``out_root`` (``<report>/run_date=...``);
-    the ledger is only read. A second run over the same inputs loads nothing.
+    the ledger is only read. A second run over the same inputs loads nothing. The date is
+    ``run_date``, or else the day of the newest activity, so a restart repeats its outputs.
     """
     t = Tables(spark, data_dir)
     target = target_path or run_folder(spark, "activity_fact")
     out = (out_root or run_folder(spark, "nightly")).rstrip("/")
-    day = run_date or dt.date.today().isoformat()
+    day = run_date or str(t.crm_activity.agg(F.max(F.col("loaded_at").cast("date"))).first()[0] or load_from[:10])
     candidates = ld.activity_candidates(t.crm_activity, load_from)
     loadable, skipped = ld.split_by_parent(candidates, t.register_entity)
     loaded = ld.append_facts(loadable, target)
@@ -145,80 +144,6 @@ def weekly_usage_report(spark: SparkSession, data_dir: str, week_start: str = up
                  .filter(F.col("week_start") == F.lit(week_start).cast("date")).select(*columns))
 
 
-def backfill_weekly_history(spark: SparkSession, data_dir: str, history_path: str,
-                            manifest_path: str) -> DataFrame:
-    """Write every week's usage report as its own period partition, with manifest rows."""
-    all_weeks = us.weekly_consumption_all(Tables(spark, data_dir).usage_event)
-    all_weeks.write.mode("error").partitionBy("week_start").parquet(history_path)
-    written = spark.read.parquet(history_path)
-    manifest = (written.groupBy("week_start").agg(F.count(F.lit(1)).alias("rows"))
-                       .select(F.lit("weekly_usage_report").alias("table"),
-                               F.lit(history_path).alias("path"),
-                               F.col("week_start").cast("string").alias("period"), "rows"))
-    manifest.write.mode("append").parquet(manifest_path)
-    return spark.read.parquet(manifest_path)
-
-
-def evidence_gaps(spark: SparkSession, data_dir: str, history_path: str | None = None,
-                  manifest_path: str | None = None) -> DataFrame:
-    """Weeks of the usage period whose report was never produced or never recorded.
-
-    Without a history, one is built first from the usage table (every week), so the check
-    runs against real produced evidence.
-    """
-    usage = Tables(spark, data_dir).usage_event
-    if history_path is None:
-        root = run_folder(spark, "weekly_report")
-        history_path, manifest_path = f"{root}/history", f"{root}/manifest"
-        backfill_weekly_history(spark, data_dir, history_path, manifest_path)
-    span = usage.agg(monday_of(F.min("event_ts")).alias("a"),
-                     monday_of(F.max("event_ts")).alias("b"))
-    expected = span.select(F.explode(F.sequence("a", "b", F.expr("INTERVAL 7 DAYS")))
-                           .alias("week_start"))
-    produced = spark.read.parquet(history_path).select("week_start")
-    recorded = (spark.read.parquet(manifest_path).filter(F.col("table") == "weekly_usage_report")
-                     .select(F.col("period").cast("date").alias("week_start")))
-    return vf.evidence_gaps(expected, produced, recorded)
-
-
-def publish_dated_reports(spark: SparkSession, data_dir: str, root: str) -> None:
-    """Write each week's usage report as CSV under a folder named with the week's date."""
-    weeks = us.weekly_consumption_all(Tables(spark, data_dir).usage_event)
-    (weeks.withColumn("report", F.concat(F.lit("usage_report_"), F.col("week_start").cast("string")))
-          .repartition("report").write.mode("error").partitionBy("report")
-          .option("header", True).csv(root))
-
-
-def latest_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Rows of the newest usage report, chosen by the date in its name."""
-    if root is None:
-        root = run_folder(spark, "dated_reports")
-        publish_dated_reports(spark, data_dir, root)
-    return vf.latest_report(spark, root).drop("week_start")
-
-
-#: Asserted layout of the headerless metric report: position -> (name, type).
-METRIC_REPORT_LAYOUT = {0: ("week_start", "date"), 1: ("product_key", "string"),
-                        2: ("billable_units", "bigint")}
-
-
-def cross_report_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly billable units per product: the usage report history against the metric report.
-
-    The metric report is published as a headerless CSV and read back by the asserted
-    column positions; the history is read by name. One row per week and product.
-    """
-    usage = Tables(spark, data_dir).usage_event
-    root = run_folder(spark, "report_consistency")
-    us.weekly_consumption_all(usage).write.partitionBy("week_start").parquet(f"{root}/history")
-    (us.weekly_metric_values(usage, "1900-01-01").select("week_start", "product_key",
-                                                          "billable_units")
-       .write.option("header", False).csv(f"{root}/metrics"))
-    a = spark.read.parquet(f"{root}/history")
-    b = vf.read_by_position(spark, f"{root}/metrics", METRIC_REPORT_LAYOUT)
-    return vf.cross_report_consistency(a, b, ["week_start", "product_key"], "billable_units")
-
-
 def weekly_report_verification(spark: SparkSession, data_dir: str,
                                week_start: str = uplan.CHECK_WEEK,
                                out_path: str | None = None) -> DataFrame:
@@ -319,24 +244,23 @@ def write_recommendations(spark: SparkSession, data_dir: str, path: str | None =
 
 
 def publish_price_drift_report(spark: SparkSession, data_dir: str, root: str,
-                               report_date: str | None = None) -> DataFrame:
+                               report_date: str = uplan.AS_OF) -> DataFrame:
     """Hourly step verdicts and unpriced-service findings as one dated report."""
-    day = report_date or dt.date.today().isoformat()
     return publish_tables({"hourly_verdicts": uplan.usage_price_drift_check(spark, data_dir),
                            "unpriced_services": uplan.unpriced_services(spark, data_dir)},
-                          f"{root.rstrip('/')}/report_date={day}")
+                          f"{root.rstrip('/')}/report_date={report_date}")
 
 
 def write_price_drift(spark: SparkSession, data_dir: str, root: str | None = None,
-                      report_date: str | None = None) -> DataFrame:
+                      report_date: str = uplan.AS_OF) -> DataFrame:
     """Publish the price drift report (to a fresh folder by default) and return its verdicts."""
-    root, day = root or run_folder(spark, "price_drift"), report_date or dt.date.today().isoformat()
-    publish_price_drift_report(spark, data_dir, root, day)
-    return spark.read.parquet(f"{root}/report_date={day}/hourly_verdicts")
+    root = root or run_folder(spark, "price_drift")
+    publish_price_drift_report(spark, data_dir, root, report_date)
+    return spark.read.parquet(f"{root}/report_date={report_date}/hourly_verdicts")
 
 
 def publish_personas(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    """Persona assignments and one profile row per cluster (member count, feature means)."""
+    """Persona assignments and, per cluster and feature, member count and mean."""
     assigned, profiles = mplan.persona_model(spark, data_dir)
     return publish_tables({"assignments": assigned, "profiles": profiles}, root)
 
@@ -348,6 +272,13 @@ def write_personas(spark: SparkSession, data_dir: str, root: str | None = None)
     return spark.read.parquet(f"{root}/assignments")
 
 
+def persona_profiles(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the personas and return their profiles: size and mean of every feature."""
+    root = root or run_folder(spark, "personas")
+    publish_personas(spark, data_dir, root)
+    return spark.read.parquet(f"{root}/profiles")
+
+
 def write_conversions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Resolved conversion dates written as a table (a fresh folder when no path)."""
     conversions = prop.conversion_date_resolution(spark, data_dir)

@@ -39,6 +39,11 @@ def relative_clock_profile(spark: SparkSession, data_dir: str, bin_days: int = 3
     return lc.relative_clock_profile(t.contract, t.crm_activity, bin_days, reach)
 
 
+def phase_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months before contract end at which customers' refusals break, per family and overall."""
+    return lc.phase_boundaries(relative_clock_profile(spark, data_dir))
+
+
 def transition_rates(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
                      grace_days: int = 90) -> DataFrame:
     """Renewal, win-back, lapse and additional-purchase rates per family."""

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import pandas as pd
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.functions.common import exact_pct, lit_date, small_key_list, strip_blanks, with_totals
 from bizlens.functions.ranges import has_match_in_range
+from bizlens.functions.ranking import global_row_number
 from bizlens.operators import baskets as bk
 from bizlens.operators import clusters as cl
 from bizlens.operators import features as feat
@@ -314,6 +316,46 @@ def call_list(spark: SparkSession, data_dir: str, freeze: str = FREEZE) -> DataF
     return ranked.select("call_rank", "entity_id", "score", "territory_id")
 
 
+def ranking_experiment(spark: SparkSession, data_dir: str, path: str | None = None, salt: str = "ranking") -> DataFrame:
+    """Every prospect on the call list in an arm of the test of the ranking, written as a table.
+
+    Neighbours on a territory's list form pairs, and a coin that depends only on the better
+    prospect's id and ``salt`` decides which of both is called in list order.
+    """
+    calls = call_list(spark, data_dir)
+    # Territories are few and large, so places are numbered across partitions.
+    territory = F.coalesce("territory_id", F.lit(-1))
+    placed = global_row_number(calls.withColumn("territory", territory), [("call_rank", False)], "place",
+                               partition_by=["territory"])
+    pair = F.floor((F.col("place") + 1) / 2).cast("long")
+    first = placed.filter("place % 2 = 1").select("territory", pair.alias("pair_number"), F.col("entity_id").alias("first"))
+    heads = F.pmod(F.xxhash64(F.lit(salt), "first"), F.lit(2)) == 0
+    arms = placed.withColumn("pair_number", pair).join(first, ["territory", "pair_number"]).select(
+        "entity_id", "territory_id", "pair_number",
+        F.when(heads == (F.col("place") % 2 == 1), "ranking").otherwise("practice").alias("arm"))
+    path = path or run_folder(spark, "ranking_experiment")
+    arms.write.mode("overwrite").parquet(path)
+    return spark.read.schema(arms.schema).parquet(path)
+
+
+def conversion_forecast(spark: SparkSession, data_dir: str, freeze: str = FREEZE, eval_end: str = EVAL_END) -> DataFrame:
+    """Calibrated conversion probability of every scored entity that is still a prospect.
+
+    The calibration is the non-decreasing function of the stored score that fits the holdout's
+    outcomes best. It is fitted to one weighted row per distinct score.
+    """
+    scored = cut_lineage(_stored_scores(Tables(spark, data_dir), freeze).filter(F.col("score").isNotNull()).join(
+        _scoreable_holdout(spark, data_dir, freeze, eval_end).select("entity_id", "y_holdout"), "entity_id"))
+    rates = scored.groupBy("score").agg(F.avg(F.col("y_holdout").cast("double")).alias("rate"),
+                                        F.count(F.lit(1)).cast("double").alias("n"))
+    if rates.isEmpty():
+        return scored.select("entity_id", "score", F.lit(None).cast("double").alias("conversion_probability"))
+    curve = IsotonicRegression(featuresCol="score", labelCol="rate", weightCol="n",
+                               predictionCol="conversion_probability").fit(rates)
+    calibrated = curve.transform(rates).select("score", "conversion_probability")
+    return scored.filter("y_holdout = 0").join(calibrated, "score").select("entity_id", "score", "conversion_probability")
+
+
 def whitespace_prospects(spark: SparkSession, data_dir: str, top_n: int = 1000,
                          dormant_days: int = 365, as_of: str = AS_OF) -> DataFrame:
     """Top of the call list split into never contacted, dormant and active prospects."""

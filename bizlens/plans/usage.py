@@ -40,6 +40,12 @@ def unpriced_services(spark: SparkSession, data_dir: str, window_start: str = WI
     return us.unpriced_services(t.usage_event, t.price_list, window_start, as_of)
 
 
+def usage_charge_audit(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Billed amounts against the price list per month, customer and service."""
+    t = Tables(spark, data_dir)
+    return us.charge_audit(t.usage_event, t.price_list, as_of)
+
+
 def locate_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moment of the largest unit-price jump per service."""
     return us.locate_price_change(_tx(spark, data_dir))

@@ -75,6 +75,16 @@ SCHEMAS: dict[str, dict[str, T.DataType]] = {
         "applied_by_role": S, "account_type": S, "sales_stage": S, "outcome": S,
         "valid_from": D, "valid_to": D,
     },
+    "status_class_map": {"status_type_id": L, "class_code": S},
+    "report_line": {
+        "report_line_id": L, "file_path": S, "modified_at": TS, "customer_id": L,
+        "product_key": S, "request_count": L, "billable_units": L, "active_users": L,
+    },
+    "evidence_value": {
+        "evidence_id": L, "week_start": D, "customer_id": L, "product_key": S,
+        "column_position": L, "metric_value": L, "recorded_at": TS,
+    },
+    "report_column": {"column_position": L, "column_name": S},
 }
 
 #: Fixed-size lookup tables and the most rows each may hold before a broadcast is refused.

@@ -146,7 +146,12 @@ def test_persona_kmeans_laws(spark, sf001):
     feats = [f"own_{i}" for i in range(len(products))] + ["size_code", "is_public"]
     z = cl.standardize(raw, feats).withColumn("__f", F.array(*[F.col(f"z_{c}") for c in feats]))
     _kmeans_laws(assigned.toPandas(), z.select("customer_id", "__f").toPandas(), "customer_id", 6)
-    assert profiles.agg(F.sum("members")).first()[0] == assigned.count()
+    table = profiles.toPandas()
+    assert set(table.groupby("feature").members.sum()) == {assigned.count()}
+    assert set(table.groupby("cluster").feature.count()) == {table.feature.nunique()}
+    owners = held.groupBy("product").agg(F.countDistinct("customer_id").alias("n")).toPandas().set_index("product").n
+    sums = (table.members * table.mean_value).groupby(table.feature).sum()
+    assert all(sums[p] == pytest.approx(n, rel=1e-6) for p, n in owners.items())
 
 
 def test_status_type_kmeans_laws(spark, sf001):

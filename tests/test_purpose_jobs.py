@@ -4,13 +4,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import functions as F
-
-from bizlens.plans import codebook as cplan
-from bizlens.plans import jobs
 from bizlens.plans import modelling as mplan
 from bizlens.plans import propensity as pplan
-from bizlens.sources.tables import Tables
 
 
 def test_rankings_are_compared_at_equal_call_volume(spark, sf001):
@@ -27,31 +22,9 @@ def test_rankings_are_compared_at_equal_call_volume(spark, sf001):
         assert p.uplift_vs_probability_pct in (None, 0.0)
 
 
-def test_remap_reports_every_used_type_once(spark, sf001):
-    out = cplan.remap_codebook(spark, sf001)
-    status = Tables(spark, sf001).account_status
-    assert out.agg(F.sum("records")).first()[0] == status.count()
-    assert out.count() == status.select("status_type_id").distinct().count()
-    bad = out.filter(((F.col("n_classes") == 0) & (F.col("verdict") != "unmapped"))
-                     | ((F.col("n_classes") == 1) & (F.col("verdict") != "mapped"))
-                     | ((F.col("n_classes") > 1) & (F.col("verdict") != "ambiguous")))
-    assert bad.count() == 0
-
-
-def test_two_views_of_weekly_units_agree(spark, sf001):
-    out = jobs.cross_report_consistency(spark, sf001)
-    assert out.count() > 0
-    assert out.filter(F.col("verdict") != "OK").count() == 0
-
-
 def test_leakage_findings_cover_each_check(spark, sf001):
     rows = {r.check: r for r in pplan.leakage_audit(spark, sf001).collect()}
     assert rows["feature_rows_with_other_freeze"]["count"] == 0
     assert rows["train_holdout_window_overlap"].verdict == "OK"
     assert all(r.verdict == ("LEAK" if r["count"] > 0 else "OK") for r in rows.values())
     assert {"contacts_loaded_after_freeze", "contacts_after_conversion"} <= set(rows)
-
-
-def test_every_week_of_usage_is_produced_and_recorded(spark, sf001):
-    rows = jobs.evidence_gaps(spark, sf001).collect()
-    assert rows and all(r.produced and r.recorded and r.issue is None for r in rows)

@@ -13,6 +13,7 @@ from bizlens.plans import ledger as led
 from bizlens.plans import lifecycle as lcy
 from bizlens.plans import modelling as mdl
 from bizlens.plans import propensity as prop
+from bizlens.plans import reports as rep
 from bizlens.plans import usage as use
 from tests.oracle import assert_same_rows
 
@@ -90,6 +91,13 @@ JOBS = {
     "select_within_budget": prop.select_within_budget,
     "review_scheme": cbk.review_scheme,
     "weekly_report_verification": jobs.weekly_report_verification,
+    "late_usage_adjustments": rep.late_usage_adjustments,
+    "product_revenue_report": rep.product_revenue_report,
+    "crm_card_feed": rep.crm_card_feed,
+    "phase_boundaries": lcy.phase_boundaries,
+    "class_overlap": cbk.class_overlap,
+    "usage_charge_audit": use.usage_charge_audit,
+    "customer_count_reconciliation": led.customer_count_reconciliation,
 }
 
 

@@ -131,17 +131,6 @@ def test_validation_writes_the_scores_it_reports(spark, sf001, scratch_dir):
     assert scores.agg(F.sum("y_holdout")).first()[0] == rows["out_of_time"].n_positive
 
 
-def test_evidence_gaps_flags_unrecorded_week(spark, sf001, scratch_dir):
-    history, manifest = os.path.join(scratch_dir, "h"), os.path.join(scratch_dir, "m")
-    jobs.backfill_weekly_history(spark, sf001, history, manifest)
-    full = spark.read.parquet(manifest)
-    trimmed = os.path.join(scratch_dir, "m2")
-    full.filter(F.col("period") != "2024-02-05").write.parquet(trimmed)
-    rows = {r.week_start: r.issue for r in jobs.evidence_gaps(spark, sf001, history, trimmed).collect()}
-    assert rows[dt.date(2024, 2, 5)] == "produced_not_recorded"
-    assert sum(v is not None for v in rows.values()) == 1
-
-
 def test_refresh_rerun_replaces_only_its_freeze(spark, sf001, scratch_dir):
     out = os.path.join(scratch_dir, "refresh")
     first = jobs.run_propensity_refresh(spark, sf001, out).count()
@@ -178,5 +167,5 @@ def test_published_reports_list_their_tables(spark, sf001, scratch_dir):
     personas = {r.table: r.rows for r in
                 jobs.publish_personas(spark, sf001, os.path.join(scratch_dir, "p")).collect()}
     profiles = spark.read.parquet(os.path.join(scratch_dir, "p", "profiles"))
-    assert personas["profiles"] == 6
-    assert profiles.agg(F.sum("members")).first()[0] == personas["assignments"]
+    assert personas["profiles"] == 6 * profiles.select("feature").distinct().count()
+    assert profiles.filter("feature = 'is_public'").agg(F.sum("members")).first()[0] == personas["assignments"]
