@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,17 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def free_names(df: DataFrame, count: int) -> list[str]:
+    """Column names that ``df`` does not use, for columns that are only needed on the way."""
+    taken = {c.lower() for c in df.columns}
+    return [n for n in (f"_{i}" for i in range(len(taken) + count)) if n not in taken][:count]
+
+
 def document_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     """16 bytes that stand for a row's id and text together.
 

@@ -15,7 +15,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.llm.common import document_key, table
+from bizlens.llm.common import document_key, free_names, let, table
 
 #: Word offsets that each seed hashes.
 MASKS = ((0, 1, 2, 4, 7, 8), (0, 3, 4, 5, 7, 9))
@@ -40,17 +40,20 @@ def whole_masks(length: int, replaced: int) -> list[tuple[int, ...]]:
             for left_out in combinations(range(parts), replaced)]
 
 
-def _seeds(rows: DataFrame, words: str, keep: list[str], masks: list[tuple[int, ...]]) -> DataFrame:
-    """A row for each place in ``words`` and mask: the kept columns, ``at`` and ``seed``."""
+def _seeds(rows: DataFrame, words: str, key: str, masks: list[tuple[int, ...]]) -> DataFrame:
+    """A row for each place in ``words`` and mask: ``key``, ``at`` and ``seed``, never the words."""
     shortest = min(mask[-1] for mask in masks) + 1
-    here = []
-    for mask in masks:
-        seed = F.xxhash64(*[F.get(F.col(words), F.col("at") + o) for o in mask])
-        here.append(seed if mask[-1] < shortest else F.when(F.col("at") < F.size(words) - mask[-1], seed))
-    return (rows.where(F.size(words) >= shortest)
-                .select(*keep, F.posexplode(words).alias("at", "_word"))
-                .where(F.col("at") <= F.size(words) - shortest)
-                .select(*keep, "at", F.explode(F.array(*here)).alias("seed")).where("seed is not null"))
+
+    def here(at: Column) -> Column:
+        seeds = []
+        for mask in masks:
+            seed = F.xxhash64(*[F.get(F.col(words), at + o) for o in mask])
+            seeds.append(seed if mask[-1] < shortest else F.when(at < F.size(words) - mask[-1], seed))
+        return F.struct(at.alias("at"), F.array(*seeds).alias("seeds"))
+
+    places = F.sequence(F.lit(0), F.size(words) - shortest)
+    return (rows.where(F.size(words) >= shortest).select(key, F.inline(F.transform(places, here)))
+                .select(key, "at", F.explode("seeds").alias("seed")).where("seed is not null"))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13,
@@ -70,47 +73,51 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     spaced = window >= MASKS_WINDOW and max_replaced <= MASKS_REPLACED
     masks = list(MASKS) if spaced else whole_masks(window, max_replaced)
     size = F.size("item")
-    seeds = _seeds(items.where(size >= window), "item", ["item", "item_key"], masks)
+    seeds = _seeds(items.where(size >= window), "item", "item_key", masks)
     lengths = items.where(size.between(1, window - 1)).select(size.alias("n")).distinct().collect()
     for n, in lengths:
         whole = whole_masks(n, n * max_replaced // window)
-        seeds = seeds.unionByName(_seeds(items.where(size == n), "item", ["item", "item_key"], whole).where("at = 0"))
+        seeds = seeds.unionByName(_seeds(items.where(size == n), "item", "item_key", whole).where("at = 0"))
         masks += [mask for mask in whole if mask not in masks]
-    seeds = seeds.drop("item").withColumnRenamed("at", "item_at")
+    seeds = seeds.withColumnRenamed("at", "item_at")
     blocks = max(1, math.ceil(seeds.count() / BLOCK_SEEDS))
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
+    texts = docs.select(document_key(doc_id, text).alias("doc_key"), F.col(doc_id).alias("doc_id"),
                         plain_words(text).alias("words"))
     found = None
     for block in range(blocks):
         mine = F.pmod(F.col("item_key"), F.lit(blocks)) == block
-        # The size of both sides is bounded by BLOCK_SEEDS.
-        hits = (_seeds(texts, "words", ["doc_id", "text", "words"], masks)
-                .join(F.broadcast(seeds.where(mine)), "seed")
-                .join(F.broadcast(items.where(mine)), "item_key")
-                .withColumn("start", F.col("at") - F.col("item_at")))
-        pairs = _verified(hits, window, max_replaced)
+        # The size of both sides is bounded by BLOCK_SEEDS. Only keys and places pass through
+        # the join; a document's words are fetched once per item that it may contain.
+        hits = (_seeds(texts, "words", "doc_key", masks).join(F.broadcast(seeds.where(mine)), "seed")
+                .groupBy("doc_key", "item_key").agg(F.collect_set(F.col("at") - F.col("item_at")).alias("starts"))
+                .join(F.broadcast(items.where(mine)), "item_key"))
+        pairs = _verified(texts.join(hits, "doc_key"), window, max_replaced)
         found = pairs if found is None else found.unionByName(pairs)
     return found
 
 
 def _verified(hits: DataFrame, window: int, max_replaced: int) -> DataFrame:
-    """Hits whose alignment holds a window of nearly equal words; the best one of each pair."""
-    low = F.greatest(F.lit(0), -F.col("start"))
-    high = F.least(F.size("item"), F.size("words") - F.col("start"))
-    length = F.least(F.lit(window), F.size("item"))
-    allowed = F.floor(length * max_replaced / window)
-    equal = F.transform(F.sequence(low, high - 1), lambda i: F.when(
-        F.get(F.col("words"), i + F.col("start")) == F.get(F.col("item"), i), 1).otherwise(0))
+    """Pairs with an alignment that holds a window of nearly equal words, and the best one."""
+    words, item = F.col("words"), F.col("item")
+    length = F.least(F.lit(window), F.size(item))
+    least = length - F.floor(length * max_replaced / window)
     total = lambda a: F.aggregate(a, F.lit(0), lambda x, y: x + y)
-    near = F.exists(F.sequence(F.lit(1), F.size("equal") - F.col("length") + 1),
-                    lambda s: total(F.slice("equal", s, F.col("length"))) >= F.col("length") - allowed)
-    best = (hits.where(high - low >= length)
-                .withColumn("equal", equal).withColumn("length", length).where(near)
-                .select(document_key().alias("doc_key"), "doc_id", "item_id",
-                        F.struct(total(F.col("equal")).alias("matched_words"),
-                                 F.size("item").alias("item_words"),
-                                 F.col("start").alias("first_word")).alias("fit")))
-    return (best.groupBy("doc_key", "doc_id", "item_id").agg(F.max("fit").alias("fit"))
+
+    def fit(start: Column) -> Column:
+        low, high = F.greatest(F.lit(0), -start), F.least(F.size(item), F.size(words) - start)
+        equal = F.transform(F.sequence(low, high - 1), lambda i: F.when(
+            F.get(words, i + start) == F.get(item, i), 1).otherwise(0))
+
+        def judged(equal: Column) -> Column:
+            near = F.exists(F.sequence(F.lit(1), F.size(equal) - length + 1),
+                            lambda s: total(F.slice(equal, s, length)) >= least)
+            return F.when(near, F.struct(total(equal).alias("matched_words"), F.size(item).alias("item_words"),
+                                         start.alias("first_word")))
+
+        return F.when(high - low >= length, let(equal, judged))
+
+    best = hits.select("doc_key", "doc_id", "item_id", F.array_max(F.transform("starts", fit)).alias("fit"))
+    return (best.where("fit is not null").groupBy("doc_key", "doc_id", "item_id").agg(F.max("fit").alias("fit"))
                 .select("doc_key", "doc_id", "item_id", "fit.item_words", "fit.matched_words",
                         "fit.first_word"))
 
@@ -118,7 +125,7 @@ def _verified(hits: DataFrame, window: int, max_replaced: int) -> DataFrame:
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that share no passage with the benchmark, all columns unchanged."""
     leaked = benchmark_overlaps(docs, benchmark).select("doc_key").distinct()
-    key = "_document_key"
+    key, = free_names(docs, 1)
     return (docs.withColumn(key, document_key())
                 .join(leaked.withColumnRenamed("doc_key", key), key, "left_anti").drop(key))
 

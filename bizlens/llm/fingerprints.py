@@ -14,11 +14,12 @@ nothing is shuffled.
 from __future__ import annotations
 
 import random
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bizlens.llm.common import let
+
 BINS = 256
 BITS = 8
 SHINGLE_WORDS = 5
@@ -42,11 +43,6 @@ _INVERSES = [pow(step, -1, BINS) for step in _STEPS]
 _FIRST_ASKED = [(start + step * turn) % BINS for start, step in zip(_STARTS, _STEPS) for turn in range(_DIRECT_ASKS)]
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _numbers(values: list[int]) -> Column:
     return F.array(*[F.lit(v) for v in values])
 
@@ -54,7 +50,7 @@ def _numbers(values: list[int]) -> Column:
 def shingle_hashes(text: Column) -> Column:
     """Hashes of all runs of five words; a text of fewer words is one run, an empty one too."""
     words = F.split(F.btrim(F.coalesce(text, F.lit("")), F.lit(_BLANKS)), r"[\x20\x09-\x0D]+")
-    return _let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: F.transform(
+    return let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(h) - SHINGLE_WORDS, F.lit(0))),
         lambda i: F.xxhash64(*[F.get(h, i + j) for j in range(SHINGLE_WORDS)])))
 
@@ -64,7 +60,7 @@ def _smallest_by_bin(hashes: Column) -> Column:
 
     Bins are the top bits of the hashes, so sorting brings each bin together and puts them in order.
     """
-    smallest = _let(F.sort_array(F.concat(hashes, _numbers(_EMPTY))), lambda s: F.filter(
+    smallest = let(F.sort_array(F.concat(hashes, _numbers(_EMPTY))), lambda s: F.filter(
         s, lambda x, i: F.coalesce(F.shiftright(x.bitwiseXOR(F.get(s, i - 1)), _BIN_SHIFT) != 0, F.lit(True))))
     return F.transform(smallest, lambda x: F.when(x.bitwiseOR(F.lit(-1 << _BIN_SHIFT)) != -1, x))
 
@@ -86,7 +82,7 @@ def _densified(smallest: Column) -> Column:
     def borrowed(asked: Column, i: Column) -> list[Column]:
         return [F.get(smallest, F.get(asked, i * _DIRECT_ASKS + turn)) for turn in range(_DIRECT_ASKS)]
 
-    return _let(_numbers(_FIRST_ASKED), lambda asked: F.transform(smallest, lambda x, i: F.xxhash64(
+    return let(_numbers(_FIRST_ASKED), lambda asked: F.transform(smallest, lambda x, i: F.xxhash64(
         F.coalesce(x, *borrowed(asked, i), first_full(i)), i).bitwiseAND(F.lit(_DIGITS))))
 
 
@@ -103,7 +99,7 @@ def fingerprint(text: str | Column) -> Column:
     blanks only; an empty text is like other empty ones and unlike all the rest.
     """
     column = F.col(text) if isinstance(text, str) else text
-    return _let(_smallest_by_bin(shingle_hashes(column)), lambda smallest: _let(_densified(smallest), _packed))
+    return let(_smallest_by_bin(shingle_hashes(column)), lambda smallest: let(_densified(smallest), _packed))
 
 
 def fingerprint_text(packed: str | Column) -> Column:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.llm.common import mix, stored, table
+from bizlens.llm.common import free_names, mix, stored, table
 from bizlens.llm.matching import similar_groups
 from bizlens.llm.near_duplicates import band_buckets
 from bizlens.session import cut_lineage
@@ -150,17 +150,18 @@ def _shingle_set(line: pa.Buffer) -> tuple[np.ndarray, np.ndarray]:
 
 
 def without_repeated_lines(docs: DataFrame, min_similarity: float = 0.8, text: str = "text",
-                           id_column: str = "doc_id") -> DataFrame:
-    """All rows and columns, with ``lines_removed`` added and repeated lines taken from the text.
+                           id_column: str = "doc_id", removed: str = "lines_removed") -> DataFrame:
+    """All rows and columns, with repeated lines taken from the text and counted in ``removed``.
 
     Of each group of similar lines the first stays, by document id, checksum and line number.
     Rows that repeat id and text count as one document and keep the same lines. Null and empty
     texts are unchanged; a text left with blank lines alone becomes empty.
     """
+    id_, check, numbers_ = free_names(docs, 3)
     gone = stored(line_groups(docs, min_similarity, text, id_column)
-                  .groupBy(F.col("id").alias("_id"), F.col("check").alias("_check"))
-                  .agg(F.sort_array(F.collect_set("number")).alias("_gone")))
-    same = F.col(id_column).eqNullSafe(F.col("_id")) & (_text_check(text) == F.col("_check"))
+                  .groupBy(F.col("id").alias(id_), F.col("check").alias(check))
+                  .agg(F.sort_array(F.collect_set("number")).alias(numbers_)))
+    same = F.col(id_column).eqNullSafe(F.col(id_)) & (_text_check(text) == F.col(check))
 
     def cut(texts: pa.Array, gone: pa.Array) -> pa.Array:
         out = []
@@ -174,10 +175,10 @@ def without_repeated_lines(docs: DataFrame, min_similarity: float = 0.8, text: s
 
     cut.__annotations__ = {"texts": pa.Array, "gone": pa.Array, "return": pa.Array}
     return (docs.join(gone, same, "left")
-                .withColumn("lines_removed", F.coalesce(F.size("_gone"), F.lit(0)))
-                .withColumn(text, F.when(F.col("_gone").isNull(), F.col(text))
-                                   .otherwise(F.arrow_udf(cut, "string")(F.col(text), F.col("_gone"))))
-                .drop("_id", "_check", "_gone"))
+                .withColumn(removed, F.coalesce(F.size(numbers_), F.lit(0)))
+                .withColumn(text, F.when(F.col(numbers_).isNull(), F.col(text))
+                                   .otherwise(F.arrow_udf(cut, "string")(F.col(text), F.col(numbers_))))
+                .drop(id_, check, numbers_))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.llm.common import mix, table, words_of_rows
+from bizlens.llm.common import free_names, mix, table, words_of_rows
 from bizlens.llm.matching import similar_groups
 from bizlens.llm.repeated_passages import phrase_hashes
 from bizlens.session import cut_lineage
@@ -115,7 +115,8 @@ def near_duplicates(docs: DataFrame, min_similarity: float = 0.8, text: str = "t
 
     Documents are linked if the weighted Jaccard similarity of their shingles (case of A-Z
     ignored) is at least ``min_similarity``; ``component_id`` is the smallest id reachable by
-    links, and ``kept`` marks the row that stands for the group. Equal texts are one text from
+    links, and ``kept`` marks the document that stands for the group (rows that repeat id and text
+    share the mark). Equal texts are one text from
     the start, so large groups of copies cost one comparison. Null and wordless texts are
     groups of their own. Texts are told apart by 64-bit hashes. Other columns are ignored.
     """
@@ -175,10 +176,11 @@ def _unpack(data: pa.Buffer) -> tuple[np.ndarray, np.ndarray]:
 def first_of_each_group(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """One document of each near-duplicate group, all columns unchanged; wordless ones stay."""
     found = near_duplicates(docs, min_similarity)
-    dropped = found.where("not kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text")).distinct()
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_text"))
-    return keyed.join(dropped, same, "left_anti").dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
+    id_, text, key = free_names(docs, 3)
+    dropped = found.where("not kept").select(F.col("doc_id").alias(id_), F.col("text_key").alias(text)).distinct()
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col(id_)) & (F.col(key) == F.col(text))
+    return keyed.join(dropped, same, "left_anti").dropDuplicates(["doc_id", key]).drop(key)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ joins the pieces to it by their rank among pieces of their length.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,11 +26,9 @@ from tokenizers import Tokenizer
 from bizlens.llm.common import table
 from bizlens.session import cut_lineage
 
-#: Words whose ids a task remembers; forgetting them costs time, not correctness.
-CACHED_WORDS = 600_000
-
-#: A blank before white space or the end: only there does a word not start at its blank.
-_LOOSE_BLANK = re.compile(r" (?:\s|$)")
+#: How a byte-level tokenizer cuts a text: contractions, and letters, digits, signs or blanks, each
+#: with at most one blank before them.
+_BYTE_LEVEL_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 @dataclass(frozen=True)
@@ -88,54 +88,54 @@ def place_lengths(counts: dict[int, int], limits: Limits, rule: str = "residual"
     return placements
 
 
-class _WordIds(dict):
-    """Token ids of words as little-endian bytes, filled as words are first asked for."""
-
-    def __init__(self, library: Tokenizer, prefix: str):
-        super().__init__()
-        self.library, self.prefix = library, prefix
-
-    def learn(self, words: set[str]) -> None:
-        words = [w for w in words if w not in self]
-        if len(self) + len(words) > CACHED_WORDS:
-            self.clear()
-        encoded = self.library.encode_batch_fast([self.prefix + w for w in words],
-                                                 add_special_tokens=False)
-        for word, e in zip(words, encoded):
-            self[word] = np.array(e.ids, "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.library.encode(self.prefix + word, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+def _byte_alphabet() -> dict[str, int]:
+    """The printable characters that stand for bytes in the vocabulary of a byte-level tokenizer."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
 class TextEncoder:
-    """Whole-text token ids of a byte-level tokenizer, put together from remembered words.
+    """Whole-text token ids under a tokenizer definition, equal to the ids of its own library.
 
-    Such a tokenizer splits before every blank that precedes a word, so those pieces can be
-    encoded apart. Texts with other blanks are encoded whole.
+    A plain byte-level definition is run by a faster merger, and nothing is remembered from one
+    text to the next. Texts with special strings, and other definitions, go to the library.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_str(definition)
-        self.inner, self.first = _WordIds(self.library, " "), _WordIds(self.library, "")
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [None if _LOOSE_BLANK.search(t) else t.split(" ") for t in texts]
-        new = set()
-        for words in split:
-            if words:
-                new.update(words[1:])
-        self.inner.learn(new)
-        out = []
-        for text, words in zip(texts, split):
-            if words is None:
-                ids = self.library.encode(text, add_special_tokens=False).ids
-                out.append(np.array(ids, "<u4").tobytes())
-            else:
-                out.append(self.first[words[0]] + b"".join(map(self.inner.__getitem__, words[1:])))
-        return out
+        spec = json.loads(definition)
+        added = [t["content"] for t in spec["added_tokens"]]
+        self.special = re.compile("|".join(map(re.escape, added))) if added else None
+        self.merger = self._merger(spec) if self._is_plain(spec) else None
+
+    @staticmethod
+    def _is_plain(spec: dict) -> bool:
+        before, model = spec.get("pre_tokenizer") or {}, spec["model"]
+        options = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "fuse_unk", "byte_fallback",
+                   "ignore_merges")
+        return (before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
+                and not spec.get("normalizer") and model["type"] == "BPE" and not any(map(model.get, options)))
+
+    def _merger(self, spec: dict) -> tiktoken.Encoding | None:
+        alphabet, vocabulary = _byte_alphabet(), spec["model"]["vocab"]
+        if not set(alphabet) <= set(vocabulary):
+            return None
+        single = sorted(alphabet, key=alphabet.get)
+        ranks, ids = {bytes([alphabet[c]]): i for i, c in enumerate(single)}, [vocabulary[c] for c in single]
+        for pair in spec["model"]["merges"]:
+            merged = "".join(pair if isinstance(pair, list) else pair.split(" "))
+            if ranks.setdefault(bytes(map(alphabet.get, merged)), len(ids)) == len(ids):
+                ids.append(vocabulary[merged])
+        self.ids = np.array(ids, "<u4")
+        return tiktoken.Encoding("merges", pat_str=_BYTE_LEVEL_PARTS, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> bytes:
+        """The ids as little-endian 32-bit numbers."""
+        if self.merger is None or (self.special and self.special.search(text)):
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return self.ids[np.array(self.merger.encode_ordinary(text), np.int64)].tobytes()
 
 
 _loaded: dict[int, TextEncoder] = {}
@@ -167,9 +167,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, longest:
             for at in range(0, whole.num_rows, 256):
                 batch = whole.slice(at, 256)
                 rows, pieces, starts, ids = [], [], [], []
-                for row, body in enumerate(encoder.encode(
-                        [t or "" for t in batch.column(1).to_pylist()])):
-                    body += end
+                for row, text in enumerate(batch.column(1).to_pylist()):
+                    body = encoder.encode(text or "") + end
                     begin, stop = 0, len(body) % full or full
                     while begin < len(body):
                         rows.append(row)

@@ -3,7 +3,7 @@
 Each pre-token starts as a linked list of symbols. A heap hands out the adjacent pair of
 lowest rank; merging it removes one symbol. What is left when no pair merges is the count:
 initial symbols minus merges. Words repeat, so each task remembers the counts of those it
-has seen, up to `CACHED_WORDS` of them.
+has seen, up to `CACHED_WORDS` of them. Long words hardly repeat and are counted each time.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ from bizlens.llm.common import table
 #: Words whose counts a task remembers; forgetting them costs time, not correctness.
 CACHED_WORDS = 800_000
 
+#: Longest word or part of one, in characters, that is worth remembering.
+CACHED_LENGTH = 40
+
 
 class PairMerger:
     """Counts the tokens of words under a tokenizer definition with word-end symbols.
@@ -77,11 +80,13 @@ class PairMerger:
         """Tokens of one pre-token, written in the byte alphabet of the vocabulary."""
         known = self.parts.get(part)
         if known is None:
-            if len(self.parts) >= CACHED_WORDS:
-                self.parts.clear()
             ids = self.ids
             symbols = [ids[c] for c in part[:-1]] + [ids[part[-1] + self.suffix]]
-            known = self.parts[part] = self.merged_length(symbols)
+            known = self.merged_length(symbols)
+            if len(part) <= CACHED_LENGTH:
+                if len(self.parts) >= CACHED_WORDS:
+                    self.parts.clear()
+                self.parts[part] = known
         return known
 
     def count_word(self, word: str) -> int:
@@ -103,9 +108,11 @@ class _WordCounts(dict):
         self.merger = PairMerger(definition)
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = n = self.merger.count_word(word.decode())
+        n = self.merger.count_word(word.decode())
+        if len(word) <= CACHED_LENGTH:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = n
         return n
 
 

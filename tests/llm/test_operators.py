@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from bizlens.llm import (decontamination, language_id, language_model, line_dedup, matching, near_duplicates, packing,
                          repeated_passages, shards, token_counts, vector_links)
 
-SCHEMA = "doc_id long, text string, lang string, id string, key string"
+SCHEMA = "doc_id long, text string, lang string, id string, key string, _id string, _0 string, lines_removed string"
 ODD = ["", None, " \n\t ", "x", "Zoë isn't héré — 42 times!", "a" * 5000, "你好 世界", "word " * 3000, "x", "x"]
 
 needs_tokenizers = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
@@ -31,7 +31,7 @@ def words(seed: int, n: int) -> list[str]:
 
 def documents(spark, texts: list):
     """Rows with extra columns whose names operators use inside."""
-    return spark.createDataFrame([(i, t, "en", "clash", "clash") for i, t in enumerate(texts)], SCHEMA)
+    return spark.createDataFrame([(i, t, "en", *["clash"] * 5) for i, t in enumerate(texts)], SCHEMA)
 
 
 def by_id(df) -> dict:
@@ -284,3 +284,62 @@ def test_groups_of_a_crowded_bucket_equal_brute_force(spark, monkeypatch):
     got = {r["key"]: r["group"] for r in found.collect()}
     assert [got.get(i, i) for i in range(80)] == group.tolist()
     assert 6 <= len(set(group.tolist())) < 80
+
+
+@needs_tokenizers
+def test_packed_ids_equal_the_tokenizer_library():
+    from tokenizers import Tokenizer
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    encoder, library = packing.TextEncoder(definition), Tokenizer.from_str(definition)
+    draw = random.Random(7)
+    signs = ["", " ", "  ", "\n", "\t ", "'s", "'", "é", "ß", "你好", "\u00a0", "🙂", "1", "42", "—", "<|endoftext|>", "\x00"]
+    texts = [t or "" for t in ODD] + ["".join(draw.choice(signs) + draw.choice(words(i, 9)) for _ in range(30)) for i in range(300)]
+    for text in texts:
+        want = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want
+
+
+def test_a_benchmark_item_repeated_thousands_of_times_is_found(spark):
+    item = words(11, 36)
+    long = " ".join(item * 5000)
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    got = decontamination.benchmark_overlaps(documents(spark, [long, "nothing of it"]), benchmark).collect()
+    assert [(r["doc_id"], r["item_id"], r["matched_words"]) for r in got] == [(0, 1, 36)]
+
+
+def test_overlaps_equal_brute_force(spark):
+    draw = random.Random(5)
+    items = [words(50 + i, draw.choice([3, 9, 13, 20, 40])) for i in range(12)]
+    texts = []
+    for i in range(60):
+        body, item = words(900 + i, 60), list(draw.choice(items))
+        for _ in range(draw.randrange(5)):
+            item[draw.randrange(len(item))] = "changed"
+        start, end = sorted(draw.sample(range(len(item) + 1), 2))
+        texts.append(" ".join(body[:30] + (item[start:end] if i % 3 else item) + body[30:]))
+
+    def share_passage(text: list[str], item: list[str]) -> bool:
+        n = min(13, len(item))
+        return any(sum(a != b for a, b in zip(text[i:i + n], item[j:j + n])) <= n * 2 // 13
+                   for i in range(len(text) - n + 1) for j in range(len(item) - n + 1))
+
+    want = {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items) if share_passage(t.split(), item)}
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in decontamination.benchmark_overlaps(documents(spark, texts), benchmark).collect()}
+    assert got == want and len(want) > 10
+
+
+@needs_tokenizers
+def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, tmp_path):
+    import corpus_pipeline
+    texts = [" ".join(words(i, 80)) for i in range(30)]
+    item = words(77, 30)
+    rows = texts + [texts[0], " ".join(texts[1].split()[:79] + ["other"]), "12 34", " ".join(words(99, 40) + item), None]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, " ".join(item))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r["doc_id"] for r in packed} == set(range(30))
+    documents(spark, rows).limit(0).write.parquet(str(tmp_path / "none" / "documents.parquet"))
+    spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "none" / "benchmark.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0
