@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.llm import decontamination, language_id, line_dedup, near_duplicates, packing
-from bizlens.llm.common import stored, table
+from bizlens.llm.common import free_names, stored, table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language; those without any letter go. Learns from the labelled ones."""
-    found = language_id.predict(docs, language_id.train(docs), "_language")
-    return found.where(F.col("_language.lang") != language_id.UNDETERMINED).drop("_language")
+    language, = free_names(docs, 1)
+    found = language_id.predict(docs, language_id.train(docs), language)
+    return found.where(F.col(language)["lang"] != language_id.UNDETERMINED).drop(language)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,8 +29,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Documents that consist of such lines alone go.
     """
-    left = line_dedup.without_repeated_lines(docs)
-    text = F.when(F.col("lines_removed") > 0, F.trim("text")).otherwise("some")
+    removed, = free_names(docs, 1)
+    left = line_dedup.without_repeated_lines(docs, removed=removed)
+    text = F.when(F.col(removed) > 0, F.trim("text")).otherwise("some")
     return left.where(F.coalesce(text, F.lit("some")) != "").select(*docs.columns)
 
 
