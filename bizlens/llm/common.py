@@ -15,7 +15,7 @@ from bizlens.session import run_folder
 SEPARATORS = b" \t\n\x0b\x0c\r"
 
 #: Texts are hashed in runs of about this many bytes, which bounds the memory of a task.
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 18
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.llm.common import document_key, free_names, let, table
+from bizlens.session import cut_lineage
 
 #: Word offsets that each seed hashes.
 MASKS = ((0, 1, 2, 4, 7, 8), (0, 3, 4, 5, 7, 9))
@@ -26,6 +27,9 @@ MASKS_WINDOW, MASKS_REPLACED = 13, 2
 #: Seeds broadcast at once, about 40 MB; a larger benchmark is searched for in several blocks.
 BLOCK_SEEDS = 1_000_000
 
+#: Most bytes of hits that are sent to all documents; more are joined by shuffling both.
+BROADCAST_BYTES = 64 << 20
+
 
 def plain_words(text: str) -> Column:
     """Lower-case words of letters and digits; a null text has none."""
@@ -81,17 +85,21 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13,
         masks += [mask for mask in whole if mask not in masks]
     seeds = seeds.withColumnRenamed("at", "item_at")
     blocks = max(1, math.ceil(seeds.count() / BLOCK_SEEDS))
-    texts = docs.select(document_key(doc_id, text).alias("doc_key"), F.col(doc_id).alias("doc_id"),
-                        plain_words(text).alias("words"))
+    keyed = docs.select(document_key(doc_id, text).alias("doc_key"), F.col(doc_id).alias("doc_id"),
+                        F.col(text).alias("text"))
+    texts = keyed.select("doc_key", plain_words("text").alias("words"))
     found = None
     for block in range(blocks):
         mine = F.pmod(F.col("item_key"), F.lit(blocks)) == block
         # The size of both sides is bounded by BLOCK_SEEDS. Only keys and places pass through
         # the join; a document's words are fetched once per item that it may contain.
-        hits = (_seeds(texts, "words", "doc_key", masks).join(F.broadcast(seeds.where(mine)), "seed")
-                .groupBy("doc_key", "item_key").agg(F.collect_set(F.col("at") - F.col("item_at")).alias("starts"))
-                .join(F.broadcast(items.where(mine)), "item_key"))
-        pairs = _verified(texts.join(hits, "doc_key"), window, max_replaced)
+        hits = cut_lineage(
+            _seeds(texts, "words", "doc_key", masks).join(F.broadcast(seeds.where(mine)), "seed")
+            .groupBy("doc_key", "item_key").agg(F.collect_set(F.col("at") - F.col("item_at")).alias("starts")))
+        size = hits.agg(F.sum(F.size("starts") * 4 + 64)).first()[0] or 0
+        found_in = keyed.join(F.broadcast(hits) if size <= BROADCAST_BYTES else hits, "doc_key")
+        pairs = _verified(found_in.withColumn("words", plain_words("text")).join(F.broadcast(items.where(mine)), "item_key"),
+                          window, max_replaced)
         found = pairs if found is None else found.unionByName(pairs)
     return found
 

@@ -23,6 +23,9 @@ UNDETERMINED = "und"
 #: N-grams of one to three bytes are hashed to this many features.
 FEATURES = 2048
 
+#: Texts whose profiles are held at once, 4 MB of them.
+PROFILES = 512
+
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
 
@@ -143,8 +146,9 @@ def predict(docs: DataFrame, model: LanguageModel, output: str = "language", tex
         letters = np.array([bool(t) and any(map(str.isalpha, t)) for t in texts.to_pylist()], bool)
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         unsure = np.zeros(len(texts), bool)
-        rows = np.flatnonzero(letters) if known.languages else []
-        if len(rows):
+        found = np.flatnonzero(letters) if known.languages else np.empty(0, np.int64)
+        for at in range(0, len(found), PROFILES):
+            rows = found[at:at + PROFILES]
             losses = known.losses(np.stack([ngram_profile(data[bounds[i]:bounds[i + 1]]) for i in rows]))
             fit = np.exp((losses.min(axis=1, keepdims=True) - losses) * known.codes.shape[1])
             names[rows] = np.array(known.languages, object)[losses.argmin(axis=1)]
