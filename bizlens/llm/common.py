@@ -22,8 +22,25 @@ _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 _powers: dict[str, np.ndarray] = {}
 
 
+#: Most texts that Spark hands to a Python task at once.
+BATCH_ROWS = 1000
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def hold_few_texts(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches to `BATCH_ROWS` rows, if they are larger.
+
+    Spark's default of 10,000 rows is meant for numbers. With whole documents it costs each
+    Python worker, and the executor beside it, some hundred megabytes.
+    """
+    if not 0 < int(spark.conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(_BATCH_SETTING, BATCH_ROWS)
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One Parquet table of a data folder."""
+    """One Parquet table of a data folder, for tasks that `hold_few_texts` at once."""
+    hold_few_texts(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -143,7 +143,7 @@ def predict(docs: DataFrame, model: LanguageModel, output: str = "language", tex
     def identify(texts: pa.Array) -> pa.Array:
         known = shared.value
         data, bounds = text_buffer(texts)
-        letters = np.array([bool(t) and any(map(str.isalpha, t)) for t in texts.to_pylist()], bool)
+        letters = np.array([any(map(str.isalpha, t.as_py() or "")) for t in texts], bool)
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         unsure = np.zeros(len(texts), bool)
         found = np.flatnonzero(letters) if known.languages else np.empty(0, np.int64)
