@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.llm import decontamination, language_id, line_dedup, near_duplicates, packing
-from bizlens.llm.common import free_names, stored, table
+from bizlens.llm.common import free_names, hold_few_texts, stored, table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language; those without any letter go. Learns from the labelled ones."""
+    hold_few_texts(spark)
     language, = free_names(docs, 1)
     found = language_id.predict(docs, language_id.train(docs), language)
     return found.where(F.col(language)["lang"] != language_id.UNDETERMINED).drop(language)
