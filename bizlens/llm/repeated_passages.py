@@ -19,8 +19,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.llm.common import mix, table, words_of_rows
-from bizlens.session import cut_lineage
+from bizlens.llm.common import mix, stored, table, words_of_rows
 
 PHRASE = 8
 
@@ -196,12 +195,12 @@ def repeated_windows(docs: DataFrame, window: int = 35, text: str = "text", id_c
         F.count("*").alias("times"), F.first("windows").alias("windows"),
         F.first(F.struct(F.col(id_column).alias("id"), "check", "first")).alias("at"))
     per_anchor = distinct.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("times").alias("all"))
-    shared = cut_lineage(distinct.join(per_anchor.where("all > 1"), "anchor")
-                                 .withColumn("crowded", F.col("kinds") > CROWDED))
+    shared = stored(distinct.join(per_anchor.where("all > 1"), "anchor")
+                            .withColumn("crowded", F.col("kinds") > CROWDED))
 
     copies = shared.where("kinds = 1").select(
         "anchor", "content", F.expr("shiftleft(1L, windows) - 1").alias("mask"))
-    mixed = cut_lineage(_with_words(docs, shared.where("kinds > 1"), window, text, id_column))
+    mixed = stored(_with_words(docs, shared.where("kinds > 1"), window, text, id_column))
 
     def count(batches):
         rows = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns)))
@@ -244,7 +243,7 @@ def repeated_windows(docs: DataFrame, window: int = 35, text: str = "text", id_c
     crowded = (single.join(often, "hash").groupBy("anchor", "content")
                      .agg(F.sum(F.expr("shiftleft(1L, place)")).alias("mask")))
 
-    masks = cut_lineage(copies.unionByName(streamed).unionByName(crowded))
+    masks = stored(copies.unionByName(streamed).unionByName(crowded))
     return found.join(masks, ["anchor", "content"]).select(id_column, "check", "first", "mask")
 
 
