@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from bizlens.llm.common import free_names, mix, stored, table
 from bizlens.llm.matching import similar_groups
 from bizlens.llm.near_duplicates import band_buckets
-from bizlens.session import cut_lineage
 
 SHINGLE = 7
 
@@ -119,7 +118,7 @@ def line_groups(docs: DataFrame, min_similarity: float = 0.8, text: str = "text"
 
     kind = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(id_column, _text_check(text).alias("check"), text)
-    lines = cut_lineage(
+    lines = stored(
         texts.mapInArrow(hash_lines, f"id {kind}, check long, number int, line string, buckets array<long>")
              .select("id", "check", "number", F.xxhash64("line").alias("key"), "buckets"))
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizlens.llm.common import stored
-from bizlens.session import cut_lineage
 
 #: Most sets, and bytes of sets on average, that are compared with as many others at once.
 BLOCK_SETS, BLOCK_BYTES = 1000, 2 << 20
@@ -84,9 +83,11 @@ def common_weights(sets: list[WeightedSet], left: np.ndarray, right: np.ndarray)
     row, column, weights = row[used], place[column[used]], weights[used]
     order = np.argsort(column, kind="stable")
     row, column, weights = row[order], column[order], weights[order]
-    for at in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+    columns = int(column[-1]) + 1 if len(column) else 0
+    for at in range(0, columns, 4096):
         a, b = np.searchsorted(column, (at, at + 4096))
-        held, weight = np.zeros((len(sets), 4096), np.float32), np.zeros(4096, np.float32)
+        width = min(4096, columns - at)
+        held, weight = np.zeros((len(sets), width), np.float32), np.zeros(width, np.float32)
         held[row[a:b], column[a:b] - at] = 1
         weight[column[a:b] - at] = weights[a:b]
         out += (held[left] * weight) @ held[right].T
@@ -109,14 +110,14 @@ def similar_groups(buckets: DataFrame, contents: Callable[[DataFrame], DataFrame
     # Most buckets hold one key, however often it is repeated. What is left is small or shuffled once.
     crowded = stored(buckets.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high"))
                             .where("low != high").select("bucket"))
-    shared = cut_lineage(buckets.join(crowded, "bucket").select("bucket", "key").distinct())
+    shared = stored(buckets.join(crowded, "bucket").select("bucket", "key").distinct())
     sized = shared.join(shared.groupBy("bucket").agg(F.count("*").alias("n")), "bucket")
     central = sized.groupBy("key").agg(F.sum("n").alias("company"))
-    leaders = cut_lineage(shared.join(central, "key").groupBy("bucket").agg(
+    leaders = stored(shared.join(central, "key").groupBy("bucket").agg(
         F.max_by("key", F.struct("company", "key")).alias("a"), F.count("*").alias("n")))
-    star = cut_lineage(shared.join(leaders, "bucket").where("key != a").select("a", F.col("key").alias("b")).distinct())
+    star = stored(shared.join(leaders, "bucket").where("key != a").select("a", F.col("key").alias("b")).distinct())
     keys = stored(star.select(F.col("a").alias("key")).unionByName(star.select(F.col("b").alias("key"))).distinct())
-    found = cut_lineage(contents(keys).select("key", "content"))
+    found = stored(contents(keys).select("key", "content"))
 
     def measure(batches):
         for batch in batches:
@@ -132,11 +133,11 @@ def similar_groups(buckets: DataFrame, contents: Callable[[DataFrame], DataFrame
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.float64())],
                                              names=["a", "b", "distance"])
 
-    measured = cut_lineage(
+    measured = stored(
         star.join(found.select(F.col("key").alias("b"), F.col("content").alias("content_b")), "b")
             .join(found.select(F.col("key").alias("a"), F.col("content").alias("content_a")), "a")
             .select("a", "b", "content_a", "content_b").mapInArrow(measure, "a long, b long, distance double"))
-    groups = cut_lineage(components(measured.where(F.col("distance") <= max_distance).select("a", "b")))
+    groups = stored(components(measured.where(F.col("distance") <= max_distance).select("a", "b")))
 
     # What is left: keys outside the group of their bucket's leader, and those they may link with.
     group_of = lambda key: groups.select(F.col("key").alias(key), F.col("group").alias(f"{key}_group"))
@@ -147,10 +148,10 @@ def similar_groups(buckets: DataFrame, contents: Callable[[DataFrame], DataFrame
                       .join(measured.withColumnRenamed("b", "key"), ["a", "key"])
                       .join(found.select("key", F.octet_length("content").alias("size")), "key")
                       .select("bucket", "key", "group", "outside", "distance", "size"))
-    members = cut_lineage(members)
+    members = stored(members)
     nearest = members.where("outside").groupBy("bucket").agg(F.min("distance").alias("nearest"))
-    others = cut_lineage(members.join(nearest, "bucket")
-                                .where(F.col("outside") | (F.col("distance") >= F.col("nearest") - max_distance - 1e-6)))
+    others = stored(members.join(nearest, "bucket")
+                           .where(F.col("outside") | (F.col("distance") >= F.col("nearest") - max_distance - 1e-6)))
     blocks = lambda which: F.ceil(F.greatest(F.count_if(which) / BLOCK_SETS,
                                              F.sum(F.when(which, F.col("size")).otherwise(0)) / BLOCK_BYTES))
     parts = (others.groupBy("bucket").agg(blocks(F.col("outside")).alias("n_out"), blocks(~F.col("outside")).alias("n_in"),
@@ -178,7 +179,7 @@ def similar_groups(buckets: DataFrame, contents: Callable[[DataFrame], DataFrame
         moved = np.flatnonzero(low != np.arange(len(names)))
         return pa.table({"a": names[moved], "b": names[low[moved]]})
 
-    more = cut_lineage(tasks.groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long"))
+    more = stored(tasks.groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long"))
     if more.isEmpty():
         return groups
     joined = components(more).select(F.col("key").alias("group"), F.col("group").alias("lowest"))
