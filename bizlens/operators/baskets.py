@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 
 from bizlens.functions.common import (bounded_broadcast, exact_pct, in_validity, lit_date,
                                       strip_blanks, with_totals)
+from bizlens.session import cut_lineage
 from bizlens.sources.tables import LOOKUP_ROW_BOUNDS
 
+#: Most rungs (segment and product) that are sent to every task.
+LADDER_ROWS = 100_000
+
+
 def catalogue_lookup(catalogue: DataFrame) -> DataFrame:
     return bounded_broadcast(catalogue, LOOKUP_ROW_BOUNDS["catalogue_item"])
 
@@ -231,7 +236,9 @@ def recommend_by_rule(contract: DataFrame, catalogue: DataFrame, entity: DataFra
         "lseg", F.when(F.col("rule") == "segment_ladder", F.col("customer_segment")))
     # Equi-join on (rule, segment) with NULL-safe segment equality: the fixed ladder has a
     # NULL segment on both sides, the segment ladder matches the owner's own segment.
-    o, lad = per_owner.alias("o"), ladder.alias("l")
+    # Without the broadcast, all rows of the fixed ladder would meet in one task.
+    o = per_owner.alias("o")
+    lad = bounded_broadcast(cut_lineage(ladder), LADDER_ROWS).alias("l")
     cond = (F.col("o.rule") == F.col("l.rule")) & F.col("o.lseg").eqNullSafe(F.col("l.segment"))
     options = (o.join(lad, cond)
                 .select(F.col("o.customer_id").alias("customer_id"),
@@ -250,7 +257,7 @@ def _segment_grid(segments: DataFrame, products: DataFrame) -> DataFrame:
     """Every (segment, core product) combination; both sides are small lookups."""
     k = "__grid"
     return (segments.withColumn(k, F.lit(0))
-                    .join(F.broadcast(products.withColumn(k, F.lit(0))), k).drop(k))
+                    .join(catalogue_lookup(products.withColumn(k, F.lit(0))), k).drop(k))
 
 
 def first_new_products(contract: DataFrame, catalogue: DataFrame, freeze: str,

@@ -1,8 +1,9 @@
 """Result sinks: guarded appends, period partitions with backups, published report sets.
 
 Plain Parquet has no transactions, so every writer here assumes it is the only writer of
-its target. Spark's file commit protocol makes each write all-or-nothing: a job stopped
-midway leaves no committed files, so rerunning a stopped job is safe.
+its target. A job stopped before its commit leaves no visible files. One stopped during the
+commit, which moves files one by one, leaves some of them; appends therefore add only the rows
+that the target lacks, so that rerunning a stopped job completes it.
 """
 
 from __future__ import annotations
@@ -17,6 +18,10 @@ from pyspark.sql import functions as F
 from bizlens.session import cut_lineage
 
 
+#: Columns of the notes on the periods of a report history.
+_NOTE = "period string, n long, h decimal(38,0), noted_at timestamp"
+
+
 class PeriodExists(RuntimeError):
     """The period is already in the history; the history is left untouched."""
 
@@ -94,22 +99,44 @@ def append_period(report: DataFrame, history_path: str, period_col: str, backup_
     the history the call aborts without change. Otherwise the history is backed up, the
     backup is confirmed to read back identically, and the period is appended as a new
     partition. Returns what was done (period, rows, backup path).
+
+    What is about to be written is noted below ``history_path/_periods``. A period that a
+    stopped run left short of its note is completed by the next call with the same report.
     """
     spark = report.sparkSession
     periods = [r[0] for r in report.select(period_col).distinct().limit(2).collect()]
     if len(periods) != 1:
         raise ValueError(f"report must hold exactly one {period_col}, found {periods}")
     period = periods[0]
+    fixed = cut_lineage(report)
+    planned = fingerprint(fixed)
+    missing, backup_path = fixed, None
     history = read_if_exists(spark, history_path)
-    backup_path = None
     if history is not None:
-        if history.filter(F.col(period_col) == F.lit(period)).limit(1).count():
-            raise PeriodExists(f"{period_col}={period} is already in {history_path}")
+        present = history.filter(F.col(period_col) == F.lit(period)).select(
+            *[F.col(f.name).cast(f.dataType) for f in report.schema])
+        if present.limit(1).count():
+            noted = _noted(spark, history_path, period)
+            if noted is None or present.count() >= noted[0]:
+                raise PeriodExists(f"{period_col}={period} is already in {history_path}")
+            if noted != planned:
+                raise PeriodExists(f"{period_col}={period} is incomplete in {history_path}, "
+                                   "and the report has changed since")
+            missing = cut_lineage(fixed.exceptAll(present))
         backup_path = backup(history, backup_root)
-    fixed = cut_lineage(report)
-    rows = fixed.count()
-    fixed.write.mode("append").partitionBy(period_col).parquet(history_path)
-    return {"period": period, "rows": rows, "backup": backup_path}
+    note = spark.createDataFrame([(str(period), *planned, dt.datetime.now(dt.timezone.utc))], _NOTE)
+    note.coalesce(1).write.mode("append").parquet(f"{history_path.rstrip('/')}/_periods")
+    missing.write.mode("append").partitionBy(period_col).parquet(history_path)
+    return {"period": period, "rows": planned[0], "backup": backup_path}
+
+
+def _noted(spark: SparkSession, history_path: str, period) -> tuple | None:
+    """Fingerprint of the rows last announced for a period."""
+    notes = read_if_exists(spark, f"{history_path.rstrip('/')}/_periods", _NOTE)
+    if notes is None:
+        return None
+    row = notes.filter(F.col("period") == str(period)).orderBy(F.desc("noted_at")).first()
+    return (row["n"], row["h"]) if row else None
 
 
 def publish_tables(tables: dict[str, DataFrame], root: str, fmt: str = "parquet") -> DataFrame:

@@ -82,6 +82,25 @@ def test_weekly_report_history_rules(spark, sf001, scratch_dir):
     assert sorted(r.period for r in manifest) == ["2024-04-08", "2024-04-15"]
 
 
+def test_a_half_written_period_is_completed(spark, scratch_dir):
+    history, backups = os.path.join(scratch_dir, "h"), os.path.join(scratch_dir, "b")
+    week = lambda p, n: spark.range(n).select("id", F.lit(p).alias("p")).repartition(4)
+    append_period(week("w1", 5), history, "p", backups)
+    append_period(week("w2", 40), history, "p", backups)
+    # As if the run had stopped while its files were being moved into place.
+    lost = sorted(f for f in os.listdir(os.path.join(history, "p=w2")) if f.endswith(".parquet"))[0]
+    os.remove(os.path.join(history, "p=w2", lost))
+    counts = lambda: {r.p: r["count"] for r in spark.read.parquet(history).groupBy("p").count().collect()}
+    assert counts()["w2"] < 40
+    with pytest.raises(PeriodExists, match="changed since"):
+        append_period(week("w2", 41), history, "p", backups)
+    assert append_period(week("w2", 40), history, "p", backups)["rows"] == 40
+    assert counts() == {"w1": 5, "w2": 40}
+    assert spark.read.parquet(history).where("p = 'w2'").select("id").distinct().count() == 40
+    with pytest.raises(PeriodExists, match="already"):
+        append_period(week("w2", 40), history, "p", backups)
+
+
 def test_append_period_refuses_mixed_periods(spark, scratch_dir):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "x int, p string")
     with pytest.raises(ValueError):
