@@ -26,6 +26,9 @@ BLOCK_ROWS, MAX_PIVOTS = 4096, 1024
 #: Centre distances of the levels below the root, for unit vectors.
 RADII = (1.0, 0.5, 0.25, 0.125)
 
+#: Blocks that a task holds against as many others, and lists of blocks that small inputs are dealt into.
+HELD_BLOCKS, LEAST_LISTS = 6, 8
+
 #: Rounding room for bounds on distances; pairs in it are measured one by one.
 SLACK = 1e-7
 
@@ -34,11 +37,17 @@ def _distance(cosine: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosine, 0))
 
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors.astype(np.float64)
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 class CoverTree:
-    """Vectors in tree order; for each level its nodes' first rows, centres and radii."""
+    """Unit vectors in tree order; for each level its nodes' first rows, centres and radii."""
 
-    def __init__(self, keys: np.ndarray, copies: np.ndarray, vectors: np.ndarray):
-        chain, centres = [], np.zeros(1, np.int64)
+    def __init__(self, keys: np.ndarray, copies: np.ndarray, given: np.ndarray):
+        vectors, chain, centres = _unit(given), [], np.zeros(1, np.int64)
         levels = [centres]
         for radius in RADII:
             centres = self._add_centres(vectors, centres, 1 - radius * radius / 2)
@@ -55,7 +64,7 @@ class CoverTree:
             chain.append(up)
             below = centres
         order = np.lexsort(chain)
-        self.keys, self.copies, self.vectors = keys[order], copies[order], vectors[order]
+        self.keys, self.copies, self.given, self.vectors = keys[order], copies[order], given[order], vectors[order]
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
         self.starts, self.centres, self.radii = [], [], []
@@ -66,10 +75,14 @@ class CoverTree:
             self.starts.append(np.append(starts, len(order)))
             self.centres.append(place[nodes[starts]])
             self.radii.append(np.maximum.reduceat(away, starts))
-        rows = np.arange(len(order))
-        self.starts.append(np.arange(len(order) + 1))
-        self.centres.append(rows)
-        self.radii.append(np.zeros(len(order)))
+        self._add_rows()
+
+    def _add_rows(self) -> None:
+        """The last level, where each vector is a node."""
+        n = len(self.keys)
+        self.starts.append(np.arange(n + 1))
+        self.centres.append(np.arange(n))
+        self.radii.append(np.zeros(n))
 
     @staticmethod
     def _add_centres(vectors: np.ndarray, centres: np.ndarray, cosine: float) -> np.ndarray:
@@ -90,17 +103,20 @@ class CoverTree:
         return centres
 
     def pack(self) -> bytes:
+        """The tree with its vectors as given, half the size of unit vectors; the level of single rows is implied."""
         out = io.BytesIO()
-        np.savez(out, self.keys, self.copies, self.vectors,
-                 *(x for level in zip(self.starts, self.centres, self.radii) for x in level))
+        np.savez(out, self.keys, self.copies, self.given,
+                 *(x for level in list(zip(self.starts, self.centres, self.radii))[:-1] for x in level))
         return out.getvalue()
 
     @classmethod
     def unpack(cls, data: bytes) -> CoverTree:
         tree = cls.__new__(cls)
         parts = list(np.load(io.BytesIO(data)).values())
-        tree.keys, tree.copies, tree.vectors = parts[:3]
+        tree.keys, tree.copies, tree.given = parts[:3]
+        tree.vectors = _unit(tree.given)
         tree.starts, tree.centres, tree.radii = parts[3::3], parts[4::3], parts[5::3]
+        tree._add_rows()
         return tree
 
 
@@ -173,10 +189,8 @@ def linked_rows(a: CoverTree, b: CoverTree, min_cosine: float, same: bool
     return rows, links[rows], group[rows]
 
 
-def _unit(column: pa.Array, size: int) -> np.ndarray:
-    vectors = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
-    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+def _matrix(column: pa.Array, size: int) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
 
 
 def vector_groups(vectors: DataFrame, min_cosine: float = 0.9, id_column: str = "vec_id",
@@ -193,10 +207,9 @@ def vector_groups(vectors: DataFrame, min_cosine: float = 0.9, id_column: str =
     e = F.col(embedding)
     sound = F.coalesce(F.forall(e, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
                        & F.exists(e, lambda x: x != 0), F.lit(False))
-    rows = cut_lineage(vectors.select(F.col(id_column).alias("id"),
-                                      F.when(sound, F.xxhash64(embedding)).alias("key"),
-                                      F.when(sound, e).alias("vector")))
-    usable = rows.where("key is not null")
+    given = vectors.select(F.col(id_column).alias("id"), F.when(sound, F.xxhash64(embedding)).alias("key"),
+                           F.when(sound, e).alias("vector"))
+    rows, usable = cut_lineage(given.select("id", "key")), given.where("key is not null")
     distinct = cut_lineage(usable.groupBy("key").agg(F.count("*").alias("copies"), F.first("vector").alias("vector"))
                                  .withColumn("size", F.size("vector")))
     found = None
@@ -223,11 +236,12 @@ def vector_groups(vectors: DataFrame, min_cosine: float = 0.9, id_column: str =
 def _links(spark: SparkSession, distinct: DataFrame, size: int, n: int, min_cosine: float) -> DataFrame:
     """``key``, ``links`` and ``other`` (a key of the same group), for each block pair."""
     n_pivots = min(max(1, n // BLOCK_ROWS), MAX_PIVOTS)
-    pivots = _unit(distinct.orderBy("key").limit(n_pivots).select("vector").toArrow()["vector"].combine_chunks(), size)
+    first = distinct.orderBy("key").limit(n_pivots).select("vector").toArrow()["vector"].combine_chunks()
+    pivots = _unit(_matrix(first, size))
 
     def nearest(batches):
         for batch in batches:
-            cell = (_unit(batch.column(2), size) @ pivots.T).argmax(axis=1)
+            cell = (_unit(_matrix(batch.column(2), size)) @ pivots.T).argmax(axis=1)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell.astype(np.int32))],
                                              names=["key", "copies", "vector", "cell"])
 
@@ -241,7 +255,7 @@ def _links(spark: SparkSession, distinct: DataFrame, size: int, n: int, min_cosi
     def build(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
         tree = CoverTree(group["key"].to_numpy(), group["copies"].to_numpy(),
-                         _unit(group["vector"].combine_chunks(), size))
+                         _matrix(group["vector"].combine_chunks(), size))
         return pa.table({"cell": group["cell"][:1], "part": group["part"][:1],
                          "centre": pa.array([tree.vectors[tree.centres[0][0]].tolist()]),
                          "radius": pa.array([float(tree.radii[0][0])]), "tree": pa.array([tree.pack()], pa.binary())})
@@ -249,18 +263,18 @@ def _links(spark: SparkSession, distinct: DataFrame, size: int, n: int, min_cosi
     trees = cut_lineage(blocks.groupBy("cell", "part").applyInArrow(
         build, "cell int, part long, centre array<double>, radius double, tree binary"))
     # One narrow row a block.
-    shapes = trees.select("cell", "part", "centre", "radius")
-    order = shapes.select("cell", "part").toArrow().to_pylist()
+    order = trees.select("cell", "part").toArrow().to_pylist()
     numbers = spark.createDataFrame([(r["cell"], r["part"], i) for i, r in enumerate(sorted(
         order, key=lambda r: (r["cell"], r["part"])))], "cell int, part long, block int")
-    shapes = shapes.join(numbers, ["cell", "part"])
-    other = shapes.select(F.col("block").alias("block_b"), F.col("centre").alias("centre_b"), F.col("radius").alias("radius_b"))
+    # Each task reads one list of blocks against another straight from the checkpoint. A shuffle
+    # would write every block once for each block in its reach, which grows with the square of the input.
+    lists = min(len(order), max(LEAST_LISTS, -(-len(order) // HELD_BLOCKS)))
+    one = trees.join(F.broadcast(numbers), ["cell", "part"]).drop("cell", "part").coalesce(lists)
+    two = one.select(*(F.col(c).alias(f"{c}_b") for c in one.columns))
     cosine = F.aggregate(F.zip_with("centre", "centre_b", lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
     reach = F.col("radius") + F.col("radius_b") + float(_distance(np.array(min_cosine))) + SLACK
-    pairs = (shapes.select("*", F.explode(F.sequence("block", F.lit(len(order) - 1))).alias("block_b"))
-                   .join(other, "block_b")
-                   .where(F.sqrt(F.greatest(2 - 2 * cosine, F.lit(0.0))) <= reach).select("block", "block_b"))
-    numbered = trees.join(numbers, ["cell", "part"]).select("block", "tree")
+    near = (F.col("block") <= F.col("block_b")) & (F.sqrt(F.greatest(2 - 2 * cosine, F.lit(0.0))) <= reach)
+    pairs = one.join(two.hint("shuffle_replicate_nl"), near).select("block", "block_b", "tree", "tree_b")
 
     def compare(batches):
         for batch in batches:
@@ -272,11 +286,7 @@ def _links(spark: SparkSession, distinct: DataFrame, size: int, n: int, min_cosi
                 yield pa.RecordBatch.from_arrays([pa.array(keys[rows]), pa.array(links), pa.array(keys[group])],
                                                  names=["key", "links", "other"])
 
-    return (pairs.join(numbered, "block")
-                 .join(numbered.select(F.col("block").alias("block_b"), F.col("tree").alias("tree_b")), "block_b")
-                 .select("block", "block_b", "tree", "tree_b")
-                 .repartition(max(len(order), 8), "block", "block_b")
-                 .mapInArrow(compare, "key long, links long, other long"))
+    return pairs.mapInArrow(compare, "key long, links long, other long")
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:

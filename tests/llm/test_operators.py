@@ -79,6 +79,18 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(300, 304))
 
 
+def test_vector_blocks_are_compared_without_a_shuffle_for_each_pair(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "BLOCK_ROWS", 16)
+    test_vector_links_equal_brute_force(spark)
+    data = np.random.default_rng(4).normal(size=(300, 8))
+    vectors = spark.createDataFrame([(i, 1, [float(x) for x in v]) for i, v in enumerate(data)],
+                                    "key long, copies long, vector array<double>")
+    pairs = vector_links._links(spark, vectors, 8, 300, 0.9)
+    assert "partitioning" not in pairs._jdf.queryExecution().executedPlan().toString()
+    unit = data / np.linalg.norm(data, axis=1, keepdims=True)
+    assert sum(r["links"] for r in pairs.collect()) == (unit @ unit.T >= 0.9).sum() - 300
+
+
 def test_language_of_held_out_texts(spark):
     draw = random.Random(1)
     vocabularies = {name: ["".join(draw.choices(letters, k=5)) for _ in range(200)]
