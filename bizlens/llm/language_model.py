@@ -36,6 +36,9 @@ START = np.uint64(0x53544152542D4F46)
 #: Training tokens for each shard of the counts.
 SHARD_TOKENS = 1_500_000
 
+#: Tokens that a task gathers before it deals them to the shards. Parts of single texts would be tiny where shards are many.
+DEALT_TOKENS = 1_000_000
+
 DISCOUNT, ADDED = 0.75, 0.1
 LOWEST = -12.0
 
@@ -255,6 +258,7 @@ def score_texts(docs: DataFrame, learned: str, text: str = "text", id_column: st
         frequent, times, _, _, parts = model.value
         trie = PairTrie.mapped(parts)
         known = np.append(np.log10(times + ADDED) - np.log10(all_tokens), 0.0)
+        held, size, start, kind = [], 0, 0, None
         for batch in batches:
             kind = batch.schema.field(1).type
             for row, tokens, bounds in _tokens(batch, 3):
@@ -272,20 +276,36 @@ def score_texts(docs: DataFrame, learned: str, text: str = "text", id_column: st
                     "n_known": np.add.reduceat((~rare).astype(np.int64), bounds[:-1]), "base": base,
                     "score": base + np.add.reduceat(gain, bounds[:-1]),
                     **{x: pa.nulls(m, pa.binary()) for x in ("of", "last", "words")}})
-                # What is left, by the shard that has the counts: rare words, and pairs not found here.
-                asked = ((rare, tokens, False), (~found, np.where(context < k, last ^ tokens, last), True))
-                for which, key, paired in asked:
-                    shard = ((key[which] & low_bits) % np.uint64(shards)).astype(np.int32)
-                    order = np.lexsort((tokens[which], last[which], shard)) if paired else np.argsort(shard, kind="stable")
-                    names, first = np.unique(shard[order], return_index=True)
-                    ends, m = [*first[1:], len(order)], len(names)
-                    cut = lambda x: pa.array([x[which][order[a:b]].tobytes() for a, b in zip(first, ends)], pa.binary())
-                    yield pa.RecordBatch.from_pydict({
-                        "shard": names, "row": pa.array([rows.column(0)[0].as_py()] * m, pa.int64()),
-                        "id": pa.nulls(m, kind), "learned": pa.nulls(m, pa.bool_()),
-                        **{x: pa.nulls(m, pa.int64()) for x in ("n_tokens", "n_known")},
-                        **{x: pa.nulls(m, pa.float64()) for x in ("base", "score")},
-                        "of": cut(of), "last": cut(last) if paired else pa.nulls(m, pa.binary()), "words": cut(tokens)})
+                first = rows.column(0)[0].as_py()
+                start = start if held else first
+                held.append((of + np.int32(first - start), last, tokens, context < k, rare, found))
+                size += len(tokens)
+                if size >= DEALT_TOKENS:
+                    yield from deal(start, kind, *(np.concatenate(x) for x in zip(*held)))
+                    held, size = [], 0
+        if held:
+            yield from deal(start, kind, *(np.concatenate(x) for x in zip(*held)))
+
+    def deal(start, kind, of, last, tokens, often, rare, found):
+        """What is left, by the shard that has the counts: rare words, and pairs not found in the model."""
+        by = np.where(often, np.where(rare, tokens, last ^ tokens), last)
+        for which, key, paired in ((rare, tokens, False), (~found, by, True)):
+            offsets, context, words = of[which], last[which], tokens[which]
+            shard = ((key[which] & low_bits) % np.uint64(shards)).astype(np.int32)
+            order = np.lexsort((words, context, shard)) if paired else np.lexsort((words, shard))
+            names, first = np.unique(shard[order], return_index=True)
+            ends, m = [*first[1:], len(order)], len(names)
+
+            def cut(x):
+                x = x[order]
+                return pa.array([x[a:b].tobytes() for a, b in zip(first, ends)], pa.binary())
+
+            yield pa.RecordBatch.from_pydict({
+                "shard": names, "row": pa.array([start] * m, pa.int64()),
+                "id": pa.nulls(m, kind), "learned": pa.nulls(m, pa.bool_()),
+                **{x: pa.nulls(m, pa.int64()) for x in ("n_tokens", "n_known")},
+                **{x: pa.nulls(m, pa.float64()) for x in ("base", "score")},
+                "of": cut(offsets), "last": cut(context) if paired else pa.nulls(m, pa.binary()), "words": cut(words)})
 
     parts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"),
                         F.col(learned).alias("learned"), text).mapInArrow(
@@ -293,10 +313,13 @@ def score_texts(docs: DataFrame, learned: str, text: str = "text", id_column: st
     shard_of = lambda key: (key.bitwiseAND(F.lit(int(low_bits))) % shards).cast("int").alias("shard")
     rare_counts = counts.where(F.col("n") * FREQUENT < n).select(
         shard_of(F.col("value")), F.lit(None).cast("long").alias("last"), "value", "n", F.col("n").alias("times"))
-    of_rare = pairs.where(~is_frequent("value")).join(counts.withColumnRenamed("n", "times"), "value")
-    of_frequent = pairs.where(is_frequent("value")).withColumn("times", F.lit(None).cast("long"))
+    # Pairs go where the count of their rare word is. Only those of two rare words need one brought along.
+    two_rare = ~is_frequent("last") & ~is_frequent("value")
+    of_rare = pairs.where(two_rare).join(counts.withColumnRenamed("n", "times"), "value")
+    of_frequent = pairs.where(~two_rare).withColumn("times", F.lit(None).cast("long"))
     pair_counts = of_rare.unionByName(of_frequent).select(
-        shard_of(F.when(is_frequent("last"), F.col("last").bitwiseXOR(F.col("value"))).otherwise(F.col("last"))),
+        shard_of(F.when(~is_frequent("last"), F.col("last")).when(~is_frequent("value"), F.col("value"))
+                  .otherwise(F.col("last").bitwiseXOR(F.col("value")))),
         "last", "value", "n", "times")
 
     def finish(tokens: pa.Table, counts: pa.Table) -> pa.Table:
@@ -304,17 +327,19 @@ def score_texts(docs: DataFrame, learned: str, text: str = "text", id_column: st
         ready = tokens.filter(pa.compute.invert(asked)).select(["row", "id", "learned", "n_tokens", "n_known", "base", "score"])
         tokens = tokens.filter(asked)
         out = [ready]
+        values, back = np.unique(counts["value"].to_numpy().view(np.uint64), return_inverse=True)
+        given, times = counts["times"].fill_null(0).to_numpy(), np.zeros(len(values), np.int64)
+        times[back[given > 0]] = given[given > 0]
+        times = np.where(values < k, model.value[1][np.minimum(values, np.uint64(k - 1)).astype(np.int64)], times)
+        pairs_here = pa.compute.is_valid(counts["last"])
+        have, following = counts.filter(pairs_here), back[pairs_here.to_numpy()]
         for paired in (False, True):
-            mine = lambda rows: rows.filter(pa.compute.is_valid(rows["last"]) if paired else pa.compute.is_null(rows["last"]))
-            here, have = mine(tokens), mine(counts)
+            here = tokens.filter(pa.compute.is_valid(tokens["last"]) if paired else pa.compute.is_null(tokens["last"]))
             if not len(here):
                 continue
             joined = lambda name, kind: np.frombuffer(b"".join(here[name].to_pylist()), kind)
             of, words = joined("of", np.int32), joined("words", np.uint64)
             row = np.repeat(here["row"].to_numpy(), [len(x) // 8 for x in here["words"].to_pylist()]) + of
-            values, times = have["value"].to_numpy().view(np.uint64), have["times"].fill_null(0).to_numpy()
-            values, first, following = np.unique(values, return_index=True, return_inverse=True)
-            times = np.where(values < k, model.value[1][np.minimum(values, np.uint64(k - 1)).astype(np.int64)], times[first])
             places = _places(words, values)
             if paired:
                 score = _gains(joined("last", np.uint64), places, have, following, times)

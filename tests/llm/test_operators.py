@@ -91,6 +91,22 @@ def test_vector_blocks_are_compared_without_a_shuffle_for_each_pair(spark, monke
     assert sum(r["links"] for r in pairs.collect()) == (unit @ unit.T >= 0.9).sum() - 300
 
 
+def test_scores_do_not_depend_on_the_number_of_shards(spark, monkeypatch):
+    draw = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(3000)]
+    texts = [" ".join(draw.choices(vocabulary, [1 / (i + 1) for i in range(3000)], k=60)) for _ in range(200)]
+    docs = documents(spark, [*texts, None]).withColumn("learned", F.col("doc_id") % 5 != 0)
+    monkeypatch.setattr(language_model, "FREQUENT", 500)
+    runs = []
+    for tokens, dealt in ((10 ** 6, 10 ** 6), (500, 1000)):
+        monkeypatch.setattr(language_model, "SHARD_TOKENS", tokens)
+        monkeypatch.setattr(language_model, "DEALT_TOKENS", dealt)
+        rows = language_model.score_texts(docs, "learned").orderBy("doc_id").collect()
+        runs.append([(r["n_tokens"], r["n_known"], r["base_score"], r["score"]) for r in rows])
+    assert len(runs[0]) == 201
+    np.testing.assert_allclose(runs[0], runs[1], atol=0.02)
+
+
 def test_language_of_held_out_texts(spark):
     draw = random.Random(1)
     vocabularies = {name: ["".join(draw.choices(letters, k=5)) for _ in range(200)]
