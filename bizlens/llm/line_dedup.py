@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.llm.common import free_names, mix, stored, table
-from bizlens.llm.matching import similar_groups
+from bizlens.llm.matching import crowded_buckets, similar_groups
 from bizlens.llm.near_duplicates import band_buckets
 from bizlens.session import cut_lineage
 
@@ -23,23 +23,27 @@ SHINGLE = 7
 #: 14 bands of 4 hashes: lines of similarity 0.8 share a bucket with a chance of 99.9 %.
 BANDS, ROWS = 14, 4
 
-#: Characters hashed at once, which bounds the memory of a task.
-RUN_CHARS = 1 << 18
+#: Characters hashed at once: few enough to stay in the cache of a core.
+RUN_CHARS = 1 << 15
 
 #: Lines that a task remembers, so that it hashes repeated ones once.
 REMEMBERED = 1 << 18
 
+_BASE = 0x9E3779B97F4A7C15
+_SQUARE = np.uint64(_BASE * _BASE % (1 << 64))
+
 _random = np.random.default_rng(11)
 _ODD = _random.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
 _MASK = _random.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
 
 
 def _shingle_hashes(chars: np.ndarray) -> np.ndarray:
-    n = len(chars) - SHINGLE + 1
-    out = np.zeros(n, np.uint64)
-    for i in range(SHINGLE):
-        out = out * np.uint64(0x9E3779B97F4A7C15) + chars[i:i + n]
-    return mix(out)
+    """Hashes of all runs of `SHINGLE` characters: polynomials, put together from shorter runs."""
+    one = np.uint64(_BASE)
+    two = chars[:-1] * one + chars[1:]
+    four = two[:-2] * _SQUARE + two[2:]
+    six = four[:-2] * _SQUARE + two[4:]
+    return mix(six[:-1] * one + chars[6:])
 
 
 def signatures(lines: list[str]) -> np.ndarray:
@@ -66,9 +70,10 @@ def signatures(lines: list[str]) -> np.ndarray:
             else:
                 first = np.zeros(1, np.int64)
             if len(hashes):
+                drawn = np.empty_like(hashes)
                 for k in range(BANDS * ROWS):
-                    least = np.minimum.reduceat((hashes ^ _MASK[k]) * _ODD[k], first)
-                    np.minimum(out[k, at:end], least, out=out[k, at:end])
+                    np.multiply(np.bitwise_xor(hashes, _MASK[k], out=drawn), _ODD[k], out=drawn)
+                    np.minimum(out[k, at:end], np.minimum.reduceat(drawn, first), out=out[k, at:end])
         at = end
     return out.T
 
@@ -87,12 +92,11 @@ def line_groups(docs: DataFrame, min_similarity: float = 0.8, text: str = "text"
 
     Lines end at line feeds; white space is evened out before they are compared. Blank lines stay.
     """
-    def hash_lines(batches):
-        seen = set()
+    def split_lines(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
-                rows, numbers, lines, fresh, sizes = [], [], [], [], []
+                rows, numbers, lines = [], [], []
                 for row, body in enumerate(part.column(2).to_pylist()):
                     for number, line in enumerate((body or "").split("\n")):
                         line = _plain(line)
@@ -100,28 +104,33 @@ def line_groups(docs: DataFrame, min_similarity: float = 0.8, text: str = "text"
                             rows.append(row)
                             numbers.append(number)
                             lines.append(line)
-                            # Copies have the same key, so the buckets of one of them are enough.
-                            new = len(line) >= SHINGLE and hash(line) not in seen
-                            sizes.append(BANDS if new else 0)
-                            if new:
-                                seen.add(hash(line))
-                                fresh.append(line)
-                if len(seen) > REMEMBERED:
-                    seen.clear()
                 if lines:
-                    buckets = band_buckets(signatures(fresh).astype(np.uint64), BANDS, ROWS).ravel()
                     places = pa.array(rows, pa.int64())
                     yield pa.RecordBatch.from_arrays(
                         [part.column(0).take(places), part.column(1).take(places), pa.array(numbers, pa.int32()),
-                         pa.array(lines, pa.string()),
-                         pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), pa.array(buckets))],
-                        names=["id", "check", "number", "line", "buckets"])
+                         pa.array(lines, pa.string())], names=["id", "check", "number", "line"])
+
+    def hashed(batches):
+        seen = set()
+        for batch in batches:
+            keys, lines = [], []
+            for key, line in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                # Copies have the same key, so the buckets of one of them are enough.
+                if len(line) >= SHINGLE and key not in seen:
+                    seen.add(key)
+                    keys.append(key)
+                    lines.append(line)
+            if len(seen) > REMEMBERED:
+                seen.clear()
+            if lines:
+                yield (np.repeat(np.array(keys, np.int64), BANDS),
+                       band_buckets(signatures(lines).astype(np.uint64), BANDS, ROWS).ravel())
 
     kind = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(id_column, _text_check(text).alias("check"), text)
-    lines = cut_lineage(
-        texts.mapInArrow(hash_lines, f"id {kind}, check long, number int, line string, buckets array<long>")
-             .select("id", "check", "number", F.xxhash64("line").alias("key"), "buckets"))
+    split = (texts.mapInArrow(split_lines, f"id {kind}, check long, number int, line string")
+                  .withColumn("key", F.xxhash64("line")))
+    lines = cut_lineage(split.select("id", "check", "number", "key"))
 
     def contents(keys: DataFrame) -> DataFrame:
         # Texts of the lines in question, read again from one document each.
@@ -133,7 +142,7 @@ def line_groups(docs: DataFrame, min_similarity: float = 0.8, text: str = "text"
                      .select(F.col("w.key").alias("key"), F.get("lines", F.col("w.number")).cast("binary").alias("content"))
                      .dropDuplicates(["key"]))
 
-    buckets = lines.select("key", F.explode("buckets").alias("bucket"))
+    buckets = crowded_buckets(split.select("key", "line"), hashed, lines.count() * BANDS)
     groups = similar_groups(buckets, contents, _shingle_set, 1 - min_similarity)
     placed = (lines.select("id", "check", "number", "key").join(groups, "key", "left")
                    .select("id", "check", "number", F.coalesce("group", "key").alias("group")))
@@ -145,7 +154,8 @@ def line_groups(docs: DataFrame, min_similarity: float = 0.8, text: str = "text"
 def _shingle_set(line: pa.Buffer) -> tuple[np.ndarray, np.ndarray]:
     """The distinct character shingles of a line, all of weight 1."""
     chars = np.frombuffer(_plain(line.to_pybytes().decode()).encode("utf-32-le"), np.uint32)
-    shingles = np.unique(_shingle_hashes(chars))
+    shingles = np.sort(_shingle_hashes(chars))
+    shingles = shingles[np.append(True, shingles[1:] != shingles[:-1])]
     return shingles, np.ones(len(shingles), np.float32)
 
 

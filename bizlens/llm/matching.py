@@ -7,7 +7,7 @@ weighted Jaccard distance decides.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,15 @@ from bizlens.session import cut_lineage
 #: Most sets, and bytes of sets on average, that are compared with as many others at once.
 BLOCK_SETS, BLOCK_BYTES = 1000, 2 << 20
 
+#: Entries of buckets that a task gathers before it deals them, and that are put in order at once.
+DEALT_ENTRIES = 1_000_000
+
+#: Most keys of one bucket that a task sends to the place of the bucket; more are spread over all places.
+CROWD = 64
+
+#: Features that so many sets share at most are matched pair by pair.
+FEW_SETS = 16
+
 #: Features and their weights, each feature once; a feature weighs the same in every set.
 WeightedSet = tuple[np.ndarray, np.ndarray]
 
@@ -84,6 +93,20 @@ def common_weights(sets: list[WeightedSet], left: np.ndarray, right: np.ndarray)
     row, column, weights = row[used], place[column[used]], weights[used]
     order = np.argsort(column, kind="stable")
     row, column, weights = row[order], column[order], weights[order]
+    few = times[times > 1][column] <= FEW_SETS
+    if few.any():
+        r, c, w, n = row[few], column[few], weights[few], len(sets)
+        pairs, shared = [], []
+        for apart in range(1, FEW_SETS):
+            at = np.flatnonzero(c[apart:] == c[:-apart])
+            if not len(at):
+                break
+            pairs += [r[at] * n + r[at + apart], r[at + apart] * n + r[at]]
+            shared += [w[at], w[at]]
+        out += np.bincount(np.concatenate(pairs), np.concatenate(shared), n * n).reshape(n, n)[np.ix_(left, right)]
+        # The rest are columns of their own.
+        row, weights = row[~few], weights[~few]
+        column = np.unique(column[~few], return_inverse=True)[1]
     columns = int(column[-1]) + 1 if len(column) else 0
     for at in range(0, columns, 4096):
         a, b = np.searchsorted(column, (at, at + 4096))
@@ -95,11 +118,85 @@ def common_weights(sets: list[WeightedSet], left: np.ndarray, right: np.ndarray)
     return out
 
 
+def crowded_buckets(rows: DataFrame, hashed: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]],
+                    entries: int) -> DataFrame:
+    """``bucket`` and ``key`` of all buckets that hold several keys.
+
+    ``hashed`` makes arrays of keys and of their buckets from ``rows``, about ``entries`` in all.
+    Most buckets hold one key, so they are not rows of a table: tasks deal them in packed form to
+    places by range. Buckets keep 48 bits, since those that fall together only cost a comparison.
+    """
+    places = -(-entries // DEALT_ENTRIES) or 1
+
+    def deal(batches):
+        held, size = [], 0
+        for keys, buckets in hashed(batches):
+            held.append((keys, buckets.view(np.uint64) >> np.uint64(16)))
+            size += len(keys)
+            if size >= DEALT_ENTRIES:
+                yield from parts(*(np.concatenate(x) for x in zip(*held)))
+                held, size = [], 0
+        if size:
+            yield from parts(*(np.concatenate(x) for x in zip(*held)))
+
+    def parts(keys, buckets):
+        keys, buckets, new = _in_order(keys, buckets)
+        first = np.flatnonzero(new)
+        nth = np.arange(len(keys)) - np.repeat(first, np.diff([*first, len(keys)]))
+        place = ((buckets >> np.uint64(16)) * np.uint64(places) >> np.uint64(32)).astype(np.int32)
+        usual = nth < CROWD
+        yield pack(keys[usual], buckets[usual], place[usual], False)
+        if not usual.all():
+            keys, buckets = keys[~usual], buckets[~usual]
+            place = (keys.view(np.uint64) % np.uint64(places)).astype(np.int32)
+            order = np.argsort(place, kind="stable")
+            yield pack(keys[order], buckets[order], place[order], True)
+
+    def pack(keys, buckets, place, crowded):
+        names, first = np.unique(place, return_index=True)
+        ends = [*first[1:], len(place)]
+        # Bytes of equal rank lie together: the high ones of numbers in order hardly take space.
+        planes = buckets.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
+        return pa.RecordBatch.from_pydict({
+            "place": names, "crowded": pa.array([crowded] * len(names)),
+            "keys": pa.array([keys[a:b].tobytes() for a, b in zip(first, ends)], pa.binary()),
+            "buckets": pa.array([planes[a:b].T.tobytes() for a, b in zip(first, ends)], pa.binary())})
+
+    def find(dealt: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(x.as_buffer(), np.int64) for x in dealt["keys"]]
+        buckets = []
+        for x, n in zip(dealt["buckets"], map(len, keys)):
+            whole = np.zeros((n, 8), np.uint8)
+            whole[:, :6] = np.frombuffer(x.as_buffer(), np.uint8).reshape(6, n).T
+            buckets.append(whole.view("<u8").ravel())
+        sure = dealt["crowded"].to_pylist()
+        out = [(k, b) for k, b, c in zip(keys, buckets, sure) if c]
+        usual = [(k, b) for k, b, c in zip(keys, buckets, sure) if not c]
+        if usual:
+            k, b, new = _in_order(*(np.concatenate(x) for x in zip(*usual)))
+            several = ~(new & np.append(new[1:], True))
+            out.append((k[several], b[several]))
+        k, b = (np.concatenate(x) for x in zip(*out))
+        return pa.table({"bucket": b.view(np.int64), "key": k})
+
+    return (rows.mapInArrow(deal, "place int, crowded boolean, keys binary, buckets binary")
+                .groupBy("place").applyInArrow(find, "bucket long, key long"))
+
+
+def _in_order(keys: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct entries by bucket and key, and where a bucket begins."""
+    order = np.lexsort((keys, buckets))
+    keys, buckets = keys[order], buckets[order]
+    new = np.append(True, buckets[1:] != buckets[:-1])
+    distinct = new | np.append(True, keys[1:] != keys[:-1])
+    return keys[distinct], buckets[distinct], new[distinct]
+
+
 def similar_groups(buckets: DataFrame, contents: Callable[[DataFrame], DataFrame],
                    as_set: Callable[[pa.Buffer], WeightedSet], max_distance: float) -> DataFrame:
     """``key`` and ``group`` of all keys linked, directly or not, by pairs that share a bucket.
 
-    ``buckets`` has ``bucket`` and ``key``; ``contents`` returns ``key`` and binary ``content``
+    ``buckets`` has ``bucket`` and ``key``, best of `crowded_buckets` alone; ``contents`` returns ``key`` and binary ``content``
     for a table of keys, and ``as_set`` makes a set of a content. First every key is compared
     with the leader of each of its buckets, the key that shares its buckets with the most others:
     among edited copies that is the one closest to the original. That settles each bucket whose
@@ -108,10 +205,7 @@ def similar_groups(buckets: DataFrame, contents: Callable[[DataFrame], DataFrame
     the leader that the triangle inequality excludes a link. So no link within a bucket is
     missed, and no table of all pairs arises.
     """
-    # Most buckets hold one key, however often it is repeated. What is left is small or shuffled once.
-    crowded = stored(buckets.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high"))
-                            .where("low != high").select("bucket"))
-    shared = cut_lineage(buckets.join(crowded, "bucket").select("bucket", "key").distinct())
+    shared = cut_lineage(buckets.select("bucket", "key").distinct())
     sized = shared.join(shared.groupBy("bucket").agg(F.count("*").alias("n")), "bucket")
     central = sized.groupBy("key").agg(F.sum("n").alias("company"))
     leaders = cut_lineage(shared.join(central, "key").groupBy("bucket").agg(
@@ -127,9 +221,11 @@ def similar_groups(buckets: DataFrame, contents: Callable[[DataFrame], DataFrame
                 a = a.as_buffer()
                 if before is None or not a.equals(before):
                     before, x = a, as_set(a)
+                    order = np.argsort(x[0])
+                    x = x[0][order], x[1][order]
                 y = as_set(b.as_buffer())
-                _, at, _ = np.intersect1d(x[0], y[0], assume_unique=True, return_indices=True)
-                common = float(x[1][at].sum(dtype=float))
+                at = np.minimum(np.searchsorted(x[0], y[0]), len(x[0]) - 1)
+                common = float(x[1][at[x[0][at] == y[0]]].sum(dtype=float))
                 out.append(1 - common / (float(x[1].sum(dtype=float) + y[1].sum(dtype=float)) - common))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.float64())],
                                              names=["a", "b", "distance"])

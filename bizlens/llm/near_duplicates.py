@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.llm.common import free_names, mix, table, words_of_rows
-from bizlens.llm.matching import similar_groups
+from bizlens.llm.matching import crowded_buckets, similar_groups
 from bizlens.llm.repeated_passages import phrase_hashes
 from bizlens.session import cut_lineage
 
@@ -153,9 +153,14 @@ def near_duplicates(docs: DataFrame, min_similarity: float = 0.8, text: str = "t
         return (keyed.select("key", "text").join(keys, "key").dropDuplicates(["key"])
                      .mapInArrow(pack_sets, "key long, content binary"))
 
-    buckets = rows.where("buckets is not null").select("key", F.explode("buckets").alias("bucket"))
+    def hashed(batches):
+        for batch in batches:
+            yield np.repeat(batch.column(0).to_numpy(), BANDS), batch.column(1).flatten().to_numpy()
+
+    worded = rows.where("buckets is not null")
+    buckets = crowded_buckets(worded.select("key", "buckets"), hashed, worded.count() * BANDS)
     groups = similar_groups(buckets, contents, _unpack, 1 - min_similarity)
-    worded = (rows.where("buckets is not null").select("id", "key").join(groups, "key", "left")
+    worded = (worded.select("id", "key").join(groups, "key", "left")
                   .withColumn("group", F.coalesce("group", "key")))
     sizes = worded.groupBy("group").agg(F.min(F.struct("id", "key")).alias("first"), F.count("*").alias("n"))
     same = worded.join(sizes, "group").select(

@@ -314,6 +314,36 @@ def test_groups_of_a_crowded_bucket_equal_brute_force(spark, monkeypatch):
     assert 6 <= len(set(group.tolist())) < 80
 
 
+def test_crowded_buckets_are_found_whole(spark):
+    """Buckets of one key alone stay out; a large one is dealt over several places."""
+    draw = np.random.default_rng(3)
+    held = [(int(k), [int(b) << 16 for b in draw.integers(0, 1 << 46, 3)] + [(int(k) % 400) << 40, 5 << 50])
+            for k in draw.integers(-1 << 62, 1 << 62, 600)]
+    rows = spark.createDataFrame(held + held[:50], "key long, buckets array<long>").repartition(3)
+
+    def hashed(batches):
+        for batch in batches:
+            yield np.repeat(batch.column(0).to_numpy(), 5), batch.column(1).flatten().to_numpy()
+
+    found = matching.crowded_buckets(rows, hashed, 7 * matching.DEALT_ENTRIES)
+    by_bucket = {}
+    for key, buckets in held:
+        for bucket in buckets:
+            by_bucket.setdefault(bucket >> 16, set()).add(key)
+    expected = {(b, k) for b, keys in by_bucket.items() if len(keys) > 1 for k in keys}
+    assert {(r["bucket"], r["key"]) for r in found.collect()} == expected and len(expected) > 1000
+
+
+def test_common_weights_equal_brute_force():
+    draw = np.random.default_rng(4)
+    weight = draw.random(3000).astype(np.float32)
+    sets = [np.unique(np.append(draw.integers(0, 3000, 90), np.arange(20))).astype(np.uint64) for _ in range(60)]
+    left, right = np.arange(25), np.arange(25, 60)
+    got = matching.common_weights([(x, weight[x.astype(int)]) for x in sets], left, right)
+    expected = [[weight[np.intersect1d(sets[i], sets[j]).astype(int)].sum() for j in right] for i in left]
+    assert np.allclose(got, expected, atol=1e-4)
+
+
 @needs_tokenizers
 def test_packed_ids_equal_the_tokenizer_library():
     from tokenizers import Tokenizer
